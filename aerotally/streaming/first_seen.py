@@ -1,0 +1,60 @@
+"""A table that keeps the first arrival of each row of a stream."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from aerotally.session import checkpoint
+from aerotally.sinks.folder import OutputFolder
+
+
+@dataclass(frozen=True)
+class FirstSeenTable:
+    """The table ``name``, split by the column ``partition``, with each ``key`` once in a partition.
+
+    ``dropDuplicates`` would have to hold every key ever seen in the state store. Here the table
+    is its own memory: a batch is checked against the stored keys of just the partitions and the
+    range of keys that it touches. Each batch writes folders of its own, so a replay overwrites
+    what its first attempt left and nothing else.
+    """
+
+    folder: OutputFolder
+    name: str
+    schema: StructType
+    key: str
+    partition: str
+
+    def read(self) -> DataFrame:
+        """All rows that have landed."""
+        return self._stored().drop("batch")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Land the rows of ``batch`` that no earlier batch brought."""
+        rows = batch.distinct()
+        if batch_id > 0:
+            rows = checkpoint(rows)
+            earlier = self._stored().where(F.col("batch") < batch_id).where(self._around(rows))
+            known = earlier.select(self.key, self.partition).toDF("_key", "_partition")
+            same_key = F.col(self.key) == F.col("_key")
+            same_partition = F.col(self.partition).eqNullSafe(F.col("_partition"))
+            rows = rows.join(known, same_key & same_partition, "anti")
+        landed = rows.withColumn("batch", F.lit(batch_id))
+        self.folder.write_partitions(self.name, landed, by=[self.partition, "batch"])
+
+    def _stored(self) -> DataFrame:
+        return self.folder.read(self.name, StructType([*self.schema]).add("batch", "long"))
+
+    def _around(self, rows: DataFrame) -> Column:
+        """A filter of literals, which prunes folders and row groups, that holds for all ``rows``."""
+        lowest, highest, partitions, unassigned = rows.agg(
+            F.min(self.key),
+            F.max(self.key),
+            F.collect_set(self.partition),
+            F.count_if(F.col(self.partition).isNull()),
+        ).first()
+        touched = F.col(self.partition).isin(partitions)
+        if unassigned:
+            touched |= F.col(self.partition).isNull()
+        return touched & F.col(self.key).between(lowest, highest)
