@@ -32,6 +32,7 @@ OPTIONS = {
     "factor": {"type": int, "help": "how many times off the median an outlier is"},
     "threshold": {"type": int, "help": "searches within an hour that make a burst"},
     "tight_minutes": {"type": int, "help": "layovers below this are tight"},
+    "salts": {"type": int, "help": "over how many tasks one order's legs are spread"},
     "segments": {"type": int, "help": "number of segments"},
     "min_share": {"type": float, "help": "share of all searches that makes a route frequent"},
 }
@@ -43,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="folder of the input tables, or catalog:<database>")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in inspect.signature(job).parameters.values():

@@ -20,8 +20,13 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The statement for ``name``, with each ``$other_name`` in it expanded to a subquery."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    """The statement for the dataset ``name``, over nothing but the input tables."""
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """Replace each ``$name`` in ``statement`` by the definition of that dataset, as a subquery."""
+    template = Template(statement)
     return template.substitute(
-        {other: f"({definition(other)})" for other in template.get_identifiers()}
+        {name: f"({definition(name)})" for name in template.get_identifiers()}
     )

@@ -78,11 +78,13 @@ from aerotally.plans.trips.itineraries import passenger_itineraries
 from aerotally.plans.trips.layovers import transfer_layovers
 from aerotally.plans.trips.stays import round_trip_stays
 from aerotally.plans.trips.stops import direct_vs_connecting
-from aerotally.streaming.demand import stream_destination_demand, stream_searched_destinations
-from aerotally.streaming.legs import stream_connecting_share, stream_international_legs
+from aerotally.streaming.connecting import stream_connecting_share
+from aerotally.streaming.demand import stream_destination_demand
+from aerotally.streaming.legs import stream_international_legs
 from aerotally.streaming.orders import stream_order_upsert
 from aerotally.streaming.reminders import stream_abandoned_searches
 from aerotally.streaming.search_ingest import stream_search_ingest
+from aerotally.streaming.top_destinations import stream_searched_destinations
 from aerotally.streaming.visits import stream_search_sessions
 
 JOBS = {

@@ -16,9 +16,8 @@ from aerotally.functions.dates import add_months, hours_between
 from aerotally.functions.rules import ROUND_TRIP
 from aerotally.models.training import REGULARIZATION, feature_vector, fit_and_save, log_size
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 
 REGRESSION = "fare_model/regression"
 MARKUPS_TABLE = "fare_model/route_markups"
@@ -63,7 +62,7 @@ def predict_fares(legs: DataFrame, cutoff: date, folder: OutputFolder) -> DataFr
     paid = legs.where(F.col("price") > 0).withColumn("features", feature_vector(leg_features()))
     is_training = F.to_date("create_time") < F.lit(cutoff)
     scored = paid.where(~is_training)
-    training = checkpoint(
+    training = materialize(
         paid.where(is_training).select(*ROUTE, "features", F.log("price").alias("label"))
     )
     if training.isEmpty():
@@ -78,7 +77,7 @@ def predict_fares(legs: DataFrame, cutoff: date, folder: OutputFolder) -> DataFr
 
 
 def _route_markups(fitted: DataFrame) -> DataFrame:
-    """Each route's mean error, with single errors clipped so that a mistyped price weighs little."""
+    """Each route's mean error. Errors are clipped, so that a mistyped price weighs little."""
     error = F.greatest(F.least(F.col("label") - F.col("prediction"), F.lit(0.5)), F.lit(-0.5))
     markup = F.sum(error) / (F.count("*") + MARKUP_PRIOR_LEGS)
     return fitted.groupBy(*ROUTE).agg(markup.alias("markup"))

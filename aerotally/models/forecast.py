@@ -14,8 +14,8 @@ from aerotally.functions.dates import DAY, filed_between
 from aerotally.operators.lookup import only_listed
 from aerotally.plans.searches.trend import daily_destination_searches
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
 from aerotally.settings import AS_OF
+from aerotally.sinks.folder import materialize
 
 HORIZON = timedelta(weeks=4)
 YEAR = timedelta(weeks=52)
@@ -33,7 +33,7 @@ def forecast_searches(searches: DataFrame, airports: DataFrame, start: date) ->
     Forecasts use only searches filed before ``start``.
     """
     daily = daily_destination_searches(searches.where(filed_between(last=start + HORIZON - DAY)))
-    daily = checkpoint(only_listed(daily, airports, "arrcity"))
+    daily = materialize(only_listed(daily, airports, "arrcity"))
     age = F.datediff(F.lit(start), "search_day")
     history = daily.where(age > 0).withColumn(
         "faded", F.col("searches") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)

@@ -10,9 +10,8 @@ from aerotally.models.training import feature_vector, log_size, with_probability
 from aerotally.operators.joins import join_summary
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.orders import order_totals
-from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 
 MODEL = "insurance_uptake_model"
 
@@ -39,7 +38,7 @@ def order_features() -> dict[str, Column]:
 
 def predict_insurance(legs: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the orders booked before ``cutoff``, and score those booked from then on."""
-    orders = checkpoint(
+    orders = materialize(
         order_totals(legs)
         .where(F.col("booked_at").isNotNull())
         .withColumn("training", F.to_date("booked_at") < F.lit(cutoff))
@@ -48,12 +47,12 @@ def predict_insurance(legs: DataFrame, cutoff: date, model_path: str) -> DataFra
         "order_id", "insured", "training", feature_vector(order_features()).alias("features")
     )
     training, scored = examples.where("training"), examples.where(~F.col("training"))
-    predicted = with_probability(checkpoint(training), scored, "insured", model_path)
+    predicted = with_probability(training, scored, "insured", model_path)
     return predicted.select("order_id", "insured", "probability")
 
 
 def _with_buyer_history(orders: DataFrame) -> DataFrame:
-    """Add the buyer's training orders and how many were insured, never counting the order itself."""
+    """Add the buyer's training orders and how many were insured, without the order itself."""
     buyers = (
         orders.where("training")
         .groupBy("user_id")

@@ -9,9 +9,8 @@ from aerotally.functions.dates import add_months, filed_day
 from aerotally.functions.nulls import all_known
 from aerotally.models.training import feature_vector, log_size, with_probability
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
 from aerotally.settings import AS_OF
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 
 MODEL = "purchase_propensity_model"
 TRAINING_MONTHS = 12
@@ -80,7 +79,7 @@ def predict_purchases(
     The model learns from the months before, whose outcomes are known by the end of ``month``.
     """
     month = month.replace(day=1)
-    examples = checkpoint(
+    examples = materialize(
         device_months(legs, searches)
         .where(F.col("month").between(add_months(month, -TRAINING_MONTHS), month))
         .select("phoneid", "month", "bought", feature_vector(device_features()).alias("features"))

@@ -20,9 +20,8 @@ from aerotally.operators.cooccurrence import baskets, cooccurrence
 from aerotally.operators.lookup import only_listed
 from aerotally.operators.ranking import top_n_per_group
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
 from aerotally.settings import AS_OF
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 
 DESTINATIONS_TABLE = "recommendation_model/destinations"
 AFFINITIES_TABLE = "recommendation_model/affinities"
@@ -144,5 +143,5 @@ def destination_recommendations(
     last_day = add_months(as_of + DAY, -holdout_months) - DAY
     history = data.searches.where(F.col("phoneid").isNotNull() & filed_between(last=last_day))
     listed = only_listed(history, data.airports, "arrcity")
-    histories = checkpoint(baskets(listed, "phoneid", "arrcity"))
+    histories = materialize(baskets(listed, "phoneid", "arrcity"))
     return suggest(histories, train(histories, OutputFolder(spark, output)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.dates import HOUR, time_slot
 from aerotally.functions.rules import is_bought
 from aerotally.models.training import log_size
-from aerotally.session import checkpoint
+from aerotally.sinks.folder import materialize
 from aerotally.sources import open_sources
 
 SIGNALS = ["busiest_hour", "searches_per_hour", "searches_per_order", "routes", "accounts"]
@@ -27,7 +27,7 @@ ROBOT_EXCESS = 2.5
 
 def device_signals(orders: DataFrame, search_log: DataFrame) -> DataFrame:
     """One row per device with its searches, its purchases and the signals of automation."""
-    searches = checkpoint(
+    searches = materialize(
         search_log.where(F.col("phoneid").isNotNull())
         .select("search_id", "phoneid", "uid", "depcity", "arrcity", "search_time")
         .distinct()
@@ -86,4 +86,4 @@ def _excess(signal: str, median: float, high: float) -> Column:
 def search_robot_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every device for automation, so that robots can be kept out of the search metrics."""
     sources = open_sources(spark, source)
-    return score_devices(checkpoint(device_signals(sources.orders, sources.searches)))
+    return score_devices(materialize(device_signals(sources.orders, sources.searches)))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from aerotally.models.training import feature_vector, log_size
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 
 CENTRES_TABLE = "segment_centres"
 MEASURES = ["searches", "destinations", "orders", "spend"]
@@ -58,6 +57,6 @@ def traveller_segments(
 ) -> DataFrame:
     """Cluster users by how much they search and buy, and write the centres of the segments."""
     data = open_datasets(spark, source)
-    segmented = assign_segments(checkpoint(user_measures(data.legs, data.searches)), segments)
+    segmented = assign_segments(materialize(user_measures(data.legs, data.searches)), segments)
     OutputFolder(spark, output).write(CENTRES_TABLE, segment_centres(segmented))
     return segmented

@@ -1,12 +1,11 @@
 """Matching rows with the latest event at or before their time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.dates import HOUR, time_slot
 from aerotally.functions.nulls import all_known
 from aerotally.operators.joins import join_summary
-from aerotally.operators.scan import running_max, scan_in_blocks
 
 
 def asof_join(
@@ -15,25 +14,45 @@ def asof_join(
     """Add to each row the columns of its key's latest event that is not after the row's ``time``.
 
     Of simultaneous events, the one that is greatest in its other columns wins. Rows without an
-    event get nulls, and null keys and times match nothing.
+    event get nulls, and null keys and times match nothing. ``rows`` is read several times.
 
-    Rows and events are never paired up. They are laid on one timeline per key, with one entry
-    per instant, and the latest event is carried forward along it an hour at a time.
+    Rows and events are never paired up, and no key's events are sorted in one task. Every hour in
+    which a key has rows gets a timeline of its own, with one entry per instant: the rows, the
+    events of that hour, and the last event before it. The latest event is carried along that.
     """
     event_columns = [name for name in events.columns if name != key]
     event = F.struct(event_time, *[name for name in event_columns if name != event_time])
-    happened = events.select(key, F.col(event_time).alias(time), event.alias("_event"))
-    asked = rows.select(key, time, F.lit(True).alias("_asked"))
-    timeline = (
-        happened.unionByName(asked, allowMissingColumns=True)
-        .where(all_known(key, time))
-        .groupBy(key, time)
-        .agg(F.max("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))
+    happened = events.where(all_known(key, event_time)).select(
+        key, time_slot(F.col(event_time), HOUR).alias("_hour"), event.alias("_event")
+    )
+    asked = rows.where(all_known(key, time)).select(
+        key, time_slot(F.col(time), HOUR).alias("_hour"), time, F.lit(True).alias("_asked")
     )
-    carried = scan_in_blocks(
-        timeline, [key], [time], time_slot(F.col(time), HOUR), _latest=running_max("_event")
+    asked_hours = asked.drop(time).distinct()
+    during = join_summary(happened, asked_hours, [key, "_hour"], "semi")
+    relevant = during.unionByName(_last_before(happened, asked_hours, key))
+
+    timeline = _interleave(
+        relevant.withColumn(time, F.col("_event")[event_time]), asked, key, "_hour", time
+    )
+    latest = F.max("_event").over(Window.partitionBy(key, "_hour").orderBy(time))
+    answers = timeline.withColumn("_event", latest).where("_asked")
+    return rows.join(answers, [key, time], "left").select(
+        *rows.columns, *[F.col("_event")[name].alias(name) for name in event_columns]
     )
-    answers = carried.where("_asked").select(key, time, "_latest")
-    return join_summary(rows, answers, [key, time], "left").select(
-        *rows.columns, *[F.col("_latest")[name].alias(name) for name in event_columns]
+
+
+def _last_before(happened: DataFrame, asked_hours: DataFrame, key: str) -> DataFrame:
+    """For each asked hour, the last event of any earlier one. A window holds a row per hour."""
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = _interleave(happened, asked_hours, key, "_hour")
+    return hours.withColumn("_event", F.max("_event").over(earlier)).where("_asked").drop("_asked")
+
+
+def _interleave(happened: DataFrame, asked: DataFrame, *grain: str) -> DataFrame:
+    """One row per ``grain``, with its last event and whether any row asks about it."""
+    return (
+        happened.unionByName(asked, allowMissingColumns=True)
+        .groupBy(*grain)
+        .agg(F.max("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))
     )

@@ -8,7 +8,7 @@ by being large, so a few hubs do not swallow the whole graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import scratch_folder
 
 PASSES = 8
 
@@ -23,7 +23,7 @@ def modularity_communities(edges: DataFrame, passes: int = PASSES) -> DataFrame:
     ``edges`` holds ``src``, ``dst`` and a positive ``weight``, with every edge in both directions
     and no loops. Communities are labelled with arbitrary node ids.
     """
-    scratch = OutputFolder(edges.sparkSession)
+    scratch = scratch_folder(edges.sparkSession)
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes = scratch.write("nodes-0", degrees.withColumn("community", F.col("node")))
     total_degree = nodes.agg(F.sum("degree")).first()[0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.operators.joins import join_summary
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    scratch = OutputFolder(edges.sparkSession)
+    scratch = scratch_folder(edges.sparkSession)
     links = scratch.write("links-0", links.where(F.col("high") != F.col("low")).distinct())
     for step in count(1):
         if _are_stars(links):

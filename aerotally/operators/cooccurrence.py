@@ -14,7 +14,8 @@ ITEMS_PER_TILE = 512
 
 def baskets(rows: DataFrame, owner: str, item: str) -> DataFrame:
     """Each owner's distinct ``items``. The caller limits items to a small vocabulary."""
-    return rows.select(owner, item).distinct().groupBy(owner).agg(F.collect_list(item).alias("items"))
+    owned = rows.select(owner, item).distinct()
+    return owned.groupBy(owner).agg(F.collect_list(item).alias("items"))
 
 
 def cooccurrence(owned: DataFrame, weight: Column | None = None) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 
+ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to an aggregate of one row per key, in a way that lets hot keys be split.
+    """Join ``rows`` to an aggregate of one row per key, so that hot keys are split over tasks.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight
     from a shuffle. An aggregate is already partitioned by its key, so a plain join would reuse
-    that and send all rows of a hot key to one task. Rebalancing the summary, which is the small
-    side, gives up its partitioning. Spark still broadcasts it if it measures it as small enough.
+    that and send all rows of a hot key to one task. The ``coalesce`` merges no partitions; it
+    only makes Spark forget how the summary is partitioned. Spark still broadcasts the summary if
+    it measures it as small enough.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.coalesce(ANY_NUMBER_OF_PARTITIONS), on, how)

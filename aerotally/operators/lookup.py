@@ -1,13 +1,14 @@
 """Looking up airport codes.
 
 None of these joins forces a broadcast. Spark broadcasts the lookup while its size is under the
-session's threshold, and shuffles it otherwise. Callers aggregate by code first, so that busy
-airports do not skew that shuffle.
+session's threshold. Beyond that it shuffles, and splits the partitions of busy airports.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.operators.joins import join_summary
+
 
 def with_every_city(
     rows: DataFrame, code: str, airports: DataFrame, fall_back_to_code: bool
@@ -24,8 +25,8 @@ def with_every_city(
 def with_one_city(rows: DataFrame, code: str, airports: DataFrame, city_as: str) -> DataFrame:
     """Add the smallest city listed for the code, or else the code itself. No row is repeated."""
     cities = airports.groupBy("airportcode").agg(F.min("cityname").alias("cityname"))
-    named = with_every_city(rows, code, cities, fall_back_to_code=True)
-    return named.withColumnRenamed("cityname", city_as)
+    listed = join_summary(rows, cities, [F.col(code) == F.col("airportcode")], "left")
+    return listed.select(*rows.columns, F.coalesce("cityname", code).alias(city_as))
 
 
 def only_listed(rows: DataFrame, airports: DataFrame, *codes: str) -> DataFrame:

@@ -35,15 +35,6 @@ def running_sum(name: str) -> Scan:
     )
 
 
-def running_max(name: str) -> Scan:
-    """The greatest value of a column up to and including the row, skipping nulls."""
-    return Scan(
-        summarize=lambda position: F.max(name),
-        inherit=lambda maxima, blocks: F.max(maxima).over(_before(blocks)),
-        finish=lambda inherited, rows: F.greatest(inherited, F.max(name).over(_so_far(rows))),
-    )
-
-
 def group_sum(name: str) -> Scan:
     """The sum of a column over the row's whole group."""
     return Scan(
@@ -85,7 +76,9 @@ def scan_in_blocks(
     across_blocks = Window.partitionBy(*keys).orderBy("_block")
     within_block = Window.partitionBy(*block_keys).orderBy(*order)
 
-    blocked = rows.withColumn("_block", block)
+    # A struct is never null. A nullable join key would put a filter on just one of the two reads
+    # of ``rows``, and they could no longer share the shuffle that ``rows`` come from.
+    blocked = rows.withColumn("_block", F.struct(block))
     summaries = blocked.groupBy(*block_keys).agg(
         *[scan.summarize(F.struct(*order)).alias(name) for name, scan in scans.items()]
     )

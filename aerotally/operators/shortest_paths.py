@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import scratch_folder
 
 
 def all_shortest_paths(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def all_shortest_paths(links: DataFrame) -> DataFrame:
     This is Bellman-Ford from all sources at once. Pass *n* tries chains of *n* links, and extends
     only those that got cheaper in the pass before.
     """
-    scratch = OutputFolder(links.sparkSession)
+    scratch = scratch_folder(links.sparkSession)
     links = scratch.write("links", links.select("src", "dst", "cost"))
     best = links.withColumns({"hops": F.lit(1), "fewest_hops": F.lit(1)})
     for hops in count(1):

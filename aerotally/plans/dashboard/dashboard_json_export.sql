@@ -9,7 +9,8 @@ WITH objects (keyv, fields) AS (
     SELECT 'topcityconv', to_json(m), city_num, dep_city_name FROM $transfer_cities m
     UNION ALL SELECT 'obrt', to_json(m), 0, triptype FROM $trip_type_split m
     UNION ALL SELECT 'insure_sum', to_json(m), 0, year FROM $insurance_by_year m
-    UNION ALL SELECT 'search_arrcity', to_json(m), peoplesnum, cityname FROM $searched_destinations m
+    UNION ALL SELECT 'search_arrcity', to_json(m), peoplesnum, cityname
+    FROM $searched_destinations m
     UNION ALL SELECT 'search_depcity', to_json(m), peoplesnum, cityname FROM $searched_origins m
     UNION ALL SELECT 'order_search_sum', to_json(m), 0, sitem FROM $searches_before_order_bands m
     UNION ALL SELECT 'order_search_diffday', to_json(m), 0, diffdays FROM $hesitation_bands m

@@ -1,9 +1,11 @@
 """Jobs that publish many metrics from one set of staging tables."""
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally import files
@@ -17,15 +19,22 @@ from aerotally.sinks.payloads import single_quoted
 from aerotally.sources import open_sources
 
 EXPORT_TABLE = "metrics"
+CONCURRENT_METRICS = 4
 
 
 def metric_entries(data: Datasets, keys: Iterable[str]) -> DataFrame:
     """A row of ``keyv`` and JSON ``payload`` for each of the metrics under ``keys``.
 
-    The metrics form a single plan, so Spark runs their stages side by side.
+    A metric is submitted as soon as its staging tables are written, and runs beside the others,
+    so that the short last stages of one do not leave the cluster idle.
     """
-    entries = [METRICS[key].entry(METRICS[key].compute(data)) for key in keys]
-    return reduce(DataFrame.unionByName, entries)
+    plans = (METRICS[key].entry(METRICS[key].compute(data)) for key in keys)
+    with ThreadPoolExecutor(CONCURRENT_METRICS) as pool:
+        entries = [
+            pool.submit(inheritable_thread_target(plan.sparkSession)(checkpoint), plan)
+            for plan in plans
+        ]
+    return reduce(DataFrame.unionByName, (entry.result() for entry in entries))
 
 
 def dashboard_refresh(
@@ -47,7 +56,7 @@ def dashboard_refresh(
     metric_store = MetricStore(sources, store)
     folder = OutputFolder(spark, staging or files.join(metric_store.path, "staging"))
     data = StagedDatasets(sources, as_of, lookback_months, staging=folder)
-    metric_store.replace(checkpoint(single_quoted(metric_entries(data, METRICS))))
+    metric_store.replace(single_quoted(metric_entries(data, METRICS)))
     data.drop_large_tables()
     return metric_store.read()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.asof import asof_join
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
+from aerotally.sinks.folder import materialize
 
 
 def attribute_orders(legs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def attribute_orders(legs: DataFrame, searches: DataFrame) -> DataFrame:
     events = searches.select(
         F.col("phoneid").alias("user_id"), "search_id", "depcity", "arrcity", "search_time"
     )
-    return asof_join(checkpoint(orders), events, "user_id", "booked_at", event_time="search_time")
+    return asof_join(materialize(orders), events, "user_id", "booked_at", event_time="search_time")
 
 
 def last_search_before_order(spark: SparkSession, source: str) -> DataFrame:

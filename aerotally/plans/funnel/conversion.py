@@ -49,4 +49,4 @@ def route_conversion(
 ) -> DataFrame:
     """Report each route's recent searches, searchers, orders and searchers who bought it."""
     data = open_datasets(spark, source, as_of, lookback_months)
-    return conversion_per_route(data.paths, data.recent_searches)
+    return conversion_per_route(data.stored_paths, data.recent_searches)

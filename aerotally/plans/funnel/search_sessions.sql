@@ -4,7 +4,8 @@ WITH paused AS (
     FROM $timed_searches
     WINDOW timeline AS (PARTITION BY phoneid ORDER BY search_time)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY phoneid ORDER BY search_time) AS visit
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY phoneid ORDER BY search_time) AS visit
     FROM paused
 ), visits AS (
     SELECT phoneid, min(search_time) AS session_start, max(search_time) AS session_end,

@@ -7,7 +7,8 @@ WITH trimmed AS (
     SELECT *,
            CASE WHEN regexp_full_match(tripsequency, '[0-9]{1,9}')
                 THEN TRY_CAST(tripsequency AS INTEGER) END AS typed_tripsequency,
-           CASE WHEN regexp_full_match(COLUMNS('.*_time'), '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
+           CASE WHEN regexp_full_match(COLUMNS('.*_time'), '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                 AND substr(COLUMNS('.*_time'), 12, 2) < '24'
                  AND COLUMNS('.*_time') >= '0001'
                 THEN TRY_CAST(COLUMNS('.*_time') AS TIMESTAMP) END AS 'typed_\0',
            CASE WHEN regexp_full_match(price, '-?[0-9]{1,16}(\.[0-9]{1,2})?')

@@ -7,8 +7,7 @@ from aerotally.functions.dates import HOUR, time_slot
 from aerotally.functions.rules import is_bought
 from aerotally.operators.scan import Scan, following, previous, running_sum, scan_in_blocks
 from aerotally.plans.maintenance.order_changes import CHANGE_ORDER, is_delete, is_valid_change
-from aerotally.session import checkpoint
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 from aerotally.sources import open_sources
 
 HISTORY_TABLE = "order_status_history"
@@ -26,7 +25,7 @@ def status_periods(changes: DataFrame) -> DataFrame:
         .select("order_id", *CHANGE_ORDER, state.alias("state"))
         .distinct()
     )
-    transitions = checkpoint(
+    transitions = materialize(
         _along_each_order(states, state_before=previous("state"))
         .where(~F.col("state").eqNullSafe(F.col("state_before")))
         .select("order_id", *CHANGE_ORDER, "state.*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.components import connected_components
 from aerotally.operators.joins import join_summary
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import materialize
 from aerotally.sources import open_sources
 
 
@@ -15,8 +15,8 @@ def device_clusters(search_log: DataFrame) -> DataFrame:
     A cluster is named after its smallest device. Accounts never become nodes: each is stood in
     for by its smallest device, so the many accounts with a single device add no edge at all.
     """
-    seen = search_log.where(F.col("phoneid").isNotNull()).select("phoneid", "uid").distinct()
-    seen = OutputFolder(search_log.sparkSession).write("devices_and_accounts", seen)
+    on_a_device = search_log.where(F.col("phoneid").isNotNull())
+    seen = materialize(on_a_device.select("phoneid", "uid").distinct())
     sign_ins = seen.where(F.col("uid").isNotNull())
     accounts = sign_ins.groupBy("uid").agg(F.min("phoneid").alias("home"))
     edges = join_summary(sign_ins, accounts, "uid").select("phoneid", "home")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aerotally.operators.communities import modularity_communities
 from aerotally.operators.cooccurrence import baskets, cooccurrence
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import materialize
 
 # Well-formed codes leave out pasted text, and bound the graph to 26 ** 3 airports.
 AIRPORT_CODE = r"\A[A-Z]{3}\z"
@@ -29,16 +29,14 @@ def travel_markets(legs: DataFrame, searches: DataFrame) -> DataFrame:
     Two airports are tied by the devices that want both. A device spreads one vote per airport
     over its others, so that a gateway which wants everything says little about any pair.
     """
-    owned = baskets(wanted_destinations(legs, searches), "phoneid", "airport")
-    scratch = OutputFolder(legs.sparkSession)
-    owned = scratch.write("baskets", owned.select("items"))
+    owned = materialize(baskets(wanted_destinations(legs, searches), "phoneid", "airport"))
     several = owned.where(F.size("items") > 1)
     ties = (
         cooccurrence(several, weight=F.ceil(TIE_UNITS / (F.size("items") - 1)))
         .where(F.col("item") != F.col("other"))
         .toDF("src", "dst", "weight")
     )
-    communities = modularity_communities(scratch.write("ties", ties))
+    communities = modularity_communities(materialize(ties))
 
     airports = (
         owned.select(F.explode("items").alias("airport"))

@@ -1,6 +1,7 @@
 -- Each device with the smallest device that a chain of shared accounts leads to.
-WITH RECURSIVE seen AS (SELECT DISTINCT phoneid, uid FROM flight_searches WHERE phoneid IS NOT NULL),
-reach (phoneid, reached) AS (
+WITH RECURSIVE seen AS (
+    SELECT DISTINCT phoneid, uid FROM flight_searches WHERE phoneid IS NOT NULL
+), reach (phoneid, reached) AS (
     SELECT phoneid, phoneid FROM seen
     UNION
     SELECT reach.phoneid, far.phoneid

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.nulls import all_known
-from aerotally.operators.joins import join_summary
 from aerotally.operators.median import middle_values
 from aerotally.plans.staging.datasets import open_datasets
+from aerotally.sinks.folder import materialize
 
 ROUTE = ["dep_code", "arr_code"]
 OUTLIER_FACTOR = 3
@@ -24,8 +24,9 @@ def legs_far_from_median(legs: DataFrame, factor: int = OUTLIER_FACTOR) -> DataF
     medians = middle_values(fares, ROUTE, value="price", count="legs").select(
         *ROUTE, F.col("lower_middle").alias("route_median")
     )
+    # Once stored, the medians have a known size, and if it is small the legs need no shuffle.
     return (
-        join_summary(priced, medians, ROUTE)
+        priced.join(materialize(medians), ROUTE)
         .where((price > median * factor) | (price * factor < median))
         .select("order_id", "passenger_uid", "tripsequency", *ROUTE, "price", "route_median")
     )

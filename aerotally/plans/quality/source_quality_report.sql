@@ -38,4 +38,5 @@ failures (source_table, rule_name, failed_rows) AS (
     UNION ALL SELECT 'flight_searches', count(*) FROM flight_searches
     UNION ALL SELECT 'airport_info', count(*) FROM airport_info
 )
-SELECT source_table, rule_name, checked_rows, failed_rows FROM failures JOIN sizes USING (source_table)
+SELECT source_table, rule_name, checked_rows, failed_rows
+FROM failures JOIN sizes USING (source_table)

@@ -7,7 +7,7 @@ from aerotally.operators.cooccurrence import baskets, cooccurrence
 from aerotally.operators.lookup import only_listed
 from aerotally.operators.ranking import top_n_per_group
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.session import checkpoint
+from aerotally.sinks.folder import materialize
 
 ALTERNATIVES = 10
 
@@ -20,7 +20,7 @@ def closest_destinations(
     An audience is a set of devices, and ``similarity`` is the exact Jaccard index of two of them.
     """
     wanted = only_listed(searches.where(F.col("phoneid").isNotNull()), airports, "arrcity")
-    shared = checkpoint(
+    shared = materialize(
         cooccurrence(baskets(wanted, "phoneid", "arrcity")).select(
             F.col("item").alias("arrcity"),
             F.col("other").alias("other_arrcity"),

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.dates import HOUR, time_slot
-from aerotally.operators.joins import join_summary
 from aerotally.operators.scan import running_sum, scan_in_blocks
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.searches import timed_searches
-from aerotally.session import checkpoint
+from aerotally.sinks.folder import materialize
 
 BURST_SEARCHES = 30
 
@@ -25,7 +24,8 @@ def bursting_devices(
     """
     slots = searches.groupBy("phoneid", time_slot(F.col("search_time"), window)).count()
     suspects = slots.where(F.col("count") * 2 >= threshold).select("phoneid").distinct()
-    theirs = checkpoint(timed_searches(join_summary(searches, suspects, "phoneid", "semi"), "uid"))
+    theirs = searches.join(materialize(suspects), "phoneid", "semi")
+    theirs = materialize(timed_searches(theirs, "uid"))
     totals = theirs.groupBy("phoneid").agg(
         F.count("*").alias("searches"), F.count_distinct("uid").alias("accounts")
     )

@@ -37,6 +37,8 @@ def frequent_routes(searches: DataFrame, min_share: float = MIN_SHARE) -> DataFr
             F.call_function("approx_top_k_accumulate", "route", tracked).alias("sketch"),
             F.count("*").alias("total_searches"),
         )
+        # Without a grouping key, a task that has no sketch to combine fails.
+        .groupBy(F.lit("all").alias("group"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("total_searches").alias("total_searches"),

@@ -15,9 +15,8 @@ from aerotally.plans.staging.searches import (
     searches_before_orders,
     searches_per_device,
 )
-from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 from aerotally.sources import Sources, open_sources
 
 LEGS_TABLE = "international_legs"
@@ -56,7 +55,12 @@ class Datasets:
     @cached_property
     def paths(self) -> DataFrame:
         # Paths take several looks at the legs, and each would join headers and legs again.
-        return reduce_to_paths(checkpoint(self.recent_legs.select(*PATH_INPUTS)))
+        return reduce_to_paths(materialize(self.recent_legs.select(*PATH_INPUTS)))
+
+    @cached_property
+    def stored_paths(self) -> DataFrame:
+        """The paths, for a plan that reads them more than once."""
+        return materialize(self.paths)
 
     @cached_property
     def searches(self) -> DataFrame:
@@ -72,7 +76,7 @@ class Datasets:
 
     @cached_property
     def prior_searches(self) -> DataFrame:
-        return searches_before_orders(self.paths, self.searches)
+        return searches_before_orders(self.stored_paths, self.searches)
 
 
 @dataclass
@@ -93,13 +97,17 @@ class StagedDatasets(Datasets):
     def paths(self) -> DataFrame:
         return self.staging.write(PATHS_TABLE, reduce_to_paths(self.recent_legs))
 
+    @cached_property
+    def stored_paths(self) -> DataFrame:
+        return self.paths
+
     @cached_property
     def devices(self) -> DataFrame:
-        return checkpoint(super().devices)
+        return materialize(super().devices)
 
     @cached_property
     def prior_searches(self) -> DataFrame:
-        return checkpoint(super().prior_searches)
+        return materialize(super().prior_searches)
 
     def drop_large_tables(self) -> None:
         """Remove the legs and paths that this run staged. Trip hours stay for analysts."""

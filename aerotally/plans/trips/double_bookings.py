@@ -7,14 +7,14 @@ from aerotally.functions.nulls import all_known
 from aerotally.operators.intervals import overlapping_intervals
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.trips.flights import FLIGHT, TRIP
-from aerotally.session import checkpoint
+from aerotally.sinks.folder import materialize
 
 SCHEDULE = ["dep_time", "arr_time", "dep_code", "arr_code"]
 
 
 def clashing_orders(legs: DataFrame) -> DataFrame:
     """One row per passenger and pair of orders in which that passenger's flights overlap."""
-    flights = checkpoint(
+    flights = materialize(
         legs.where(all_known(*TRIP, *FLIGHT) & (F.col("dep_time") < F.col("arr_time")))
         .select(*TRIP, *SCHEDULE)
         .distinct()

@@ -59,3 +59,21 @@ class OutputFolder:
         file_system, location = files.resolve(self.spark, self.path_of(name))
         file_system.delete(location, True)
         self._written.remove(name)
+
+
+def scratch_folder(spark: SparkSession) -> OutputFolder:
+    """A new folder for intermediate tables, which is removed when the application ends."""
+    folder = OutputFolder(spark)
+    file_system, location = files.resolve(spark, folder.path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which survives the loss of executors.
+
+    Unlike a checkpoint, a table is read by column and has a known size, by which Spark decides
+    whether it may be broadcast.
+    """
+    return scratch_folder(rows.sparkSession).write("rows", rows)

@@ -1,17 +1,14 @@
-"""Search demand per destination, kept current."""
+"""Sliding counts of the searches for each destination."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.nulls import all_known
-from aerotally.plans.dashboard.catalog import SEARCHED_DESTINATIONS
-from aerotally.plans.dashboard.search_metrics import add_up_by_city
 from aerotally.plans.staging.searches import scoped_searches
 from aerotally.sources.schemas import SEARCHES
 from aerotally.streaming.runner import CATCH_UP, Pace, StreamingJob, on_updates
 
 WINDOWS_TABLE = "destination_demand"
-TOTALS_TABLE = "destination_totals"
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -27,20 +24,6 @@ def sliding_demand(searches: DataFrame) -> DataFrame:
     )
 
 
-def running_destination_totals(searches: DataFrame) -> DataFrame:
-    """Exact people and searches per destination code.
-
-    A stream cannot count distinct values, so it counts each person's first search of a code.
-    """
-    first_searches = searches.where(F.col("uid").isNotNull()).select("arrcity", "uid").distinct()
-    return (
-        searches.select("arrcity", F.lit(True).alias("is_search"))
-        .unionByName(first_searches, allowMissingColumns=True)
-        .groupBy("arrcity")
-        .agg(F.count("uid").alias("peoplesnum"), F.count("is_search").alias("timesnum"))
-    )
-
-
 def stream_destination_demand(
     spark: SparkSession, source: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -50,33 +33,3 @@ def stream_destination_demand(
     table = job.keyed_table(WINDOWS_TABLE, demand.schema, keys=["window_start", "arrcity"])
     job.run(destination_demand=on_updates(demand, table.replace))
     return table.read()
-
-
-def stream_searched_destinations(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    store: str | None = None,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Publish the dashboard's most searched destination cities after every batch.
-
-    Returns the ranking as it stands at the end.
-    """
-    job = StreamingJob(spark, source, output, pace)
-    metric_store = job.metric_store(store)
-    totals = running_destination_totals(scoped_searches(job.read(SEARCHES)))
-    table = job.keyed_table(TOTALS_TABLE, totals.schema, keys=["arrcity"])
-
-    def ranking() -> DataFrame:
-        return SEARCHED_DESTINATIONS.cut(
-            add_up_by_city(table.read(), "arrcity", job.sources.airports)
-        )
-
-    def publish(changed_totals: DataFrame) -> None:
-        table.replace(changed_totals)
-        SEARCHED_DESTINATIONS.publish(ranking(), metric_store)
-
-    job.run(searched_destinations=on_updates(totals, publish))
-    return ranking()

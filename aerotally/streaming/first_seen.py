@@ -47,7 +47,7 @@ class FirstSeenTable:
         return self.folder.read(self.name, StructType([*self.schema]).add("batch", "long"))
 
     def _around(self, rows: DataFrame) -> Column:
-        """A filter of literals, which prunes folders and row groups, that holds for all ``rows``."""
+        """A filter that holds for all ``rows``. Its literals prune folders and row groups."""
         lowest, highest, partitions, unassigned = rows.agg(
             F.min(self.key),
             F.max(self.key),

@@ -1,30 +1,24 @@
-"""International legs and the share of connecting orders, kept current."""
+"""The staging table of international legs, from headers and legs that arrive separately."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.plans.dashboard.catalog import CONNECTING_SHARE
-from aerotally.plans.staging.legs import bought_international_legs, changes_planes
+from aerotally.plans.staging.legs import bought_international_legs
 from aerotally.sources.schemas import LEGS, ORDERS
-from aerotally.streaming.first_seen import FirstSeenTable
 from aerotally.streaming.runner import CATCH_UP, Pace, StreamingJob
 
 LEGS_TABLE = "streamed_international_legs"
-MILESTONES_TABLE = "order_milestones"
+SALTS = 4
 
-# Over how many tasks the legs of one order are spread. It is part of the state's keys, so it must
-# stay the same for the life of a checkpoint.
-SALTS = 8
 
+def salted_legs(orders: DataFrame, order_legs: DataFrame, salts: int = SALTS) -> DataFrame:
+    """International legs from two streams, with each order spread over ``salts`` tasks.
 
-def salted_legs(orders: DataFrame, order_legs: DataFrame) -> DataFrame:
-    """International legs from two streams.
-
-    Adaptive execution cannot split the partitions of a stateful join. So each leg gets one of a
-    few salts, and each header, which is the smaller side, gets all of them.
+    Adaptive execution cannot split the partitions of a stateful join. So each leg gets one of the
+    salts, and each header, which is the smaller side, gets all of them.
     """
-    salt = F.pmod(F.hash(*order_legs.columns), F.lit(SALTS))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salt = F.pmod(F.hash(*order_legs.columns), F.lit(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     return bought_international_legs(
         orders.withColumn("salt", every_salt),
         order_legs.withColumn("salt", salt),
@@ -32,55 +26,20 @@ def salted_legs(orders: DataFrame, order_legs: DataFrame) -> DataFrame:
     )
 
 
-def order_milestones(legs: DataFrame) -> DataFrame:
-    """An order is ``seen`` with its first leg, and ``connecting`` once a passenger has a second.
-
-    Neither is ever taken back, so counting each milestone once per order gives the metric.
-    """
-    passengers = legs.groupBy("order_id", "passenger_uid").agg(changes_planes().alias("connecting"))
-    reached = F.when(F.col("connecting"), F.lit(["seen", "connecting"])).otherwise(F.lit(["seen"]))
-    return passengers.select("order_id", F.explode(reached).alias("milestone"))
-
-
 def stream_international_legs(
-    spark: SparkSession, source: str, *, output: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Append each leg to the staging table once its header is there, whichever came first.
-
-    Returns the table.
-    """
-    job = StreamingJob(spark, source, output, pace)
-    legs = salted_legs(job.read(ORDERS), job.read(LEGS))
-    job.run(international_legs=job.append_to(LEGS_TABLE, legs))
-    return job.folder.read(LEGS_TABLE, legs.schema)
-
-
-def stream_connecting_share(
     spark: SparkSession,
     source: str,
     *,
     output: str | None = None,
-    store: str | None = None,
     pace: Pace = CATCH_UP,
+    salts: int = SALTS,
 ) -> DataFrame:
-    """Publish the dashboard's count of connecting orders after every batch of legs.
+    """Append each leg to the staging table once its header is there, whichever came first.
 
-    The headers are read as a fixed table. Returns the metric as it stands at the end.
+    The salts are part of the state's keys, so their number must stay the same for the life of
+    ``output``. Returns the table.
     """
     job = StreamingJob(spark, source, output, pace)
-    metric_store = job.metric_store(store)
-    milestones = order_milestones(bought_international_legs(job.sources.orders, job.read(LEGS)))
-    table = FirstSeenTable(job.folder, MILESTONES_TABLE, milestones.schema, "order_id", "milestone")
-
-    def share() -> DataFrame:
-        return table.read().agg(
-            F.count_if(F.col("milestone") == "connecting").alias("cnt"),
-            F.count_if(F.col("milestone") == "seen").alias("ordernum"),
-        )
-
-    def publish(reached: DataFrame, batch_id: int) -> None:
-        table.add(reached, batch_id)
-        CONNECTING_SHARE.publish(share(), metric_store)
-
-    job.run(connecting_share=milestones.writeStream.outputMode("update").foreachBatch(publish))
-    return share()
+    legs = salted_legs(job.read(ORDERS), job.read(LEGS), salts)
+    job.run(international_legs=job.append_to(LEGS_TABLE, legs))
+    return job.folder.read(LEGS_TABLE, legs.schema)

@@ -5,7 +5,8 @@ WITH paused AS (
     WHERE phoneid IS NOT NULL AND search_time IS NOT NULL
     WINDOW timeline AS (PARTITION BY phoneid ORDER BY search_time)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY phoneid ORDER BY search_time) AS visit
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY phoneid ORDER BY search_time) AS visit
     FROM paused
 )
 SELECT phoneid, min(search_time) AS session_start, max(search_time) AS session_end,

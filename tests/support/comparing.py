@@ -1,13 +1,14 @@
 """Comparing results with each other and with their SQL definitions."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aerotally.definitions import definition
+from aerotally.definitions import definition, expand
 from aerotally.sources.schemas import TABLES
 
 
@@ -28,11 +29,21 @@ def defined(name: str, source: str) -> pa.Table:
         return connection.sql(definition(name)).to_arrow_table()
 
 
+def query(source: str, statement: str) -> list[tuple]:
+    """The sorted rows of a statement over ``source``, in which ``$name`` is a defined dataset."""
+    with connect(source) as connection:
+        return in_order(connection.sql(expand(statement)).fetchall())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows sorted with nulls last."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def assert_as_defined(result: DataFrame, name: str, source: str) -> None:
