@@ -1,8 +1,8 @@
 """What a leg should cost.
 
 The model has two parts. A linear regression explains the logarithm of the fare by duration,
-season, lead time and trip type. A table then holds each route's markup over that regression. It
-is joined rather than held in memory, so the number of routes does not matter.
+season, lead time and kind of trip. A table then holds each airport's markup over that regression,
+and a route costs the markups of both its ends. So even a route never flown before has a price.
 """
 
 import math
@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.dates import add_months, hours_between
-from aerotally.functions.rules import ROUND_TRIP
+from aerotally.functions.rules import ROUND_TRIP, may_connect
 from aerotally.models.training import REGULARIZATION, feature_vector, fit_and_save, log_size
+from aerotally.operators.joins import join_summary
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
 from aerotally.sinks.folder import OutputFolder, materialize
 
 REGRESSION = "fare_model/regression"
-MARKUPS_TABLE = "fare_model/route_markups"
+MARKUPS_TABLE = "fare_model/airport_markups"
 
 ROUTE = ["dep_code", "arr_code"]
 LEG = ["order_id", "passenger_uid", "tripsequency", *ROUTE, "price"]
@@ -29,8 +30,8 @@ LEG = ["order_id", "passenger_uid", "tripsequency", *ROUTE, "price"]
 MAX_HOURS = 24
 MAX_LEAD_DAYS = 400
 
-# A route's markup is pulled towards none as if it had this many more legs without one.
-MARKUP_PRIOR_LEGS = 10
+# An airport's markup is pulled towards none as if it had this many more legs without one.
+MARKUP_PRIOR_LEGS = 20
 
 
 def leg_features() -> dict[str, Column]:
@@ -40,13 +41,16 @@ def leg_features() -> dict[str, Column]:
     lead_days = F.datediff("dep_time", "create_time")
     lead_days = F.when(lead_days.between(0, MAX_LEAD_DAYS), lead_days)
     season = F.dayofyear("dep_time") * (2 * math.pi / 365.25)
+    round_trip, flights = F.col("triptype") == ROUND_TRIP, F.col("flights")
     return {
         "hours": log_size(hours),
+        "hours_squared": log_size(hours) ** 2,
         "hours_unknown": hours.isNull(),
         "lead_days": log_size(lead_days),
         "urgency": F.exp(-lead_days / 14),
         "lead_unknown": lead_days.isNull(),
-        "round_trip": F.col("triptype") == ROUND_TRIP,
+        "round_trip": round_trip,
+        "with_stops": (round_trip & (flights > 2)) | (may_connect() & (flights > 1)),
         "yearly_sine": F.sin(season),
         "yearly_cosine": F.cos(season),
         "half_yearly_sine": F.sin(2 * season),
@@ -59,28 +63,44 @@ def predict_fares(legs: DataFrame, cutoff: date, folder: OutputFolder) -> DataFr
 
     The model is saved in ``folder``. With nothing to learn from, every leg is priced at 1.
     """
-    paid = legs.where(F.col("price") > 0).withColumn("features", feature_vector(leg_features()))
-    is_training = F.to_date("create_time") < F.lit(cutoff)
-    scored = paid.where(~is_training)
-    training = materialize(
-        paid.where(is_training).select(*ROUTE, "features", F.log("price").alias("label"))
-    )
+    examples = materialize(_examples(legs, cutoff))
+    training = examples.where("training").withColumn("label", F.log("price"))
+    scored = examples.where(~F.col("training"))
     if training.isEmpty():
         return scored.select(*LEG, F.lit(1.0).alias("predicted_price"))
 
     estimator = LinearRegression(solver="normal", regParam=REGULARIZATION)
     regression = fit_and_save(estimator, training, folder.path_of(REGRESSION))
-    markups = folder.write(MARKUPS_TABLE, _route_markups(regression.transform(training)))
-    predicted = F.exp(F.col("prediction") + F.coalesce("markup", F.lit(0.0)))
-    priced = regression.transform(scored).select(*LEG, "prediction").join(markups, ROUTE, "left")
+    markups = folder.write(MARKUPS_TABLE, _airport_markups(regression.transform(training)))
+    priced = (
+        regression.transform(scored)
+        .select(*LEG, "prediction")
+        .join(markups.toDF("dep_code", "dep_markup"), "dep_code", "left")
+        .join(markups.toDF("arr_code", "arr_markup"), "arr_code", "left")
+        .fillna(0.0, ["dep_markup", "arr_markup"])
+    )
+    predicted = F.exp(F.col("prediction") + F.col("dep_markup") + F.col("arr_markup"))
     return priced.select(*LEG, predicted.alias("predicted_price"))
 
 
-def _route_markups(fitted: DataFrame) -> DataFrame:
-    """Each route's mean error. Errors are clipped, so that a mistyped price weighs little."""
+def _examples(legs: DataFrame, cutoff: date) -> DataFrame:
+    """The paid legs with their features, and whether they are for ``training``."""
+    dated = legs.where(F.col("create_time").isNotNull()).withColumn(
+        "training", F.to_date("create_time") < F.lit(cutoff)
+    )
+    trips = dated.groupBy("order_id", "training").agg(F.max("tripsequency").alias("flights"))
+    paid = join_summary(dated.where(F.col("price") > 0), trips, ["order_id", "training"])
+    return paid.select(*LEG, "training", feature_vector(leg_features()).alias("features"))
+
+
+def _airport_markups(fitted: DataFrame) -> DataFrame:
+    """The mean error of the legs at each airport, clipped so that mistyped prices weigh little."""
     error = F.greatest(F.least(F.col("label") - F.col("prediction"), F.lit(0.5)), F.lit(-0.5))
-    markup = F.sum(error) / (F.count("*") + MARKUP_PRIOR_LEGS)
-    return fitted.groupBy(*ROUTE).agg(markup.alias("markup"))
+    return (
+        fitted.select(F.explode(F.array(*ROUTE)).alias("airport"), error.alias("error"))
+        .groupBy("airport")
+        .agg((F.sum("error") / (F.count("*") + MARKUP_PRIOR_LEGS)).alias("markup"))
+    )
 
 
 def fare_model(

@@ -16,7 +16,13 @@ from aerotally.models.training import log_size
 from aerotally.sinks.folder import materialize
 from aerotally.sources import open_sources
 
-SIGNALS = ["busiest_hour", "searches_per_hour", "searches_per_order", "routes", "accounts"]
+SIGNALS = [
+    "busiest_hour",
+    "searches_per_hour",
+    "searches_per_order",
+    "routes_per_account",
+    "accounts",
+]
 
 # Where nearly all devices are alike, it still takes a doubling to lie one unit above them.
 SMALLEST_UNIT = math.log(2)
@@ -26,7 +32,10 @@ ROBOT_EXCESS = 2.5
 
 
 def device_signals(orders: DataFrame, search_log: DataFrame) -> DataFrame:
-    """One row per device with its searches, its purchases and the signals of automation."""
+    """One row per device with its searches, its purchases and the signals of automation.
+
+    Routes are counted per account, which tells a scraper from a gateway that serves many people.
+    """
     searches = materialize(
         search_log.where(F.col("phoneid").isNotNull())
         .select("search_id", "phoneid", "uid", "depcity", "arrcity", "search_time")
@@ -53,6 +62,7 @@ def device_signals(orders: DataFrame, search_log: DataFrame) -> DataFrame:
         .join(purchases, "phoneid", "left")
         .fillna(0)
         .withColumn("searches_per_order", F.col("searches") / (F.col("orders") + 1))
+        .withColumn("routes_per_account", F.col("routes") / F.greatest("accounts", F.lit(1)))
     )
 
 

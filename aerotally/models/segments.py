@@ -38,7 +38,8 @@ def assign_segments(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     clustering = Pipeline(
         stages=[
             StandardScaler(inputCol="logarithms", outputCol="features"),
-            KMeans(k=segments, seed=SEED, predictionCol="segment"),
+            # The block solver fails when there are fewer different points than segments.
+            KMeans(k=segments, seed=SEED, predictionCol="segment", solver="row"),
         ]
     )
     return clustering.fit(points).transform(points).select(*users.columns, "segment")

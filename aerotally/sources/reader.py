@@ -97,10 +97,12 @@ class FolderSources(Sources):
         return self.spark.read.schema(table.columns).parquet(self._path(table))
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
+        path = self._path(table)
+        if files.is_file(self.spark, path):
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            path = files.join(self.location, f"{table.name}[.]parquet")
         reader = self.spark.readStream.schema(table.columns)
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = files.join(self.location, f"{table.name}[.]parquet")
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def stored_schema(self, table: Table) -> StructType:
         return self.spark.read.parquet(self._path(table)).schema
