@@ -20,7 +20,7 @@ def day(text: str) -> date:
 
 OPTIONS = {
     "output": {"help": "folder for the job's tables; a new one in the shared folder if left out"},
-    "store": {"help": "folder of the metric store"},
+    "store": {"help": "folder or JDBC URL of the metric store"},
     "staging": {"help": "folder for the staging tables"},
     "as_of": {"type": day, "help": "the day to report on, as yyyy-MM-dd or 'today'"},
     "days": {"type": day, "nargs": "+", "help": "the days to load; all if left out"},

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.spine import spine
 from aerotally.plans.dashboard.catalog import METRICS
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import open_store
 from aerotally.sources import open_sources
 
 
@@ -26,4 +26,4 @@ def metric_key_counts(spark: SparkSession, source: str, *, store: str | None = N
 
     Without a ``store``, this audits the one among the sources.
     """
-    return rows_per_key(MetricStore(open_sources(spark, source), store).read())
+    return rows_per_key(open_store(open_sources(spark, source), store).read())

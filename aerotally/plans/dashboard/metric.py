@@ -10,7 +10,7 @@ from aerotally.operators.ranking import top_n
 from aerotally.plans.staging.datasets import Datasets
 from aerotally.session import checkpoint
 from aerotally.settings import TOP_N
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import MetricStore, open_store
 from aerotally.sinks.payloads import as_array, as_object, single_quoted
 
 
@@ -50,5 +50,5 @@ class Metric:
         return result
 
     def refresh(self, data: Datasets, store: str | None) -> DataFrame:
-        """Compute the metric and publish it to the store at the path ``store``."""
-        return self.publish(self.compute(data), MetricStore(data.sources, store))
+        """Compute the metric and publish it to the store at the location ``store``."""
+        return self.publish(self.compute(data), open_store(data.sources, store))

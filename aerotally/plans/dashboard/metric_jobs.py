@@ -1,7 +1,7 @@
 """Jobs that refresh one dashboard metric each.
 
-A job replaces its metric's key in the metric store at the path ``store``, leaves every other key
-alone, and returns the metric's rows.
+A job replaces its metric's key in the metric store at ``store``, a folder or a JDBC URL. It leaves
+every other key alone, and returns the metric's rows.
 """
 
 from datetime import date

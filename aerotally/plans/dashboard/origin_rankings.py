@@ -8,7 +8,7 @@ from aerotally.operators.ranking import top_n_per_group
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.session import checkpoint
 from aerotally.settings import TOP_N
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import open_store
 from aerotally.sinks.payloads import json_array
 
 KEY_PREFIX = "topdest:"
@@ -31,6 +31,6 @@ def origin_rankings_publish(
 ) -> DataFrame:
     """Publish each origin's most searched destinations to the store, and return its rows."""
     data = open_datasets(spark, source)
-    metric_store = MetricStore(data.sources, store)
+    metric_store = open_store(data.sources, store)
     metric_store.replace(checkpoint(origin_entries(data.searches, data.airports, length)))
     return metric_store.read()

@@ -8,13 +8,12 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotally import files
 from aerotally.plans.dashboard.catalog import METRICS
 from aerotally.plans.staging.datasets import Datasets, StagedDatasets
 from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
 from aerotally.sinks.folder import OutputFolder
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import open_store
 from aerotally.sinks.payloads import single_quoted
 from aerotally.sources import open_sources
 
@@ -48,13 +47,14 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Refresh all fifteen metrics in the dashboard's store, and return the store's rows.
 
-    Legs, trip hours and paths are written to ``staging``, by default a folder inside the store's,
-    over whatever an earlier run left there. All keys then change in one step, so a run that stops
-    early leaves the store as it was. Of the staging tables only trip hours is kept.
+    ``store`` is a folder or a JDBC URL. Legs, trip hours and paths are written to ``staging``, by
+    default inside the store's folder, over whatever an earlier run left there. All keys then
+    change in one step, so a run that stops early leaves the store as it was. Of the staging
+    tables only trip hours is kept.
     """
     sources = open_sources(spark, source)
-    metric_store = MetricStore(sources, store)
-    folder = OutputFolder(spark, staging or files.join(metric_store.path, "staging"))
+    metric_store = open_store(sources, store)
+    folder = OutputFolder(spark, staging or metric_store.staging_path)
     data = StagedDatasets(sources, as_of, lookback_months, staging=folder)
     metric_store.replace(single_quoted(metric_entries(data, METRICS)))
     data.drop_large_tables()

@@ -1,46 +1,144 @@
-"""The dashboard's key/value table."""
+"""The dashboard's key/value table, in a folder or in a database.
 
-from pyspark.sql import DataFrame
+The table holds ``keyv`` and ``payload``, and other jobs write to it as well. Either kind of store
+changes all keys of a refresh in one step, so the dashboard sees all of it or none of it.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerotally import files
 from aerotally.session import new_run_dir
 from aerotally.sinks.keyed_table import KeyedTable
 from aerotally.sources import Sources
 from aerotally.sources.schemas import METRIC_STORE
 
+JDBC_PREFIX = "jdbc:"
+
+# Session settings that begin like this describe a store in a database: ``table`` is its name, and
+# all others, such as ``user`` and ``password``, are properties of the connection.
+JDBC_SETTINGS = "spark.aerotally.store."
+
+
+class MetricStore(ABC):
+    """Rows of ``keyv`` and ``payload`` that are replaced by key."""
+
+    # Where a refresh stages its tables unless it is told otherwise.
+    staging_path: str | None = None
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
+
+    @abstractmethod
+    def replace(self, entries: DataFrame) -> None:
+        """Let all rows under each key of ``entries`` give way to its entry. Other rows stay.
+
+        ``entries`` may be read twice, so checkpoint it first if it is dear to compute.
+        """
+
+    @abstractmethod
+    def delete(self, *keys: str) -> None:
+        """Remove all rows under ``keys``."""
+
+    def count(self, key: str) -> int:
+        """How many rows are stored under ``key``."""
+        return self.read().where(F.col("keyv") == key).count()
 
-class MetricStore:
-    """The table of ``keyv`` and ``payload`` at ``path``, or in a new folder if there is no path.
 
-    A new store starts as a copy of the sources' ``metric_store``, if they have one; the sources
-    are never written to. Each change is a whole new version, so the dashboard sees all of a
-    refresh or none of it.
+class FolderMetricStore(MetricStore):
+    """A store at ``path``, to which each change adds a whole new version.
+
+    A new store starts as a copy of the sources' ``metric_store``, if they have one. The sources
+    are never written to.
     """
 
-    def __init__(self, sources: Sources, path: str | None = None):
+    def __init__(self, sources: Sources, path: str):
         self.sources = sources
-        self.path = path or new_run_dir(sources.spark)
+        self.staging_path = files.join(path, "staging")
         schema = StructType.fromDDL(METRIC_STORE.columns)
-        self._table = KeyedTable(sources.spark, self.path, schema, keys=["keyv"])
+        self._table = KeyedTable(sources.spark, path, schema, keys=["keyv"])
 
     def read(self) -> DataFrame:
-        """The current rows."""
         if self._table.version() == 0 and self.sources.has(METRIC_STORE):
             return self.sources.read(METRIC_STORE)
         return self._table.read()
 
-    def count(self, key: str) -> int:
-        """How many rows are stored under ``key``."""
-        return self.read().where(F.col("keyv") == key).count()
-
     def replace(self, entries: DataFrame) -> None:
-        """Let all rows under each key of ``entries`` give way to its entry. Other rows stay.
-
-        ``entries`` is read twice, so checkpoint it first if it is dear to compute.
-        """
         self._table.overwrite(self.read().join(entries, "keyv", "anti").unionByName(entries))
 
     def delete(self, *keys: str) -> None:
-        """Remove all rows under ``keys``."""
         self._table.overwrite(self.read().where(~F.col("keyv").isin(*keys)))
+
+
+class JdbcMetricStore(MetricStore):
+    """A store in an existing table of the database at ``url``, such as the dashboard's MySQL.
+
+    Spark's JDBC writer can neither delete nor commit across tasks. There is only one entry per
+    metric, so entries go through a single connection, in one transaction. Keys are matched by
+    the database, under the collation of its column.
+    """
+
+    def __init__(self, spark: SparkSession, url: str):
+        self.spark = spark
+        self.url = url
+        self._properties = {
+            name.removeprefix(JDBC_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(JDBC_SETTINGS)
+        }
+        self.table = self._properties.pop("table", METRIC_STORE.name)
+
+    def read(self) -> DataFrame:
+        rows = self.spark.read.jdbc(self.url, self.table, properties=self._properties)
+        return rows.select("keyv", "payload")
+
+    def replace(self, entries: DataFrame) -> None:
+        insert = f"INSERT INTO {self.table} (keyv, payload) VALUES (?, ?)"
+        with self._transaction() as connection:
+            for key, payload in entries.select("keyv", "payload").toLocalIterator():
+                self._delete(connection, key)
+                _execute(connection, insert, key, payload)
+
+    def delete(self, *keys: str) -> None:
+        with self._transaction() as connection:
+            for key in keys:
+                self._delete(connection, key)
+
+    def _delete(self, connection: JavaObject, key: str) -> None:
+        _execute(connection, f"DELETE FROM {self.table} WHERE keyv = ?", key)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A connection whose work is committed if the block succeeds, and undone if not."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+
+def _execute(connection: JavaObject, statement: str, *values: str) -> None:
+    with closing(connection.prepareStatement(statement)) as prepared:
+        for position, value in enumerate(values, start=1):
+            prepared.setString(position, value)
+        prepared.executeUpdate()
+
+
+def open_store(sources: Sources, location: str | None) -> MetricStore:
+    """The store at a JDBC URL or in a folder. Without a location, a new one in the shared folder."""
+    if location and location.startswith(JDBC_PREFIX):
+        return JdbcMetricStore(sources.spark, location)
+    return FolderMetricStore(sources, location or new_run_dir(sources.spark))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from aerotally.session import set_defaults
 from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.keyed_table import KeyedTable
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import MetricStore, open_store
 from aerotally.sources import open_sources
 from aerotally.sources.schemas import Table
 
@@ -58,9 +58,9 @@ class StreamingJob:
         """A table in the output folder whose rows are replaced by key."""
         return KeyedTable(self.folder.spark, self.folder.path_of(name), schema, keys)
 
-    def metric_store(self, path: str | None) -> MetricStore:
-        """The metric store at ``path``, or else the one in the output folder."""
-        return MetricStore(self.sources, path or self.folder.path_of("metric_store"))
+    def metric_store(self, location: str | None) -> MetricStore:
+        """The metric store at ``location``, or else the one in the output folder."""
+        return open_store(self.sources, location or self.folder.path_of("metric_store"))
 
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends ``rows`` exactly once to a table in the output folder."""

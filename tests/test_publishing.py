@@ -11,7 +11,7 @@ from aerotally.plans.dashboard.key_counts import metric_key_counts
 from aerotally.plans.dashboard.metric_jobs import connecting_share, trip_type_split
 from aerotally.plans.dashboard.origin_rankings import origin_rankings_publish
 from aerotally.plans.dashboard.refresh import EXPORT_TABLE, dashboard_json_export, dashboard_refresh
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import open_store
 from aerotally.sources import open_sources
 from tests.support.comparing import assert_as_defined, rows_of
 from tests.support.storage import files_in, stop_while_writing
@@ -28,7 +28,7 @@ def test_a_metric_replaces_its_own_key_only(spark, tables, output):
     trip_type_split(spark, source, store=output)
     connecting_share(spark, source, store=output)
 
-    assert rows_of(MetricStore(open_sources(spark, source), output).read()) == [
+    assert rows_of(open_store(open_sources(spark, source), output).read()) == [
         ("OBRT", "{}"),
         ("connecting_share", "{'cnt':0,'ordernum':2}"),
         ("obrt", "[{'triptype':'OW','cnt':1},{'triptype':'RT','cnt':1}]"),
@@ -39,7 +39,7 @@ def test_a_metric_replaces_its_own_key_only(spark, tables, output):
 
 def test_keys_of_the_store_can_be_counted_and_deleted(spark, tables, output):
     source = tables(metric_store=[stored("a", "1"), stored("a", "2"), stored("b", None)])
-    store = MetricStore(open_sources(spark, source), output)
+    store = open_store(open_sources(spark, source), output)
     assert store.count("a") == 2
 
     store.delete("a", "never stored")
@@ -47,7 +47,7 @@ def test_keys_of_the_store_can_be_counted_and_deleted(spark, tables, output):
 
 
 def test_a_refresh_that_stops_changes_nothing_and_the_next_one_tidies_up(spark, awkward, output):
-    store = MetricStore(open_sources(spark, awkward), output)
+    store = open_store(open_sources(spark, awkward), output)
     sources_before, rows_before = files_in(awkward), rows_of(store.read())
     staging = Path(output, "staging")
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from aerotally.jobs import JOBS
 from aerotally.sinks.folder import OutputFolder
-from aerotally.sinks.metric_store import MetricStore
+from aerotally.sinks.metric_store import open_store
 from aerotally.sources import open_sources
 from aerotally.streaming.connecting import stream_connecting_share
 from aerotally.streaming.demand import stream_destination_demand
@@ -46,7 +46,7 @@ def forget_last_commit(output: str) -> None:
 
 
 def published(spark, source: str, output: str) -> dict[str, str]:
-    return dict(MetricStore(open_sources(spark, source), f"{output}/metric_store").read().collect())
+    return dict(open_store(open_sources(spark, source), f"{output}/metric_store").read().collect())
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
