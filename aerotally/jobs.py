@@ -35,6 +35,7 @@ from aerotally.plans.dashboard.refresh import dashboard_json_export, dashboard_r
 from aerotally.plans.funnel.abandoned import abandoned_routes
 from aerotally.plans.funnel.attribution import last_search_before_order
 from aerotally.plans.funnel.conversion import route_conversion
+from aerotally.plans.funnel.people import search_to_buy_by_person
 from aerotally.plans.funnel.profiles import user_profiles
 from aerotally.plans.funnel.visits import search_sessions
 from aerotally.plans.maintenance.daily_routes import daily_route_searches
@@ -48,15 +49,20 @@ from aerotally.plans.network.markets import destination_communities
 from aerotally.plans.orders.booking_curve import booking_curve
 from aerotally.plans.orders.fare_outliers import fare_outliers
 from aerotally.plans.orders.insurance_cube import insurance_uptake_cube
+from aerotally.plans.orders.insurance_products import insurance_product_sales
 from aerotally.plans.orders.monthly import monthly_order_metrics
+from aerotally.plans.orders.rebookings import rebooking_effects
 from aerotally.plans.orders.retention import buyer_cohort_retention
 from aerotally.plans.orders.summary import order_summary
+from aerotally.plans.quality.filing_delays import search_filing_delays
 from aerotally.plans.quality.lookup_gaps import airport_lookup_gaps
 from aerotally.plans.quality.reconciliation import order_exclusion_reasons
 from aerotally.plans.quality.source_report import source_quality_report
+from aerotally.plans.quality.status_drift import order_status_drift
 from aerotally.plans.searches.alternatives import co_searched_destinations
 from aerotally.plans.searches.bursts import heavy_searchers
 from aerotally.plans.searches.city_pairs import searched_city_pairs
+from aerotally.plans.searches.organic_demand import organic_searched_destinations
 from aerotally.plans.searches.trend import destination_search_trend
 from aerotally.plans.sketches.audiences import (
     approx_destination_people,
@@ -127,24 +133,30 @@ JOBS = {
         source_quality_report,
         airport_lookup_gaps,
         order_exclusion_reasons,
+        search_filing_delays,
+        order_status_drift,
         order_summary,
         passenger_itineraries,
         transfer_layovers,
         direct_vs_connecting,
         round_trip_stays,
         insurance_uptake_cube,
+        insurance_product_sales,
         booking_curve,
         fare_outliers,
         overlapping_bookings,
         buyer_cohort_retention,
+        rebooking_effects,
         route_conversion,
         user_profiles,
         abandoned_routes,
         last_search_before_order,
         search_sessions,
+        search_to_buy_by_person,
         destination_search_trend,
         co_searched_destinations,
         heavy_searchers,
+        organic_searched_destinations,
         stream_search_ingest,
         stream_destination_demand,
         stream_searched_destinations,
