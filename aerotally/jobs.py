@@ -37,6 +37,7 @@ from aerotally.plans.funnel.attribution import last_search_before_order
 from aerotally.plans.funnel.conversion import route_conversion
 from aerotally.plans.funnel.people import search_to_buy_by_person
 from aerotally.plans.funnel.profiles import user_profiles
+from aerotally.plans.funnel.time_to_order import search_to_order_curve
 from aerotally.plans.funnel.visits import search_sessions
 from aerotally.plans.maintenance.daily_routes import daily_route_searches
 from aerotally.plans.maintenance.leg_feed import leg_feed_load, leg_feed_replace
@@ -47,6 +48,7 @@ from aerotally.plans.network.hubs import airport_hub_rank
 from aerotally.plans.network.identities import traveller_identity_clusters
 from aerotally.plans.network.markets import destination_communities
 from aerotally.plans.orders.booking_curve import booking_curve
+from aerotally.plans.orders.fare_index import monthly_fare_index
 from aerotally.plans.orders.fare_outliers import fare_outliers
 from aerotally.plans.orders.insurance_cube import insurance_uptake_cube
 from aerotally.plans.orders.insurance_products import insurance_product_sales
@@ -56,6 +58,7 @@ from aerotally.plans.orders.retention import buyer_cohort_retention
 from aerotally.plans.orders.summary import order_summary
 from aerotally.plans.quality.filing_delays import search_filing_delays
 from aerotally.plans.quality.lookup_gaps import airport_lookup_gaps
+from aerotally.plans.quality.lookup_repairs import airport_lookup_repairs
 from aerotally.plans.quality.reconciliation import order_exclusion_reasons
 from aerotally.plans.quality.source_report import source_quality_report
 from aerotally.plans.quality.status_drift import order_status_drift
@@ -82,6 +85,7 @@ from aerotally.plans.staging.jobs import (
 from aerotally.plans.trips.double_bookings import overlapping_bookings
 from aerotally.plans.trips.itineraries import passenger_itineraries
 from aerotally.plans.trips.layovers import transfer_layovers
+from aerotally.plans.trips.missing_routes import direct_route_opportunities
 from aerotally.plans.trips.stays import round_trip_stays
 from aerotally.plans.trips.stops import direct_vs_connecting
 from aerotally.streaming.connecting import stream_connecting_share
@@ -132,6 +136,7 @@ JOBS = {
         daily_route_searches,
         source_quality_report,
         airport_lookup_gaps,
+        airport_lookup_repairs,
         order_exclusion_reasons,
         search_filing_delays,
         order_status_drift,
@@ -139,11 +144,13 @@ JOBS = {
         passenger_itineraries,
         transfer_layovers,
         direct_vs_connecting,
+        direct_route_opportunities,
         round_trip_stays,
         insurance_uptake_cube,
         insurance_product_sales,
         booking_curve,
         fare_outliers,
+        monthly_fare_index,
         overlapping_bookings,
         buyer_cohort_retention,
         rebooking_effects,
@@ -153,6 +160,7 @@ JOBS = {
         last_search_before_order,
         search_sessions,
         search_to_buy_by_person,
+        search_to_order_curve,
         destination_search_trend,
         co_searched_destinations,
         heavy_searchers,

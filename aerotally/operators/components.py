@@ -5,13 +5,11 @@ Each pass roughly halves the longest chain, so long chains take few passes, and
 edges never grows.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.operators.iteration import iterate
 from aerotally.operators.joins import join_summary
-from aerotally.sinks.folder import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,14 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    scratch = scratch_folder(edges.sparkSession)
-    links = scratch.write("links-0", links.where(F.col("high") != F.col("low")).distinct())
-    for step in count(1):
-        if _are_stars(links):
-            break
-        links = scratch.write(f"links-{step}", _small_star(_large_star(links)))
-        scratch.drop(f"links-{step - 1}")
-    return links.toDF("node", "component")
+    stars = iterate(
+        links.where(F.col("high") != F.col("low")).distinct(),
+        step=lambda current: _small_star(_large_star(current)),
+        until=_are_stars,
+    )
+    return stars.toDF("node", "component")
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 BASKETS_PER_TILE = 4096
 ITEMS_PER_TILE = 512
 
+# It adds up the products of its tiles, and hands them to Spark early if they outgrow this.
+CELLS_HELD = 1_000_000
+
 
 def baskets(rows: DataFrame, owner: str, item: str) -> DataFrame:
     """Each owner's distinct ``items``. The caller limits items to a small vocabulary."""
@@ -29,20 +32,27 @@ def cooccurrence(owned: DataFrame, weight: Column | None = None) -> DataFrame:
     """
     weight = F.lit(1) if weight is None else weight
     products = owned.select("items", weight.cast("double").alias("weight")).mapInArrow(
-        _task_product(BASKETS_PER_TILE, ITEMS_PER_TILE), "item string, other string, weight double"
+        _task_product(BASKETS_PER_TILE, ITEMS_PER_TILE, CELLS_HELD),
+        "item string, other string, weight double",
     )
     return products.groupBy("item", "other").agg(F.sum("weight").alias("weight"))
 
 
-def _task_product(baskets_per_tile: int, items_per_tile: int):
+def _task_product(baskets_per_tile: int, items_per_tile: int, cells_held: int):
     """The function that tasks run. As a closure it is sent by value and needs no import there."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for first_basket in range(0, batch.num_rows, baskets_per_tile):
-                yield from multiply_tile(batch.slice(first_basket, baskets_per_tile))
+                for cells in multiply_tile(batch.slice(first_basket, baskets_per_tile)):
+                    held = [add_up(*held, cells)]
+                    if held[0].num_rows > cells_held:
+                        yield from held.pop().to_batches()
+        for cells in held:
+            yield from cells.to_batches()
 
-    def multiply_tile(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def multiply_tile(tile: pa.RecordBatch) -> Iterator[pa.Table]:
         items = tile["items"].flatten().dictionary_encode()
         names = items.dictionary
         basket_of_item = np.repeat(np.arange(tile.num_rows), tile["items"].value_lengths())
@@ -52,9 +62,13 @@ def _task_product(baskets_per_tile: int, items_per_tile: int):
         for first in range(0, len(names), items_per_tile):
             product = (holds[:, first : first + items_per_tile].T * weights) @ holds
             item, other = np.nonzero(product)
-            yield pa.record_batch(
+            yield pa.table(
                 [names.take(first + item), names.take(other), pa.array(product[item, other])],
                 names=["item", "other", "weight"],
             )
 
+    def add_up(*products: pa.Table) -> pa.Table:
+        pairs = pa.concat_tables(products).group_by(["item", "other"], use_threads=False)
+        return pairs.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})
+
     return multiply

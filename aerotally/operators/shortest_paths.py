@@ -1,11 +1,10 @@
 """Cheapest and shortest chains between all connected nodes of a directed graph."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.sinks.folder import scratch_folder
+from aerotally.operators.iteration import iterate
+from aerotally.sinks.folder import materialize
 
 
 def all_shortest_paths(links: DataFrame) -> DataFrame:
@@ -18,37 +17,37 @@ def all_shortest_paths(links: DataFrame) -> DataFrame:
     This is Bellman-Ford from all sources at once. Pass *n* tries chains of *n* links, and extends
     only those that got cheaper in the pass before.
     """
-    scratch = scratch_folder(links.sparkSession)
-    links = scratch.write("links", links.select("src", "dst", "cost"))
-    best = links.withColumns({"hops": F.lit(1), "fewest_hops": F.lit(1)})
-    for hops in count(1):
-        improved = best.where(F.col("hops") == hops)
-        if improved.isEmpty():
-            break
-        best = scratch.write(f"best-{hops + 1}", _relax(best, improved, links, hops + 1))
-        if hops > 1:
-            scratch.drop(f"best-{hops}")
-    return best
-
-
-def _relax(best: DataFrame, improved: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+    links = materialize(links.select("src", "dst", "cost"))
+    best = iterate(
+        links.withColumns({"hops": F.lit(1), "fewest_hops": F.lit(1), "improved": F.lit(True)}),
+        step=lambda chains: _relax(chains, links),
+        until=lambda chains: chains.where("improved").isEmpty(),
+    )
+    return best.drop("improved")
+
+
+def _relax(chains: DataFrame, links: DataFrame) -> DataFrame:
     """The best chains after each ``improved`` one has been tried with one more link."""
     offers = (
-        improved.select("src", F.col("dst").alias("via"), "cost")
+        chains.where("improved")
+        .select("src", F.col("dst").alias("via"), "cost", (F.col("hops") + 1).alias("offer_hops"))
         .join(links.toDF("via", "dst", "link_cost"), "via")
         .where(F.col("src") != F.col("dst"))
-        .select("src", "dst", (F.col("cost") + F.col("link_cost")).alias("offer"))
+        .select("src", "dst", (F.col("cost") + F.col("link_cost")).alias("offer"), "offer_hops")
     )
+    # A pair has one chain so far at most, and all offers of a pass have the same number of hops.
+    figures = ["cost", "hops", "fewest_hops", "offer", "offer_hops"]
     pairs = (
-        best.unionByName(offers, allowMissingColumns=True)
+        chains.unionByName(offers, allowMissingColumns=True)
         .groupBy("src", "dst")
-        .agg(*[F.min(name).alias(name) for name in ("cost", "offer", "hops", "fewest_hops")])
+        .agg(*[F.min(name).alias(name) for name in figures])
     )
-    cheaper = F.col("cost").isNull() | (F.col("offer") < F.col("cost"))
+    cheaper = F.col("cost").isNull() | (F.col("offer") < F.col("cost")).eqNullSafe(True)
     return pairs.select(
         "src",
         "dst",
         F.least("cost", "offer").cast(links.schema["cost"].dataType).alias("cost"),
-        F.when(cheaper, hops).otherwise(F.col("hops")).alias("hops"),
-        F.coalesce("fewest_hops", F.lit(hops)).alias("fewest_hops"),
+        F.when(cheaper, F.col("offer_hops")).otherwise(F.col("hops")).alias("hops"),
+        F.coalesce("fewest_hops", "offer_hops").alias("fewest_hops"),
+        cheaper.alias("improved"),
     )

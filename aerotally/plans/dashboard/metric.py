@@ -46,7 +46,7 @@ class Metric:
     def publish(self, result: DataFrame, store: MetricStore) -> DataFrame:
         """Replace the metric's key in the store by ``result``, and return what was published."""
         result = checkpoint(result)
-        store.replace(single_quoted(self.entry(result)))
+        store.replace(single_quoted(self.entry(result.coalesce(1))))
         return result
 
     def refresh(self, data: Datasets, store: str | None) -> DataFrame:

@@ -16,6 +16,7 @@ from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.metric_store import open_store
 from aerotally.sinks.payloads import single_quoted
 from aerotally.sources import open_sources
+from aerotally.sources.schemas import AIRPORTS, LEGS, ORDERS, SEARCHES
 
 EXPORT_TABLE = "metrics"
 CONCURRENT_METRICS = 4
@@ -53,6 +54,8 @@ def dashboard_refresh(
     tables only trip hours is kept.
     """
     sources = open_sources(spark, source)
+    # A column that a source has lost would be read as nulls, and published as zeros.
+    sources.check(ORDERS, LEGS, SEARCHES, AIRPORTS, types=False)
     metric_store = open_store(sources, store)
     folder = OutputFolder(spark, staging or metric_store.staging_path)
     data = StagedDatasets(sources, as_of, lookback_months, staging=folder)

@@ -10,6 +10,7 @@ from aerotally.functions.nulls import all_known
 from aerotally.operators.sessions import label_sessions, slot_spans
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.searches import timed_searches
+from aerotally.sinks.folder import materialize
 
 # A longer pause between two searches starts a new visit.
 VISIT_GAP = timedelta(minutes=30)
@@ -17,7 +18,7 @@ VISIT_GAP = timedelta(minutes=30)
 
 def visits(legs: DataFrame, searches: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """One row per visit, which is ``booked`` if its device booked during it or a ``gap`` after."""
-    timed = timed_searches(searches, "arrcity")
+    timed = materialize(timed_searches(searches, "arrcity").drop("search_id"))
     spans = slot_spans(timed, "phoneid", "search_time", gap, count_as="searches")
     slots = label_sessions(_mark_booked(spans, legs, gap), "phoneid", gap)
     return (

@@ -7,6 +7,7 @@ from aerotally.functions.dates import filed_day
 from aerotally.functions.rules import ROUND_TRIP, is_insured
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.legs import connecting_order_ids
+from aerotally.sinks.folder import materialize
 
 
 def figures_per_month(legs: DataFrame) -> DataFrame:
@@ -15,13 +16,25 @@ def figures_per_month(legs: DataFrame) -> DataFrame:
     An order with headers in several months counts in each, but whether it is connecting is
     judged over all of them.
     """
-    filed = legs.withColumn("order_month", F.trunc(filed_day(), "month"))
+    # The three groupings below would each join headers and legs again.
+    filed = materialize(
+        legs.select(
+            "order_id",
+            "passenger_uid",
+            "user_id",
+            "triptype",
+            "tripsequency",
+            "price",
+            is_insured().alias("insured"),
+            F.trunc(filed_day(), "month").alias("order_month"),
+        )
+    )
     orders = filed.groupBy("order_id", "order_month").agg(
         F.bool_or(F.col("triptype") == ROUND_TRIP).alias("round_trip"),
-        F.bool_or(is_insured()).alias("insured"),
+        F.bool_or("insured").alias("insured"),
         F.sum("price").alias("fare"),
     )
-    connecting = connecting_order_ids(legs).withColumn("connecting", F.lit(True))
+    connecting = connecting_order_ids(filed).withColumn("connecting", F.lit(True))
     buyers = filed.select("order_month", "user_id").distinct()
     # Stacking order rows and buyer rows turns every distinct count into a plain one.
     return (

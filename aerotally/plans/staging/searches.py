@@ -22,6 +22,12 @@ def timed_searches(searches: DataFrame, *columns: str) -> DataFrame:
     return timed.select("search_id", "phoneid", "search_time", *columns).distinct()
 
 
+def user_route_days(searches: DataFrame) -> DataFrame:
+    """The user, route and ``day`` of each search that has them, named as they are in paths."""
+    named = searches.select("phoneid", "depcity", "arrcity", "search_day").toDF(*USER_ROUTE, "day")
+    return named.where(all_known(*named.columns))
+
+
 def searches_per_device(searches: DataFrame, buyers: DataFrame) -> DataFrame:
     """How often each device searched, and whether it ``bought``. Unknown devices count as one."""
     devices = searches.groupBy("phoneid").agg(F.count("*").alias("searches"))
@@ -39,8 +45,15 @@ def searches_before_orders(paths: DataFrame, searches: DataFrame) -> DataFrame:
         .groupBy("order_id", *USER_ROUTE, F.to_date("create_time").alias("day"))
         .agg(F.count("*").alias("paths"))
     )
+    # Most searches lead to no order. If there are few paths, Catalyst drops those at the scan.
+    searched = (
+        user_route_days(searches)
+        .groupBy(*USER_ROUTE, "day")
+        .agg(F.count("*").alias("searches"))
+        .join(paths.select(*USER_ROUTE).distinct(), USER_ROUTE, "semi")
+    )
     return (
-        join_summary(bookings, _searches_so_far(searches, bookings), [*USER_ROUTE, "day"])
+        join_summary(bookings, _searches_so_far(searched, bookings), [*USER_ROUTE, "day"])
         .groupBy("order_id")
         .agg(
             F.sum(F.col("paths") * F.col("searches_so_far")).alias("searchnum"),
@@ -51,24 +64,14 @@ def searches_before_orders(paths: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _searches_so_far(searches: DataFrame, bookings: DataFrame) -> DataFrame:
+def _searches_so_far(searched: DataFrame, bookings: DataFrame) -> DataFrame:
     """For each day on which a user booked a route: how often and since when they had searched it.
 
     Pairing orders with earlier searches is quadratic for an agency that books one route all day.
-    A running total is linear, and its window holds one row per calendar day at most.
+    A running total is linear, and its window holds two rows per calendar day at most.
     """
-    searched = searches.select(
-        F.col("phoneid").alias("user_id"),
-        F.col("depcity").alias("dep_code"),
-        F.col("arrcity").alias("arr_code"),
-        F.col("search_day").alias("day"),
-        F.lit(False).alias("booked"),
-    ).where(all_known(*USER_ROUTE, "day"))
-    days = (
-        searched.unionByName(bookings.select(*USER_ROUTE, "day", F.lit(True).alias("booked")))
-        .groupBy(*USER_ROUTE, "day")
-        .agg(F.count_if(~F.col("booked")).alias("searches"), F.bool_or("booked").alias("booked"))
-    )
+    booking_days = bookings.select(*USER_ROUTE, "day", F.lit(True).alias("booked")).distinct()
+    days = searched.unionByName(booking_days, allowMissingColumns=True)
     so_far = Window.partitionBy(*USER_ROUTE).orderBy("day")
     totals = days.withColumns(
         {

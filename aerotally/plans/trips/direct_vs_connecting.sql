@@ -1,16 +1,5 @@
 -- Mean fare and hours of one-way trips per origin, destination and number of stops.
-WITH flights AS (SELECT DISTINCT * FROM $flights WHERE triptype = 'OW' AND price IS NOT NULL),
-trips AS (
-    SELECT first(dep_code ORDER BY tripsequency, dep_time, arr_time, dep_code) AS origin,
-           last(arr_code ORDER BY tripsequency, dep_time, arr_time, dep_code, arr_code)
-               AS destination,
-           (count(*) - 1)::INTEGER AS stops,
-           sum(price) AS fare,
-           (epoch_us(max(arr_time)) - epoch_us(min(dep_time))) / 3600e6 AS elapsed
-    FROM flights
-    GROUP BY order_id, passenger_uid
-)
 SELECT origin, destination, stops,
        count(*) AS trips, avg(fare)::DOUBLE AS avg_fare, avg(elapsed) AS avg_hours
-FROM trips
+FROM $one_way_trips
 GROUP BY ALL

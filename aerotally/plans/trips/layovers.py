@@ -8,13 +8,14 @@ from aerotally.functions.rules import may_connect
 from aerotally.operators.median import middle_values
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.trips.flights import TRIP, distinct_flights
+from aerotally.sinks.folder import materialize
 
 TIGHT_MINUTES = 60
 
 
 def transfers(legs: DataFrame) -> DataFrame:
     """The ``airport`` and the ``minutes`` of each wait between a flight and the trip's next."""
-    flights = distinct_flights(legs.where(may_connect()))
+    flights = materialize(distinct_flights(legs.where(may_connect())))
     number = F.col("tripsequency").cast("long")
     arrivals = flights.select(
         *TRIP, (number + 1).alias("onward"), F.col("arr_code").alias("airport"), "arr_time"

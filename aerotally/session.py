@@ -20,6 +20,11 @@ SKEW_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 partitions, tasks otherwise report average block sizes, which hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -36,6 +41,27 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Turn on the splitting of skewed joins, and fit a local session to its machine."""
+    set_defaults(spark, SKEW_SETTINGS)
+    if _is_local(spark):
+        set_defaults(spark, _local_settings(spark.sparkContext.defaultParallelism))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _local_settings(cores: int) -> dict[str, str]:
+    """A task per core. Spark's defaults give a trial on small tables one task, or hundreds."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -45,7 +71,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"Set {SHARED_DIR_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="aerotally-"))
     return context.getCheckpointDir()

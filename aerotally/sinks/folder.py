@@ -1,6 +1,7 @@
 """A job's output folder and the Parquet tables in it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,6 +49,11 @@ class OutputFolder:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path_of(name))
 
+    def empty_partition(self, name: str, schema: StructType, by: str, day: date) -> None:
+        """Replace one day of a split table by no rows, which ``write_partitions`` cannot do."""
+        no_rows = self.spark.read.schema(schema).parquet().drop(by)
+        self.write(f"{name}/{by}={day.isoformat()}", no_rows)
+
     def wrote(self, name: str) -> bool:
         """Whether the table ``name`` was written through this very object."""
         return name in self._written

@@ -2,12 +2,12 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally import files
-from aerotally.session import SKEW_SETTINGS, set_defaults
+from aerotally.session import prepare_session
 from aerotally.sources import schemas
 from aerotally.sources.schemas import Table
 
@@ -41,6 +41,10 @@ class Sources(ABC):
     def stored_schema(self, table: Table) -> StructType:
         """The schema that the table really has."""
 
+    @abstractmethod
+    def row_position(self) -> Column:
+        """Where a streamed row is stored. Unlike a random number, it is the same on a replay."""
+
     @property
     def orders(self) -> DataFrame:
         return self.read(schemas.ORDERS)
@@ -65,13 +69,16 @@ class Sources(ABC):
     def airports(self) -> DataFrame:
         return self.read(schemas.AIRPORTS)
 
-    def check(self, *tables: Table) -> None:
-        """Raise a ``SchemaError`` that lists every way in which the tables are not as declared."""
-        problems = [problem for table in tables for problem in self._problems(table)]
+    def check(self, *tables: Table, types: bool = True) -> None:
+        """Raise a ``SchemaError`` that lists every way in which the tables are not as declared.
+
+        Without ``types``, it is enough that the tables and their columns exist.
+        """
+        problems = [problem for table in tables for problem in self._problems(table, types)]
         if problems:
             raise SchemaError(f"Unusable sources in {self.location}: {'; '.join(problems)}.")
 
-    def _problems(self, table: Table) -> list[str]:
+    def _problems(self, table: Table, types: bool) -> list[str]:
         if not self.has(table):
             return [f"{table.name} is missing"]
         stored = {field.name.lower(): field.dataType for field in self.stored_schema(table)}
@@ -79,7 +86,7 @@ class Sources(ABC):
         for field in StructType.fromDDL(table.columns):
             if field.name not in stored:
                 problems.append(f"{table.name} lacks column {field.name}")
-            elif stored[field.name] != field.dataType:
+            elif types and stored[field.name] != field.dataType:
                 problems.append(
                     f"{table.name}.{field.name} is {stored[field.name].simpleString()}, "
                     f"expected {field.dataType.simpleString()}"
@@ -107,6 +114,9 @@ class FolderSources(Sources):
     def stored_schema(self, table: Table) -> StructType:
         return self.spark.read.parquet(self._path(table)).schema
 
+    def row_position(self) -> Column:
+        return F.struct("_metadata.file_name", "_metadata.row_index")
+
     def _path(self, table: Table) -> str:
         return files.join(self.location, f"{table.name}.parquet")
 
@@ -131,6 +141,10 @@ class CatalogSources(Sources):
     def stored_schema(self, table: Table) -> StructType:
         return self.spark.table(self._name(table)).schema
 
+    def row_position(self) -> Column:
+        # Formats other than Parquet do not number their rows.
+        return F.col("_metadata.file_name")
+
     def _name(self, table: Table) -> str:
         return f"{self.location}.{table.name}"
 
@@ -145,10 +159,10 @@ class CatalogSources(Sources):
 def open_sources(spark: SparkSession, source: str) -> Sources:
     """The input tables in the folder ``source``, or in the database of ``catalog:<database>``.
 
-    Every job starts here, so this also turns on the splitting of skewed joins unless the session
-    has settings of its own for it.
+    Every job starts here, so this also prepares the session, leaving alone whatever its owner
+    has set.
     """
-    set_defaults(spark, SKEW_SETTINGS)
+    prepare_session(spark)
     if source.startswith(CATALOG_PREFIX):
         return CatalogSources(spark, source.removeprefix(CATALOG_PREFIX))
     return FolderSources(spark, source)

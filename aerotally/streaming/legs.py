@@ -1,6 +1,6 @@
 """The staging table of international legs, from headers and legs that arrive separately."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.plans.staging.legs import bought_international_legs
@@ -11,13 +11,15 @@ LEGS_TABLE = "streamed_international_legs"
 SALTS = 4
 
 
-def salted_legs(orders: DataFrame, order_legs: DataFrame, salts: int = SALTS) -> DataFrame:
+def salted_legs(orders: DataFrame, order_legs: DataFrame, spread: Column, salts: int) -> DataFrame:
     """International legs from two streams, with each order spread over ``salts`` tasks.
 
     Adaptive execution cannot split the partitions of a stateful join. So each leg gets one of the
-    salts, and each header, which is the smaller side, gets all of them.
+    salts, by its value of ``spread``, and each header, which is the smaller side, gets them all.
     """
-    salt = F.pmod(F.hash(*order_legs.columns), F.lit(salts))
+    if salts < 1:
+        raise ValueError(f"salts must be at least 1, got {salts}.")
+    salt = F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     return bought_international_legs(
         orders.withColumn("salt", every_salt),
@@ -40,6 +42,7 @@ def stream_international_legs(
     ``output``. Returns the table.
     """
     job = StreamingJob(spark, source, output, pace)
-    legs = salted_legs(job.read(ORDERS), job.read(LEGS), salts)
+    # Exact copies of a leg differ only in where they are stored.
+    legs = salted_legs(job.read(ORDERS), job.read(LEGS), job.sources.row_position(), salts)
     job.run(international_legs=job.append_to(LEGS_TABLE, legs))
     return job.folder.read(LEGS_TABLE, legs.schema)

@@ -9,16 +9,29 @@ from pyspark.sql import SparkSession
 
 from aerotally.session import STARTUP_SETTINGS
 from tests.support.awkward import awkward_rows
+from tests.support.event_log import EventLog
 from tests.support.tables import write_tables
 
+# The tests run thousands of tiny plans, none long enough to repay the optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+@pytest.fixture(scope="session")
+def event_log(tmp_path_factory) -> EventLog:
+    """The session's record of what each task has read."""
+    return EventLog(tmp_path_factory.mktemp("events"))
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory, event_log) -> Iterator[SparkSession]:
     # A zone with daylight saving exposes any time arithmetic that depends on the session's zone.
     builder = (
         SparkSession.builder.master("local[*]")
-        .config(map=STARTUP_SETTINGS)
+        .config(map=STARTUP_SETTINGS | event_log.settings)
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.shuffle.compress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

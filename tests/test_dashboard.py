@@ -8,16 +8,7 @@ import pytest
 from aerotally.plans.dashboard import metric_jobs as metrics
 from aerotally.plans.staging import jobs as staging
 from tests.support.comparing import rows_of
-from tests.support.tables import NOON, airport, at, leg, order, search
-
-
-def via_hub(order_id: int, **values) -> list[dict]:
-    """Two flights of two hours, from AAA to BBB, with three hours at HUB between them."""
-    onward = {"dep_time": at(days=10, hours=5), "arr_time": at(days=10, hours=7)}
-    return [
-        leg(order_id, "AAA", "HUB", **values),
-        leg(order_id, "HUB", "BBB", tripsequency=2, **onward, **values),
-    ]
+from tests.support.tables import NOON, airport, at, leg, order, search, via_hub
 
 
 def test_a_leg_counts_if_either_end_is_known_to_be_abroad(spark, tables):

@@ -101,3 +101,15 @@ def test_reloading_a_day_replaces_only_that_day(spark, tables, output):
     ]
     quarantined = spark.read.parquet(f"{output}/{daily_routes.QUARANTINE_TABLE}")
     assert rows_of(quarantined.select("dt")) == [("2024-06-31",)]
+
+
+def test_reloading_a_day_that_has_lost_its_searches_empties_it(spark, tmp_path, output):
+    def load(name: str, filed: list[str], **options) -> list[tuple]:
+        source = write_tables(tmp_path / name, searches=[search(dt=day) for day in filed])
+        table = daily_routes.daily_route_searches(spark, source, output=output, **options)
+        return rows_of(table.select("search_day", "timesnum"))
+
+    first, second = date(2024, 6, 1), date(2024, 6, 2)
+    load("whole", ["2024-06-01", "2024-06-02"])
+    assert load("purged", [], days=[second]) == [(first, 1)]
+    assert load("restored", ["2024-06-02"], days=[second]) == [(first, 1), (second, 1)]

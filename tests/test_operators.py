@@ -122,8 +122,9 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     ]
 
 
-@pytest.mark.parametrize("tile", [3, 1000])
-def test_cooccurrence_counts_shared_owners_whatever_the_tiles(spark, monkeypatch, tile):
+@pytest.mark.parametrize(("tile", "held"), [(3, 20), (3, 1000), (1000, 1000)])
+def test_cooccurrence_counts_shared_owners_whatever_the_tiles(spark, monkeypatch, tile, held):
+    monkeypatch.setattr(cooccurrence_module, "CELLS_HELD", held)
     monkeypatch.setattr(cooccurrence_module, "BASKETS_PER_TILE", tile)
     monkeypatch.setattr(cooccurrence_module, "ITEMS_PER_TILE", tile)
     random = Random(5)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotally.plans.dashboard.metric_jobs import price_bands
+from aerotally.plans.dashboard.refresh import dashboard_refresh
 from aerotally.plans.quality.source_report import REPORT_TABLE, source_quality_report
 from aerotally.plans.staging.jobs import recent_buyers
 from aerotally.sources import SchemaError, open_sources
 from aerotally.sources.schemas import CHANGES, LEGS, ORDERS
+from aerotally.streaming.legs import stream_international_legs
 from aerotally.streaming.orders import stream_order_upsert
 from aerotally.streaming.reminders import stream_abandoned_searches
 from tests.support.comparing import assert_as_defined, rows_of
@@ -32,6 +34,16 @@ def test_the_report_stops_with_every_schema_problem_named(spark, awkward, tmp_pa
     assert not Path(output).exists()
 
 
+def test_a_refresh_publishes_nothing_from_a_source_that_lost_a_column(spark, tables, output):
+    source = tables()
+    headers = spark.createDataFrame([order(1)]).drop("orderstatue")
+    headers.write.mode("overwrite").parquet(f"{source}/{ORDERS.name}.parquet")
+
+    with pytest.raises(SchemaError, match="airline_orders lacks column orderstatue"):
+        dashboard_refresh(spark, source, store=output)
+    assert not Path(output).exists()
+
+
 def test_the_report_is_written(spark, awkward, output):
     source_quality_report(spark, awkward, output=output)
     assert spark.read.parquet(f"{output}/{REPORT_TABLE}").count() == 14
@@ -65,6 +77,7 @@ def test_catalog_tables_of_text_are_typed_on_reading(spark, tables):
 
 def test_catalog_tables_can_be_streamed(spark, awkward):
     spark.sql("CREATE DATABASE bookings")
-    open_sources(spark, awkward).changes.write.saveAsTable(f"bookings.{CHANGES.name}")
-    current = stream_order_upsert(spark, "catalog:bookings")
-    assert_as_defined(current, "stream_order_upsert", awkward)
+    for table in (CHANGES, ORDERS, LEGS):
+        open_sources(spark, awkward).read(table).write.saveAsTable(f"bookings.{table.name}")
+    for job in (stream_order_upsert, stream_international_legs):
+        assert_as_defined(job(spark, "catalog:bookings"), job.__name__, awkward)
