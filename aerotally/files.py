@@ -33,3 +33,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and any that are missing above it."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)

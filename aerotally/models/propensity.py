@@ -16,7 +16,7 @@ MODEL = "purchase_propensity_model"
 TRAINING_MONTHS = 12
 
 
-def device_months(legs: DataFrame, searches: DataFrame) -> DataFrame:
+def device_months(headers: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per device and month in which it searched, as things stood at that month's end.
 
     Only ``bought``, which tells whether it ordered in the next month, looks further. The windows
@@ -32,7 +32,7 @@ def device_months(legs: DataFrame, searches: DataFrame) -> DataFrame:
         )
     )
     buying = (
-        legs.select(F.col("user_id").alias("phoneid"), "order_id", filed_day().alias("day"))
+        headers.select(F.col("user_id").alias("phoneid"), "order_id", filed_day().alias("day"))
         .where(all_known("phoneid", "day"))
         .groupBy("phoneid", F.trunc("day", "month").alias("month"))
         .agg(F.count_distinct("order_id").alias("orders"), F.max("day").alias("last_order"))
@@ -72,7 +72,7 @@ def device_features() -> dict[str, Column]:
 
 
 def predict_purchases(
-    legs: DataFrame, searches: DataFrame, month: date, model_path: str
+    headers: DataFrame, searches: DataFrame, month: date, model_path: str
 ) -> DataFrame:
     """Score the devices that searched in ``month`` for buying in the month after.
 
@@ -80,7 +80,7 @@ def predict_purchases(
     """
     month = month.replace(day=1)
     examples = materialize(
-        device_months(legs, searches)
+        device_months(headers, searches)
         .where(F.col("month").between(add_months(month, -TRAINING_MONTHS), month))
         .select("phoneid", "month", "bought", feature_vector(device_features()).alias("features"))
     )
@@ -96,4 +96,4 @@ def purchase_propensity_model(
     """Predict which of last month's searching devices buy in the month of ``as_of``."""
     data = open_datasets(spark, source)
     model_path = OutputFolder(spark, output).path_of(MODEL)
-    return predict_purchases(data.legs, data.searches, add_months(as_of, -1), model_path)
+    return predict_purchases(data.headers, data.searches, add_months(as_of, -1), model_path)

@@ -87,15 +87,17 @@ def suggest_by_broadcast(histories: DataFrame, model: AffinityModel, length: int
             searched = np.zeros((batch.num_rows, len(names)))
             searched[devices, pc.index_in(batch["items"].flatten(), names).to_numpy()] = 1.0
             scores = np.where(searched, -1.0, searched @ affinities)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :length]
-            device, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            yield pa.record_batch(
-                {
-                    "phoneid": batch["phoneid"].take(device),
-                    "place": pa.array(place + 1, pa.int32()),
-                    "arrcity": names.take(best[device, place]),
-                }
-            )
+            for place in range(1, length + 1):
+                served = np.flatnonzero(scores.max(axis=1) >= 0)
+                best = scores.argmax(axis=1)[served]
+                scores[served, best] = -1.0
+                yield pa.record_batch(
+                    {
+                        "phoneid": batch["phoneid"].take(served),
+                        "place": np.full(len(served), place, dtype=np.int32),
+                        "arrcity": names.take(best),
+                    }
+                )
 
     return histories.mapInArrow(score, "phoneid bigint, place int, arrcity string")
 

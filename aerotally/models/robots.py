@@ -36,15 +36,13 @@ def device_signals(orders: DataFrame, search_log: DataFrame) -> DataFrame:
 
     Routes are counted per account, which tells a scraper from a gateway that serves many people.
     """
-    searches = materialize(
-        search_log.where(F.col("phoneid").isNotNull())
-        .select("search_id", "phoneid", "uid", "depcity", "arrcity", "search_time")
-        .distinct()
+    searches = search_log.where(F.col("phoneid").isNotNull())
+    hours = searches.groupBy("phoneid", time_slot(F.col("search_time"), HOUR).alias("hour")).agg(
+        F.count_distinct("search_id").alias("searches")
     )
-    hours = searches.groupBy("phoneid", time_slot(F.col("search_time"), HOUR).alias("hour")).count()
-    timed = F.when(F.col("hour").isNotNull(), F.col("count"))
+    timed = F.when(F.col("hour").isNotNull(), F.col("searches"))
     pace = hours.groupBy("phoneid").agg(
-        F.sum("count").alias("searches"),
+        F.sum("searches").alias("searches"),
         F.max(timed).alias("busiest_hour"),
         F.avg(timed).alias("searches_per_hour"),
     )

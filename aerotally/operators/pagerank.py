@@ -18,6 +18,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     no edge leads on, the walker always jumps. Scores are the long-run shares of visits. Iteration
     ends when a step moves less than ``tolerance`` of the walker's probability in total.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError(f"Cannot converge with damping {damping} and tolerance {tolerance}.")
     moves = checkpoint(_moves(edges, damping))
     shares = moves.where(F.col("src").isNull()).select(
         F.col("dst").alias("node"), F.col("chance").alias("share")

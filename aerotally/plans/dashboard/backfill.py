@@ -22,7 +22,7 @@ def month_ends(as_of: date, months: int) -> list[date]:
 
 
 def search_to_buy_history(
-    legs: DataFrame, searches: DataFrame, days: Sequence[date], lookback_months: int
+    headers: DataFrame, searches: DataFrame, days: Sequence[date], lookback_months: int
 ) -> DataFrame:
     """For each of ``days``, the devices that had searched by then, with and without a purchase.
 
@@ -36,7 +36,7 @@ def search_to_buy_history(
         .agg(F.min("search_day").alias("first_search"))
     )
     buyers = (
-        legs.where(filed_between(add_months(min(days), -lookback_months), max(days)))
+        headers.where(filed_between(add_months(min(days), -lookback_months), max(days)))
         .select(F.col("user_id").alias("phoneid"), filed_day().alias("day"))
         .withColumn("as_of", F.explode(as_ofs))
         .where(F.col("day").between(F.add_months("as_of", -lookback_months), F.col("as_of")))
@@ -51,7 +51,7 @@ def search_to_buy_history(
         .fillna({"bought": False})
     )
     return (
-        standings.unionByName(spine(legs.sparkSession, "as_of", days), allowMissingColumns=True)
+        standings.unionByName(spine(headers.sparkSession, "as_of", days), allowMissingColumns=True)
         .groupBy("as_of")
         .agg(
             F.count_if(~F.col("bought")).alias("nobuyusers"),
@@ -77,7 +77,7 @@ def search_to_buy_backfill(
         raise ValueError(f"months must be at least 1, got {months}.")
     data = open_datasets(spark, source)
     days = month_ends(as_of, months)
-    history = search_to_buy_history(data.legs, data.searches, days, lookback_months)
+    history = search_to_buy_history(data.headers, data.searches, days, lookback_months)
     folder = OutputFolder(spark, output)
     folder.write_partitions(HISTORY_TABLE, history, by=["as_of"])
     return folder.read(HISTORY_TABLE, history.schema)

@@ -5,12 +5,12 @@ from aerotally.plans.dashboard.metric import Metric
 
 CONNECTING_SHARE = Metric(
     "connecting_share",
-    lambda data: order_metrics.count_connecting_orders(data.legs),
+    lambda data: order_metrics.count_connecting_orders(data.orders),
     single_row=True,
 )
 TRANSFER_CITIES = Metric(
     "topcityconv",
-    lambda data: order_metrics.orders_by_transfer_city(data.legs),
+    lambda data: order_metrics.orders_by_transfer_city(data.legs, data.orders),
     ranked_by="city_num",
 )
 LEAD_TIME_BANDS = Metric(
@@ -20,11 +20,11 @@ LEAD_TIME_BANDS = Metric(
 )
 TRIP_TYPE_SPLIT = Metric(
     "obrt",
-    lambda data: order_metrics.orders_by_trip_type(data.legs),
+    lambda data: order_metrics.orders_by_trip_type(data.headers),
 )
 INSURANCE_BY_YEAR = Metric(
     "insure_sum",
-    lambda data: order_metrics.insurance_per_year(data.legs),
+    lambda data: order_metrics.insurance_per_year(data.headers),
 )
 TRIP_HOURS_BANDS = Metric(
     "costhour",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.plans.dashboard import catalog
 from aerotally.plans.staging.datasets import open_datasets
-from aerotally.settings import AS_OF
+from aerotally.settings import AS_OF, LOOKBACK_MONTHS
 
 
 def connecting_share(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
@@ -61,42 +61,78 @@ def searched_origins(spark: SparkSession, source: str, *, store: str | None = No
 
 
 def booked_origins(
-    spark: SparkSession, source: str, *, store: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    as_of: date = AS_OF,
+    lookback_months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Publish the origin cities most booked lately."""
-    return catalog.BOOKED_ORIGINS.refresh(open_datasets(spark, source, as_of), store)
+    data = open_datasets(spark, source, as_of, lookback_months)
+    return catalog.BOOKED_ORIGINS.refresh(data, store)
 
 
 def booked_destinations(
-    spark: SparkSession, source: str, *, store: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    as_of: date = AS_OF,
+    lookback_months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Publish the destination cities most booked lately."""
-    return catalog.BOOKED_DESTINATIONS.refresh(open_datasets(spark, source, as_of), store)
+    data = open_datasets(spark, source, as_of, lookback_months)
+    return catalog.BOOKED_DESTINATIONS.refresh(data, store)
 
 
 def search_to_buy(
-    spark: SparkSession, source: str, *, store: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    as_of: date = AS_OF,
+    lookback_months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Publish how many searching devices have and have not bought a flight lately."""
-    return catalog.SEARCH_TO_BUY.refresh(open_datasets(spark, source, as_of), store)
+    data = open_datasets(spark, source, as_of, lookback_months)
+    return catalog.SEARCH_TO_BUY.refresh(data, store)
 
 
 def nonbuyer_search_bands(
-    spark: SparkSession, source: str, *, store: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    as_of: date = AS_OF,
+    lookback_months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Publish how often devices without a recent purchase have searched."""
-    return catalog.NONBUYER_SEARCH_BANDS.refresh(open_datasets(spark, source, as_of), store)
+    data = open_datasets(spark, source, as_of, lookback_months)
+    return catalog.NONBUYER_SEARCH_BANDS.refresh(data, store)
 
 
 def searches_before_order_bands(
-    spark: SparkSession, source: str, *, store: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    as_of: date = AS_OF,
+    lookback_months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Publish how many times recent buyers searched the route before they ordered."""
-    return catalog.SEARCHES_BEFORE_ORDER_BANDS.refresh(open_datasets(spark, source, as_of), store)
+    data = open_datasets(spark, source, as_of, lookback_months)
+    return catalog.SEARCHES_BEFORE_ORDER_BANDS.refresh(data, store)
 
 
 def hesitation_bands(
-    spark: SparkSession, source: str, *, store: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    as_of: date = AS_OF,
+    lookback_months: int = LOOKBACK_MONTHS,
 ) -> DataFrame:
     """Publish the days from a recent buyer's first search of the route to the order."""
-    return catalog.HESITATION_BANDS.refresh(open_datasets(spark, source, as_of), store)
+    data = open_datasets(spark, source, as_of, lookback_months)
+    return catalog.HESITATION_BANDS.refresh(data, store)

@@ -8,8 +8,6 @@ from aerotally.functions.rules import ONE_WAY, ROUND_TRIP, filing_year, is_insur
 from aerotally.operators.histogram import long_histogram, wide_histogram
 from aerotally.operators.joins import join_summary
 from aerotally.operators.lookup import with_every_city
-from aerotally.plans.staging.legs import connecting_order_ids
-from aerotally.plans.staging.orders import order_totals
 
 # The labels that the dashboard expects, each with the value at which its band ends.
 LEAD_DAYS = Bands({"3days": 3, "7days": 7, "15days": 15, "30days": 30, "60days": 60}, "above60days")
@@ -19,17 +17,15 @@ TRIP_HOURS = Bands(
 PRICES = Bands({"low1K": 1000, "1K-2k": 2000, "2K-3k": 3000, "3K-4k": 4000}, "Above4k")
 
 
-def count_connecting_orders(legs: DataFrame) -> DataFrame:
+def count_connecting_orders(orders: DataFrame) -> DataFrame:
     """One row: the connecting orders as ``cnt``, and all orders as ``ordernum``."""
-    return order_totals(legs).agg(
-        F.count_if("connecting").alias("cnt"), F.count("*").alias("ordernum")
-    )
+    return orders.agg(F.count_if("connecting").alias("cnt"), F.count("*").alias("ordernum"))
 
 
-def orders_by_transfer_city(legs: DataFrame) -> DataFrame:
+def orders_by_transfer_city(legs: DataFrame, orders: DataFrame) -> DataFrame:
     """Per city, the connecting orders that leave it on a flight other than their first."""
     onward = legs.where(F.col("tripsequency") > 1).select("order_id", "dep_city_name").distinct()
-    transfers = join_summary(onward, connecting_order_ids(legs), "order_id")
+    transfers = join_summary(onward, orders.where("connecting"), "order_id")
     return transfers.groupBy("dep_city_name").agg(F.count("*").alias("city_num"))
 
 
@@ -39,18 +35,18 @@ def orders_by_lead_time(legs: DataFrame) -> DataFrame:
     return wide_histogram(leads.distinct(), "lead_days", LEAD_DAYS)
 
 
-def orders_by_trip_type(legs: DataFrame) -> DataFrame:
+def orders_by_trip_type(headers: DataFrame) -> DataFrame:
     """One-way and round-trip orders. An order with headers of both types counts in both."""
     return (
-        legs.where(F.col("triptype").isin(ONE_WAY, ROUND_TRIP))
+        headers.where(F.col("triptype").isin(ONE_WAY, ROUND_TRIP))
         .groupBy("triptype")
         .agg(F.count_distinct("order_id").alias("cnt"))
     )
 
 
-def insurance_per_year(legs: DataFrame) -> DataFrame:
+def insurance_per_year(headers: DataFrame) -> DataFrame:
     """Per year, the orders and the insurances bought with them, of which one may have several."""
-    orders = legs.groupBy(filing_year().alias("year"), "order_id").agg(
+    orders = headers.groupBy(filing_year().alias("year"), "order_id").agg(
         F.count_distinct(F.when(is_insured(), F.col("insure_type"))).alias("insurances")
     )
     return orders.groupBy("year").agg(

@@ -12,7 +12,7 @@ from aerotally.plans.dashboard.catalog import METRICS
 from aerotally.plans.staging.datasets import Datasets, StagedDatasets
 from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, scratch_folder
 from aerotally.sinks.metric_store import open_store
 from aerotally.sinks.payloads import single_quoted
 from aerotally.sources import open_sources
@@ -80,7 +80,7 @@ def dashboard_json_export(
     if not keys or not METRICS.keys() >= set(keys):
         raise ValueError(f"Cannot export {list(keys)}: choose from {', '.join(METRICS)}.")
     sources = open_sources(spark, source)
-    data = StagedDatasets(sources, as_of, lookback_months, staging=OutputFolder(spark))
+    data = StagedDatasets(sources, as_of, lookback_months, staging=scratch_folder(spark))
     entries = metric_entries(data, dict.fromkeys(keys))
     folder = OutputFolder(spark, output)
     folder.write_partitions(EXPORT_TABLE, entries, by=["keyv"])

@@ -10,12 +10,13 @@ from aerotally.plans.staging.datasets import open_datasets
 PRODUCT_SEPARATOR = ","
 
 
-def orders_per_product(legs: DataFrame) -> DataFrame:
+def orders_per_product(headers: DataFrame) -> DataFrame:
     """Per year and product, the orders that took it, and those that took it in a bundle."""
-    lists = legs.where(is_insured()).select("order_id", filing_year().alias("year"), "insure_type")
     named = F.transform(F.split("insure_type", PRODUCT_SEPARATOR), lambda name: F.trim(name))
     return (
-        lists.distinct()
+        headers.where(is_insured())
+        .select("order_id", filing_year().alias("year"), "insure_type")
+        .distinct()
         .withColumn("products", F.array_except(named, F.lit([""])))
         .withColumn("bundled", F.size("products") > 1)
         .select("order_id", "year", "bundled", F.explode("products").alias("product"))
@@ -28,4 +29,4 @@ def orders_per_product(legs: DataFrame) -> DataFrame:
 
 def insurance_product_sales(spark: SparkSession, source: str) -> DataFrame:
     """Break each year's insurance purchases down by product."""
-    return orders_per_product(open_datasets(spark, source).legs)
+    return orders_per_product(open_datasets(spark, source).headers)

@@ -8,13 +8,13 @@ from aerotally.functions.nulls import all_known
 from aerotally.plans.staging.datasets import open_datasets
 
 
-def retention_by_cohort(legs: DataFrame) -> DataFrame:
+def retention_by_cohort(headers: DataFrame) -> DataFrame:
     """For the buyers who started in each month, how many bought so many months later.
 
     The windows hold one row per month, even for an agency that buys all the time.
     """
     active = (
-        legs.select("user_id", F.trunc(filed_day(), "month").alias("month"))
+        headers.select("user_id", F.trunc(filed_day(), "month").alias("month"))
         .where(all_known("user_id", "month"))
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
@@ -31,4 +31,4 @@ def retention_by_cohort(legs: DataFrame) -> DataFrame:
 
 def buyer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Report how many international buyers of each starting month buy again later."""
-    return retention_by_cohort(open_datasets(spark, source).legs)
+    return retention_by_cohort(open_datasets(spark, source).headers)

@@ -68,13 +68,13 @@ def rolling_devices(searches: DataFrame) -> DataFrame:
     )
 
 
-def monthly_overlap(legs: DataFrame, searches: DataFrame) -> DataFrame:
+def monthly_overlap(headers: DataFrame, searches: DataFrame) -> DataFrame:
     """Per month, the searching devices, the buyers, and the ids that are both.
 
     These are Theta sketches, which unlike HyperLogLog can be intersected.
     """
     looks = searches.select(F.col("search_day").alias("day"), "phoneid")
-    purchases = legs.select(filed_day().alias("day"), "user_id")
+    purchases = headers.select(filed_day().alias("day"), "user_id")
     sketches = (
         looks.unionByName(purchases, allowMissingColumns=True)
         .where(F.col("day").isNotNull())
@@ -110,4 +110,4 @@ def approx_rolling_searchers(spark: SparkSession, source: str) -> DataFrame:
 def approx_search_to_buy(spark: SparkSession, source: str) -> DataFrame:
     """Estimate for each month how many ids searched, how many bought, and how many did both."""
     data = open_datasets(spark, source)
-    return monthly_overlap(data.legs, data.searches)
+    return monthly_overlap(data.headers, data.searches)

@@ -7,7 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.functions.dates import is_recent
-from aerotally.plans.staging.legs import bought_international_legs
+from aerotally.plans.staging.legs import (
+    HEADER_COLUMNS,
+    bought_international_headers,
+    bought_international_legs,
+)
 from aerotally.plans.staging.orders import hours_per_order, orders_per_buyer
 from aerotally.plans.staging.paths import PATH_INPUTS, reduce_to_paths
 from aerotally.plans.staging.searches import (
@@ -40,18 +44,27 @@ class Datasets:
     def legs(self) -> DataFrame:
         return bought_international_legs(self.sources.orders, self.sources.legs)
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """The headers behind the legs. How often one is repeated means nothing."""
+        return bought_international_headers(self.sources.orders, self.sources.legs)
+
     @cached_property
     def recent_legs(self) -> DataFrame:
         return self.legs.where(is_recent(self.as_of, self.lookback_months))
 
     @cached_property
     def recent_buyers(self) -> DataFrame:
-        return orders_per_buyer(self.recent_legs)
+        return orders_per_buyer(self.headers.where(is_recent(self.as_of, self.lookback_months)))
 
     @cached_property
-    def trip_hours(self) -> DataFrame:
+    def orders(self) -> DataFrame:
         return hours_per_order(self.legs)
 
+    @cached_property
+    def trip_hours(self) -> DataFrame:
+        return self.orders.select("order_id", "ordertime")
+
     @cached_property
     def paths(self) -> DataFrame:
         # Paths take several looks at the legs, and each would join headers and legs again.
@@ -89,6 +102,14 @@ class StagedDatasets(Datasets):
     def legs(self) -> DataFrame:
         return self.staging.write(LEGS_TABLE, super().legs)
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        return self.legs.select(*HEADER_COLUMNS)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return materialize(super().orders)
+
     @cached_property
     def trip_hours(self) -> DataFrame:
         return self.staging.write(HOURS_TABLE, super().trip_hours)

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.rules import is_bought, is_international, may_connect
+from aerotally.operators.joins import join_summary
+
+HEADER_COLUMNS = ("order_id", "user_id", "triptype", "insure_type", "dt")
 
 LEG_COLUMNS = (
     "user_id",
@@ -38,6 +41,16 @@ def bought_international_legs(
     return abroad.join(headers, list(on)).select(*LEG_COLUMNS)
 
 
+def bought_international_headers(orders: DataFrame, order_legs: DataFrame) -> DataFrame:
+    """The bought headers of the orders with a leg that starts or ends abroad.
+
+    For questions about orders and buyers alone, this spares pairing each header with every leg.
+    """
+    abroad = order_legs.where(is_international()).select("order_id").distinct()
+    bought = join_summary(orders.where(is_bought()), abroad, "order_id")
+    return bought.select(*HEADER_COLUMNS)
+
+
 def changes_planes() -> Column:
     """Aggregate over one passenger's legs in one order: whether they make a connecting trip."""
     return F.count_if(may_connect()) > 1

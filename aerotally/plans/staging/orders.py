@@ -40,20 +40,21 @@ def order_totals(legs: DataFrame) -> DataFrame:
 
 
 def hours_per_order(legs: DataFrame) -> DataFrame:
-    """Each order's travel time in hours, as ``ordertime``.
+    """Each order's travel time in hours, as ``ordertime``, and whether it is ``connecting``.
 
     A connecting order lasts from its first departure to its last arrival, layovers included. Any
     other order adds up its flights, over all passengers.
     """
     elapsed = _whole_seconds("departs_at", "arrives_at")
     seconds = F.when(F.col("connecting"), elapsed).otherwise(F.col("flown_seconds"))
-    return order_totals(legs).select("order_id", (seconds / (HOUR / SECOND)).alias("ordertime"))
+    hours = seconds / (HOUR / SECOND)
+    return order_totals(legs).select("order_id", hours.alias("ordertime"), "connecting")
 
 
-def orders_per_buyer(legs: DataFrame) -> DataFrame:
+def orders_per_buyer(headers: DataFrame) -> DataFrame:
     """One row per known buyer: how many orders they have, and the day of the last."""
     return (
-        legs.where(F.col("user_id").isNotNull())
+        headers.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count_distinct("order_id").alias("orders"), F.max(filed_day()).alias("last_day"))
     )

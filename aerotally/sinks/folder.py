@@ -51,8 +51,7 @@ class OutputFolder:
 
     def empty_partition(self, name: str, schema: StructType, by: str, day: date) -> None:
         """Replace one day of a split table by no rows, which ``write_partitions`` cannot do."""
-        no_rows = self.spark.read.schema(schema).parquet().drop(by)
-        self.write(f"{name}/{by}={day.isoformat()}", no_rows)
+        self.write(f"{name}/{by}={day.isoformat()}", no_rows(self.spark, schema).drop(by))
 
     def wrote(self, name: str) -> bool:
         """Whether the table ``name`` was written through this very object."""
@@ -67,6 +66,11 @@ class OutputFolder:
         self._written.remove(name)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a table holds before its first write."""
+    return spark.read.schema(schema).parquet()
+
+
 def scratch_folder(spark: SparkSession) -> OutputFolder:
     """A new folder for intermediate tables, which is removed when the application ends."""
     folder = OutputFolder(spark)

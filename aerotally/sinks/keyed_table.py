@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from aerotally import files
 from aerotally.operators.joins import join_summary
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, no_rows
 
 BASE = "base"
 PATCH = "patch"
@@ -102,7 +102,7 @@ class KeyedTable:
 
     def _read(self, parts: list[str]) -> DataFrame:
         if not parts:
-            return self.spark.read.schema(self.schema).parquet()
+            return no_rows(self.spark, self.schema)
         if len(parts) == 1:
             return self._folder.read(parts[0], self.schema)
         schema = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")

@@ -138,7 +138,7 @@ def _execute(connection: JavaObject, statement: str, *values: str) -> None:
 
 
 def open_store(sources: Sources, location: str | None) -> MetricStore:
-    """The store at a JDBC URL or in a folder. Without a location, a new one in the shared folder."""
+    """The store at a JDBC URL or in a folder. By default, a new one in the shared folder."""
     if location and location.startswith(JDBC_PREFIX):
         return JdbcMetricStore(sources.spark, location)
     return FolderMetricStore(sources, location or new_run_dir(sources.spark))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.session import checkpoint
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, no_rows
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,8 @@ class FirstSeenTable:
 
     def read(self) -> DataFrame:
         """All rows that have landed."""
+        if not self.folder.has(self.name):
+            return no_rows(self.folder.spark, self.schema)
         return self._stored().drop("batch")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:

@@ -38,11 +38,12 @@ def stream_international_legs(
 ) -> DataFrame:
     """Append each leg to the staging table once its header is there, whichever came first.
 
-    The salts are part of the state's keys, so their number must stay the same for the life of
-    ``output``. Returns the table.
+    The salts are part of the state's keys, so their number cannot change once ``output`` has been
+    started. Returns the table.
     """
     job = StreamingJob(spark, source, output, pace)
     # Exact copies of a leg differ only in where they are stored.
     legs = salted_legs(job.read(ORDERS), job.read(LEGS), job.sources.row_position(), salts)
+    job.pin("salts", salts)
     job.run(international_legs=job.append_to(LEGS_TABLE, legs))
     return job.folder.read(LEGS_TABLE, legs.schema)

@@ -8,7 +8,7 @@ import pytest
 from aerotally.plans.dashboard import metric_jobs as metrics
 from aerotally.plans.staging import jobs as staging
 from tests.support.comparing import rows_of
-from tests.support.tables import NOON, airport, at, leg, order, search, via_hub
+from tests.support.tables import NOON, airport, leg, order, search, via_hub
 
 
 def test_a_leg_counts_if_either_end_is_known_to_be_abroad(spark, tables):

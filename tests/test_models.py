@@ -74,7 +74,8 @@ def test_propensity_model_scores_every_device_of_last_month(spark, request, data
         source,
         """
         SELECT DISTINCT phoneid,
-               EXISTS (FROM $dated_legs WHERE user_id = phoneid AND last_day(order_day) = '2024-08-31')
+               EXISTS (FROM $dated_legs
+                       WHERE user_id = phoneid AND last_day(order_day) = '2024-08-31')
         FROM $scoped_searches
         WHERE phoneid IS NOT NULL AND last_day(search_day) = '2024-07-31'
         """,
@@ -86,12 +87,12 @@ def test_propensity_model_scores_every_device_of_last_month(spark, request, data
 
 def test_propensity_model_is_accurate_and_blind_to_the_month_it_predicts(spark, sample, output):
     data, july = open_datasets(spark, sample), date(2024, 7, 1)
-    scored = propensity.predict_purchases(data.legs, data.searches, july, f"{output}/all")
+    scored = propensity.predict_purchases(data.headers, data.searches, july, f"{output}/all")
     devices = scored.toPandas()
     assert area_under_curve(devices["bought"], devices["probability"]) > 0.7
 
-    legs, searches = (rows.where("dt < '2024-08-01'") for rows in (data.legs, data.searches))
-    rescored = propensity.predict_purchases(legs, searches, july, f"{output}/until_july")
+    headers, searches = (rows.where("dt < '2024-08-01'") for rows in (data.headers, data.searches))
+    rescored = propensity.predict_purchases(headers, searches, july, f"{output}/until_july")
     assert_same_predictions(scored, rescored, "probability")
 
 

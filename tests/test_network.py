@@ -54,7 +54,7 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_clique(spark):
 
 def test_devices_and_accounts_with_equal_numbers_are_not_linked(spark, tables):
     links = [(1, 2), (2, 1), (3, 1), (3, 7), (4, 7), (5, None), (None, 2), (None, 7)]
-    source = tables(searches=[search(phoneid, uid=uid, interroute="true") for phoneid, uid in links])
+    source = tables(searches=[search(device, uid=uid, interroute="true") for device, uid in links])
     assert rows_of(traveller_identity_clusters(spark, source)) == [
         (1, 1, 1, 1),
         (2, 2, 3, 2),

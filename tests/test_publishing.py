@@ -109,7 +109,8 @@ def test_rebuilding_one_month_end_replaces_only_its_row(spark, tables, output):
     search_to_buy_backfill(spark, tables(searches=[search()]), output=output, months=4)
     source = tables(orders=[order(1)], legs=[leg(1)])
 
-    history = search_to_buy_backfill(spark, source, output=output, as_of=date(2024, 7, 31), months=1)
+    end_of_july = date(2024, 7, 31)
+    history = search_to_buy_backfill(spark, source, output=output, as_of=end_of_july, months=1)
     assert rows_of(history) == [
         (date(2024, 5, 31), 0, 0),
         (date(2024, 6, 30), 1, 0),

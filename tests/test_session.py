@@ -5,7 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from aerotally.session import SHARED_DIR_SETTING, new_run_dir, set_defaults, shared_dir
+from aerotally.session import (
+    SHARED_DIR_SETTING,
+    SKEW_SETTINGS,
+    new_run_dir,
+    prepare_session,
+    set_defaults,
+    shared_dir,
+)
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -40,3 +47,10 @@ def test_defaults_never_override_what_the_owner_chose(spark, configure):
     set_defaults(spark, {"aerotally.test.chosen": "ours", "aerotally.test.open": "ours"})
     assert spark.conf.get("aerotally.test.chosen") == "theirs"
     assert spark.conf.get("aerotally.test.open") == "ours"
+
+
+def test_a_cluster_keeps_its_own_partitioning():
+    spark = Mock(sparkContext=Mock(master="yarn"))
+    spark.conf.get.return_value = None
+    prepare_session(spark)
+    assert dict(call.args for call in spark.conf.set.call_args_list) == SKEW_SETTINGS

@@ -18,10 +18,11 @@ def keyed_table(spark, path: str, **options) -> KeyedTable:
 
 def test_a_keyed_table_follows_a_dictionary_through_patches_and_new_bases(spark, output):
     random, table, expected = Random(1), keyed_table(spark, output, max_patches=2), {}
+    keys = [None, *range(8)]
     assert rows_of(table.read()) == []
     for version in range(1, 9):
         changes = [
-            (random.choice([None, *range(8)]), random.choice([None, version]), random.random() < 0.3)
+            (random.choice(keys), random.choice([None, version]), random.random() < 0.3)
             for _ in range(random.choice([0, 5, 5, 5]))
         ]
         table.replace(

@@ -89,9 +89,9 @@ def test_audiences_far_larger_than_a_sketch(spark):
     searches = spark.range(400_000).select(
         F.col("id").alias("phoneid"), day.cast("date").alias("search_day")
     )
-    legs = spark.range(300_000, 500_000).select(F.col("id").alias("user_id"), day.alias("dt"))
+    headers = spark.range(300_000, 500_000).select(F.col("id").alias("user_id"), day.alias("dt"))
 
-    overlap = monthly_overlap(legs, searches).first()
+    overlap = monthly_overlap(headers, searches).first()
     assert overlap[1:] == (about(400_000), about(200_000), about(100_000))
     assert rolling_devices(searches).first()["devices_30d"] == about(400_000)
 
@@ -151,7 +151,7 @@ def test_frequent_routes(spark, source):
 
 def test_frequent_routes_among_far_more_routes_than_a_sketch_tracks(spark):
     long_tailed = F.floor(F.exp(F.col("id") * 7919 % 600_000 / 30_000)).cast("string")
-    searches = spark.range(600_000).select(F.lit("AAA").alias("depcity"), long_tailed.alias("arrcity"))
+    searches = spark.range(600_000).select(F.lit("AAA"), long_tailed).toDF("depcity", "arrcity")
     exact = rows_of(searches.groupBy("depcity", "arrcity").count())
     assert len(exact) > 200_000
     assert_frequent(rows_of(frequent_routes(searches)), exact)

@@ -52,7 +52,7 @@ def test_the_report_is_written(spark, awkward, output):
 def test_sources_may_be_split_by_day(spark, small_sample, tmp_path):
     sources = open_sources(spark, small_sample)
     last_days = F.col("dt").startswith("2024-08-2") | F.col("dt").isNull()
-    for name, rows in {"airline_orders": sources.orders, "flight_searches": sources.searches}.items():
+    for name, rows in [("airline_orders", sources.orders), ("flight_searches", sources.searches)]:
         rows.where(last_days).write.partitionBy("dt").parquet(f"{tmp_path}/split/{name}.parquet")
         rows.where(last_days).write.parquet(f"{tmp_path}/flat/{name}.parquet")
     for layout in ("split", "flat"):

@@ -23,7 +23,7 @@ from aerotally.streaming.top_destinations import stream_searched_destinations
 from aerotally.streaming.visits import stream_search_sessions
 from tests.support.awkward import awkward_rows
 from tests.support.comparing import assert_as_defined, rows_of
-from tests.support.tables import at, change, leg, order, search, stored
+from tests.support.tables import TABLES, at, change, leg, order, search, stored
 
 STREAMED_TABLES = {
     "stream_search_ingest": ["searches"],
@@ -67,6 +67,20 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, tables, ou
     assert_as_defined(JOBS[name](spark, source, output=output), name, source)
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_may_start_before_its_first_file(spark, tables, empty, name):
+    source = tables()
+    for table in STREAMED_TABLES[name]:
+        Path(source, f"{TABLES[table].name}.parquet", "part-0000.parquet").unlink()
+    assert_as_defined(JOBS[name](spark, source), name, empty)
+
+
+def test_the_join_refuses_to_resume_with_other_salts(spark, tables, output):
+    stream_international_legs(spark, tables(), output=output, salts=2)
+    with pytest.raises(ValueError, match="started with salts=2"):
+        stream_international_legs(spark, tables(), output=output, salts=3)
+
+
 def test_a_failed_batch_stops_the_job_and_is_made_up_for(spark, tables, output, monkeypatch):
     source = tables(changes=[change(1, "I", 0), change(2, "X", 0)])
 
