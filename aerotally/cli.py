@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,7 +23,8 @@ OPTIONS = {
     "output": {"help": "folder for the job's tables; a new one in the shared folder if left out"},
     "store": {"help": "folder or JDBC URL of the metric store"},
     "staging": {"help": "folder for the staging tables"},
-    "as_of": {"type": day, "help": "the day to report on, as yyyy-MM-dd or 'today'"},
+    # A scheduled run must not fall back on a fixed day unnoticed.
+    "as_of": {"type": day, "required": True, "help": "the day to report on: yyyy-MM-dd or 'today'"},
     "days": {"type": day, "nargs": "+", "help": "the days to load; all if left out"},
     "keys": {"nargs": "+", "help": "the metric keys to refresh; all if left out"},
     "lookback_months": {"type": int, "help": "how many months count as recent"},
@@ -84,6 +86,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("aerotally").setLevel(logging.INFO)
     with build_session(f"aerotally {arguments.job}") as spark:
         try:
             run(spark, arguments)

@@ -65,6 +65,7 @@ from aerotally.plans.quality.status_drift import order_status_drift
 from aerotally.plans.searches.alternatives import co_searched_destinations
 from aerotally.plans.searches.bursts import heavy_searchers
 from aerotally.plans.searches.city_pairs import searched_city_pairs
+from aerotally.plans.searches.monthly_ranks import monthly_destination_ranks
 from aerotally.plans.searches.organic_demand import organic_searched_destinations
 from aerotally.plans.searches.trend import destination_search_trend
 from aerotally.plans.sketches.audiences import (
@@ -83,6 +84,7 @@ from aerotally.plans.staging.jobs import (
     trip_hours,
 )
 from aerotally.plans.trips.double_bookings import overlapping_bookings
+from aerotally.plans.trips.hub_flows import transfer_flows
 from aerotally.plans.trips.itineraries import passenger_itineraries
 from aerotally.plans.trips.layovers import transfer_layovers
 from aerotally.plans.trips.missing_routes import direct_route_opportunities
@@ -143,6 +145,7 @@ JOBS = {
         order_summary,
         passenger_itineraries,
         transfer_layovers,
+        transfer_flows,
         direct_vs_connecting,
         direct_route_opportunities,
         round_trip_stays,
@@ -162,6 +165,7 @@ JOBS = {
         search_to_buy_by_person,
         search_to_order_curve,
         destination_search_trend,
+        monthly_destination_ranks,
         co_searched_destinations,
         heavy_searchers,
         organic_searched_destinations,

@@ -1,5 +1,6 @@
 """What a dashboard metric is, and how a single one is published."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from aerotally.settings import TOP_N
 from aerotally.sinks.metric_store import MetricStore, open_store
 from aerotally.sinks.payloads import as_array, as_object, single_quoted
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -47,6 +50,7 @@ class Metric:
         """Replace the metric's key in the store by ``result``, and return what was published."""
         result = checkpoint(result)
         store.replace(single_quoted(self.entry(result.coalesce(1))))
+        log.info("Published %s", self.key)
         return result
 
     def refresh(self, data: Datasets, store: str | None) -> DataFrame:

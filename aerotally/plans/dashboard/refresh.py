@@ -1,5 +1,6 @@
 """Jobs that publish many metrics from one set of staging tables."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -18,6 +19,8 @@ from aerotally.sinks.payloads import single_quoted
 from aerotally.sources import open_sources
 from aerotally.sources.schemas import AIRPORTS, LEGS, ORDERS, SEARCHES
 
+log = logging.getLogger(__name__)
+
 EXPORT_TABLE = "metrics"
 CONCURRENT_METRICS = 4
 
@@ -60,6 +63,7 @@ def dashboard_refresh(
     folder = OutputFolder(spark, staging or metric_store.staging_path)
     data = StagedDatasets(sources, as_of, lookback_months, staging=folder)
     metric_store.replace(single_quoted(metric_entries(data, METRICS)))
+    log.info("Published %d metrics as of %s", len(METRICS), as_of)
     data.drop_large_tables()
     return metric_store.read()
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from aerotally.operators.ranking import last_per_group
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.legs import bought_international_legs
-from aerotally.session import checkpoint
-from aerotally.sinks.folder import OutputFolder
+from aerotally.sinks.folder import OutputFolder, materialize
 from aerotally.sinks.keyed_table import KeyedTable
 from aerotally.sources import open_sources
 
@@ -65,7 +64,8 @@ def international_legs_update(
     table = KeyedTable(spark, path, data.legs.schema, keys=["order_id"])
     table.create_if_missing(data.legs)
 
-    newest = checkpoint(newest_changes(data.sources.changes))
+    # Once stored, the changes have a known size, and if it is small the legs need no shuffle.
+    newest = materialize(newest_changes(data.sources.changes))
     new_legs = bought_international_legs(newest.where(~is_delete()), data.sources.legs)
     # An order that was deleted or is no longer bought has no new legs to displace its old ones.
     cleared = newest.select("order_id", F.lit(True).alias("cleared"))

@@ -14,20 +14,21 @@ TIGHT_MINUTES = 60
 
 
 def transfers(legs: DataFrame) -> DataFrame:
-    """The ``airport`` and the ``minutes`` of each wait between a flight and the trip's next."""
+    """One row per wait between a flight and the trip's next.
+
+    It names the ``airport``, the ``minutes``, and where one ``came_from`` and ``flew_to``.
+    """
     flights = materialize(distinct_flights(legs.where(may_connect())))
     number = F.col("tripsequency").cast("long")
-    arrivals = flights.select(
-        *TRIP, (number + 1).alias("onward"), F.col("arr_code").alias("airport"), "arr_time"
-    )
-    departures = flights.select(
-        *TRIP, number.alias("onward"), F.col("dep_code").alias("airport"), "dep_time"
-    )
-    wait = micros_between(F.col("arr_time"), F.col("dep_time"))
+    stop = [*TRIP, "onward", "airport"]
+    arrivals = flights.select(*TRIP, number + 1, "arr_code", "arr_time", "dep_code")
+    departures = flights.select(*TRIP, number, "dep_code", "dep_time", "arr_code")
+    minutes = micros_between(F.col("arr_time"), F.col("dep_time")) / (MINUTE / MICROSECOND)
     return (
-        arrivals.join(departures, [*TRIP, "onward", "airport"])
+        arrivals.toDF(*stop, "arr_time", "came_from")
+        .join(departures.toDF(*stop, "dep_time", "flew_to"), stop)
         .where(F.col("dep_time") >= F.col("arr_time"))
-        .select("airport", (wait / (MINUTE / MICROSECOND)).alias("minutes"))
+        .select("airport", minutes.alias("minutes"), "came_from", "flew_to")
     )
 
 

@@ -1,17 +1,7 @@
--- Per airport, the waits between a flight and the one with the next number.
-WITH flights AS (
-    SELECT DISTINCT * EXCLUDE (triptype, price) FROM $flights WHERE triptype NOT IN ('RT', 'MP')
-), waits AS (
-    SELECT inbound.arr_code AS airport,
-           (epoch_us(onward.dep_time) - epoch_us(inbound.arr_time)) / 60e6 AS minutes
-    FROM flights inbound JOIN flights onward USING (order_id, passenger_uid)
-    WHERE onward.tripsequency = inbound.tripsequency::BIGINT + 1
-      AND onward.dep_code = inbound.arr_code
-      AND onward.dep_time >= inbound.arr_time
-)
+-- Per airport: its transfers, those under an hour, and the median wait.
 SELECT airport,
        count(*) AS transfers,
-       count(*) FILTER (minutes < 60) AS tight_transfers,
-       median(minutes) AS median_minutes
-FROM waits
-GROUP BY ALL
+       count(*) FILTER (wait < 60) AS tight_transfers,
+       median(wait) AS median_minutes
+FROM $transfers
+GROUP BY airport

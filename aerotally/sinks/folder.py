@@ -1,5 +1,6 @@
 """A job's output folder and the Parquet tables in it."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from aerotally import files
 from aerotally.session import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """A folder of named tables. Without a path, it is a new folder in the shared folder.
@@ -38,6 +41,7 @@ class OutputFolder:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self.path_of(name))
         self._written.add(name)
+        log.info("Wrote %s", self.path_of(name))
         return self.read(name, rows.schema)
 
     def write_partitions(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
@@ -48,6 +52,7 @@ class OutputFolder:
         writer = rows.hint("rebalance", *by).write.partitionBy(*by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path_of(name))
+        log.info("Replaced partitions of %s", self.path_of(name))
 
     def empty_partition(self, name: str, schema: StructType, by: str, day: date) -> None:
         """Replace one day of a split table by no rows, which ``write_partitions`` cannot do."""
@@ -64,6 +69,7 @@ class OutputFolder:
         file_system, location = files.resolve(self.spark, self.path_of(name))
         file_system.delete(location, True)
         self._written.remove(name)
+        log.info("Dropped %s", self.path_of(name))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

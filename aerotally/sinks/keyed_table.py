@@ -10,6 +10,7 @@ Every change is one new folder, and counts only once Spark has put ``_SUCCESS``
 stops halfway therefore leaves the table exactly as it was. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from aerotally.sinks.folder import OutputFolder, no_rows
 
 BASE = "base"
 PATCH = "patch"
+PART_NAME = re.compile(rf"[0-9]+-({BASE}|{PATCH})")
 
 # Reads grow dearer with every patch; after this many, the next change writes a new base.
 MAX_PATCHES = 50
@@ -94,7 +96,7 @@ class KeyedTable:
         """The newest committed base and the committed patches after it, oldest first."""
         parts = []
         for name in reversed(files.list_names(self.spark, self._folder.path)):
-            if name.endswith((BASE, PATCH)) and self._folder.has(f"{name}/_SUCCESS"):
+            if PART_NAME.fullmatch(name) and self._folder.has(f"{name}/_SUCCESS"):
                 parts.insert(0, name)
                 if name.endswith(BASE):
                     break

@@ -112,7 +112,11 @@ class FolderSources(Sources):
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def stored_schema(self, table: Table) -> StructType:
-        return self.spark.read.parquet(self._path(table)).schema
+        rows = self.spark.read.parquet(self._path(table))
+        if any(name.startswith("dt=") for name in files.list_names(self.spark, self._path(table))):
+            # Folder names are text, whatever type Spark guesses from them.
+            rows = rows.withColumn("dt", F.col("dt").cast("string"))
+        return rows.schema
 
     def row_position(self) -> Column:
         return F.struct("_metadata.file_name", "_metadata.row_index")

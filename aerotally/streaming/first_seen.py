@@ -2,17 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerotally import files
 from aerotally.session import checkpoint
 from aerotally.sinks.folder import OutputFolder, no_rows
 
+# What Spark calls the folder of a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class FirstSeenTable:
-    """The table ``name``, split by the column ``partition``, with each ``key`` once in a partition.
+    """The table ``name``, with each ``key`` once in a ``partition``, which is a day or a word.
 
     ``dropDuplicates`` would have to hold every key ever seen in the state store. Here the table
     is its own memory: a batch is checked against the stored keys of just the partitions and the
@@ -30,14 +34,14 @@ class FirstSeenTable:
         """All rows that have landed."""
         if not self.folder.has(self.name):
             return no_rows(self.folder.spark, self.schema)
-        return self._stored().drop("batch")
+        return self.folder.read(self.name, self._stored_schema).drop("batch")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Land the rows of ``batch`` that no earlier batch brought."""
         rows = batch.distinct()
         if batch_id > 0:
             rows = checkpoint(rows)
-            earlier = self._stored().where(F.col("batch") < batch_id).where(self._around(rows))
+            earlier = self._stored_around(rows).where(F.col("batch") < batch_id)
             known = earlier.select(self.key, self.partition).toDF("_key", "_partition")
             same_key = F.col(self.key) == F.col("_key")
             same_partition = F.col(self.partition).eqNullSafe(F.col("_partition"))
@@ -45,18 +49,22 @@ class FirstSeenTable:
         landed = rows.withColumn("batch", F.lit(batch_id))
         self.folder.write_partitions(self.name, landed, by=[self.partition, "batch"])
 
-    def _stored(self) -> DataFrame:
-        return self.folder.read(self.name, StructType([*self.schema]).add("batch", "long"))
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema]).add("batch", "long")
+
+    def _stored_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions and the range of keys of ``rows``.
 
-    def _around(self, rows: DataFrame) -> Column:
-        """A filter that holds for all ``rows``. Its literals prune folders and row groups."""
-        lowest, highest, partitions, unassigned = rows.agg(
-            F.min(self.key),
-            F.max(self.key),
-            F.collect_set(self.partition),
-            F.count_if(F.col(self.partition).isNull()),
+        Other partitions are not even listed, so a batch does not get slower as days pile up.
+        """
+        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
+        lowest, highest, values = rows.agg(
+            F.min(self.key), F.max(self.key), F.collect_set(value)
         ).first()
-        touched = F.col(self.partition).isin(partitions)
-        if unassigned:
-            touched |= F.col(self.partition).isNull()
-        return touched & F.col(self.key).between(lowest, highest)
+        spark, path = self.folder.spark, self.folder.path_of(self.name)
+        touched = {f"{self.partition}={value}" for value in values}
+        folders = sorted(touched.intersection(files.list_names(spark, path)))
+        reader = spark.read.schema(self._stored_schema).option("basePath", path)
+        stored = reader.parquet(*[files.join(path, name) for name in folders])
+        return stored.where(F.col(self.key).between(lowest, highest))

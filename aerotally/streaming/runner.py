@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: reading, checkpointing and waiting."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from aerotally.sinks.metric_store import MetricStore, open_store
 from aerotally.sources import open_sources
 from aerotally.sources.schemas import Table
 
+log = logging.getLogger(__name__)
+
 # State is never evicted, so it has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -98,6 +101,7 @@ class StreamingJob:
         else:
             writer = writer.trigger(processingTime=self.pace.every)
         checkpoint_dir = self.folder.path_of(f"checkpoints/{name}")
+        log.info("Starting the stream %s from %s", name, checkpoint_dir)
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 

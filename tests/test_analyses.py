@@ -10,7 +10,9 @@ from aerotally.plans.funnel.visits import search_sessions
 from aerotally.plans.orders.fare_index import monthly_fare_index
 from aerotally.plans.quality.lookup_repairs import airport_lookup_repairs
 from aerotally.plans.searches.bursts import heavy_searchers
+from aerotally.plans.searches.monthly_ranks import monthly_destination_ranks
 from aerotally.plans.trips.double_bookings import overlapping_bookings
+from aerotally.plans.trips.hub_flows import transfer_flows
 from aerotally.plans.trips.layovers import transfer_layovers
 from aerotally.plans.trips.missing_routes import direct_route_opportunities
 from tests.support.comparing import rows_of
@@ -35,6 +37,28 @@ def test_the_median_layover_of_an_even_count_is_the_mean_of_the_middle_two(spark
     assert rows_of(transfer_layovers(spark, source)) == [("HUB", 2, 1, 119.5)]
 
 
+def test_a_flow_counts_each_passenger_once_and_no_round_trips(spark, tables):
+    source = tables(
+        orders=[order(1), order(1), order(2, triptype="RT")],
+        legs=[*via_hub(1), *via_hub(1, passenger_uid=2), *via_hub(2)],
+    )
+    assert rows_of(transfer_flows(spark, source)) == [("HUB", "AAA", "BBB", 2, 180.0, 1)]
+
+
+def test_only_the_month_just_before_gives_a_previous_place(spark, tables):
+    searched = [(1, "AAA"), (1, "BBB"), (2, "BBB"), (2, "BB2"), (4, "BBB")]
+    source = tables(
+        searches=[search(dt=f"2024-0{month}-15", arrcity=code) for month, code in searched],
+        airports=[airport("BBB", "Bay"), airport("BB2", "Bay")],
+    )
+    assert rows_of(monthly_destination_ranks(spark, source)) == [
+        (date(2024, 1, 1), "AAA", 1, 1, 1, None),
+        (date(2024, 1, 1), "Bay", 1, 1, 2, None),
+        (date(2024, 2, 1), "Bay", 1, 2, 1, 2),
+        (date(2024, 4, 1), "Bay", 1, 1, 1, None),
+    ]
+
+
 def test_flights_that_only_touch_are_no_double_booking(spark, tables):
     def flight(order_id: int, departs: int) -> dict:
         return leg(order_id, dep_time=at(hours=departs), arr_time=at(hours=departs + 2))

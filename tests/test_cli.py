@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 import subprocess
 import sys
 from datetime import date
@@ -16,11 +17,18 @@ from tests.support.tables import leg, order
 
 def test_every_job_is_a_subcommand_with_help():
     parser = build_parser()
-    for name in JOBS:
-        assert parser.parse_args([name, "tables"]).job == name
+    for name, job in JOBS.items():
+        day = ["--as-of", "today"] if "as_of" in inspect.signature(job).parameters else []
+        assert parser.parse_args([name, "tables", *day]).job == name
     assert "dashboard_refresh" in parser.format_help()
 
 
+def test_a_job_that_reports_on_a_day_has_to_be_told_which(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["dashboard_refresh", "tables"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_options_are_typed():
     parser = build_parser()
     reload = parser.parse_args(["daily_route_searches", "tables", "--days", "2024-06-01"])

@@ -58,6 +58,7 @@ def test_sources_may_be_split_by_day(spark, small_sample, tmp_path):
     for layout in ("split", "flat"):
         sources.legs.write.parquet(f"{tmp_path}/{layout}/order_legs.parquet")
 
+    open_sources(spark, f"{tmp_path}/split").check(ORDERS, LEGS)
     for job in (recent_buyers, stream_abandoned_searches):
         result = job(spark, f"{tmp_path}/split")
         assert not result.isEmpty()
