@@ -34,7 +34,7 @@ OPTIONS = {
     "factor": {"type": int, "help": "how many times off the median an outlier is"},
     "threshold": {"type": int, "help": "searches within an hour that make a burst"},
     "tight_minutes": {"type": int, "help": "layovers below this are tight"},
-    "salts": {"type": int, "help": "over how many tasks one order's legs are spread"},
+    "salts": {"type": int, "help": "over how many tasks any order's legs are spread at least"},
     "segments": {"type": int, "help": "number of segments"},
     "min_share": {"type": float, "help": "share of all searches that makes a route frequent"},
 }

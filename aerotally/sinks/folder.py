@@ -32,6 +32,10 @@ class OutputFolder:
         """Whether the table ``name`` exists."""
         return files.exists(self.spark, self.path_of(name))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether a ``write`` of the table ``name`` has run to its end."""
+        return self.has(f"{name}/_SUCCESS")
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table with its columns in the order of ``schema``, even if it is split or empty."""
         return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*schema.names)

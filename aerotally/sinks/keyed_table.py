@@ -96,7 +96,7 @@ class KeyedTable:
         """The newest committed base and the committed patches after it, oldest first."""
         parts = []
         for name in reversed(files.list_names(self.spark, self._folder.path)):
-            if PART_NAME.fullmatch(name) and self._folder.has(f"{name}/_SUCCESS"):
+            if PART_NAME.fullmatch(name) and self._folder.is_complete(name):
                 parts.insert(0, name)
                 if name.endswith(BASE):
                     break

@@ -38,6 +38,7 @@ def device_days(searches: DataFrame, orders: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_purchase")).alias("searches"),
             F.bool_or("is_purchase").alias("answered"),
         )
+        .where(F.col("searches") > 0)
     )
 
 

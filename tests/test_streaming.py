@@ -75,6 +75,16 @@ def test_a_stream_may_start_before_its_first_file(spark, tables, empty, name):
     assert_as_defined(JOBS[name](spark, source), name, empty)
 
 
+def test_orders_keep_their_salts_when_another_becomes_hot(spark, tables, output):
+    def legs_per_order(source: str) -> list[tuple]:
+        legs = stream_international_legs(spark, source, output=output)
+        return rows_of(legs.groupBy("order_id").count())
+
+    assert legs_per_order(tables(orders=[order(2)], legs=[leg(1)] * 100 + [leg(2)])) == [(2, 1)]
+    assert rows_of(spark.read.parquet(f"{output}/pinned/hot_orders")) == [(1, 32)]
+    assert legs_per_order(tables(orders=[order(1)], legs=[leg(2)] * 999)) == [(1, 100), (2, 1000)]
+
+
 def test_the_join_refuses_to_resume_with_other_salts(spark, tables, output):
     stream_international_legs(spark, tables(), output=output, salts=2)
     with pytest.raises(ValueError, match="started with salts=2"):
