@@ -19,9 +19,10 @@ SKEW_SETTINGS = {
 # These take effect only if they are in place before the session starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 2,000 partitions, tasks otherwise report average block sizes, which hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A job runs many short plans. The rest saves time in building and compiling them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",

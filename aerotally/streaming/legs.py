@@ -1,12 +1,9 @@
-"""The staging table of international legs, from headers and legs that arrive separately.
+"""The staging table of international legs, from headers and legs that arrive separately."""
 
-Adaptive execution cannot split the partitions of a stateful join, so this one is salted: each leg
-gets one of its order's salts, and each header, which is the smaller side, gets them all.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.operators.salting import hot_keys, salt_sides
 from aerotally.plans.staging.legs import bought_international_legs
 from aerotally.sources.schemas import LEGS, ORDERS
 from aerotally.streaming.runner import CATCH_UP, Pace, StreamingJob
@@ -15,33 +12,22 @@ LEGS_TABLE = "streamed_international_legs"
 SALTS = 2
 
 
-def hot_orders(order_legs: DataFrame, shares: int) -> DataFrame:
-    """The orders that fill more than one of so many equal ``shares`` of the legs.
+def salted_legs(job: StreamingJob, salts: int) -> DataFrame:
+    """International legs from the job's two streams, salted for hot orders on either side.
 
-    Each gets as many ``salts`` as it fills. They are fewer than the shares, whatever the table.
+    Salts are part of the state's keys, so they are pinned when the job first starts.
     """
-    share = max(order_legs.count() / shares, 1)
-    orders = order_legs.groupBy("order_id").agg(F.ceil(F.count("*") / share).alias("salts"))
-    return orders.where(F.col("salts") > 1)
-
-
-def salted_legs(
-    orders: DataFrame, order_legs: DataFrame, spread: Column, hot: DataFrame, salts: int
-) -> DataFrame:
-    """International legs from two streams, with legs dealt to salts by their value of ``spread``.
+    job.pin_option("salts", salts)
+    many_legs = job.pin_table("many_legs", lambda: hot_keys(job.sources.legs, "order_id"))
+    many_headers = job.pin_table("many_headers", lambda: hot_keys(job.sources.orders, "order_id"))
 
-    Every order has at least ``salts``, and those in ``hot`` as many as it names. ``hot`` comes
-    from ``hot_orders``, which bounds its size, so it is broadcast.
-    """
-    hot = F.broadcast(hot)
-    number = F.greatest("salts", F.lit(salts))
-    headers = orders.join(hot, "order_id", "left")
-    legs = order_legs.withColumn("spread", F.xxhash64(spread)).join(hot, "order_id", "left")
-    return bought_international_legs(
-        headers.withColumn("salt", F.explode(F.sequence(F.lit(0), number - 1))),
-        legs.withColumn("salt", F.pmod("spread", number)),
-        on=("order_id", "salt"),
-    )
+    # Exact copies of a row differ only in where they are stored.
+    position = F.xxhash64(job.sources.row_position())
+    legs = job.read(LEGS).withColumn("leg_salt", position)
+    headers = job.read(ORDERS).withColumn("header_salt", position)
+    legs, headers = salt_sides(legs, headers, "order_id", "leg_salt", many_legs, at_least=salts)
+    headers, legs = salt_sides(headers, legs, "order_id", "header_salt", many_headers)
+    return bought_international_legs(headers, legs, on=("order_id", "leg_salt", "header_salt"))
 
 
 def stream_international_legs(
@@ -55,17 +41,11 @@ def stream_international_legs(
     """Append each leg to the staging table once its header is there, whichever came first.
 
     Orders that are hot when ``output`` is first started are spread over as many tasks as their
-    legs call for, and all others over ``salts``. Salts are part of the state's keys, so they
-    cannot change afterwards. Returns the table.
+    rows call for, and the legs of all others over ``salts``. Returns the table.
     """
     if salts < 1:
         raise ValueError(f"salts must be at least 1, got {salts}.")
     job = StreamingJob(spark, source, output, pace)
-    job.pin_option("salts", salts)
-    # Salts fall on tasks at random, so there are several shares to a task.
-    shares = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = job.pin_table("hot_orders", lambda: hot_orders(job.sources.legs, shares))
-    # Exact copies of a leg differ only in where they are stored.
-    legs = salted_legs(job.read(ORDERS), job.read(LEGS), job.sources.row_position(), hot, salts)
+    legs = salted_legs(job, salts)
     job.run(international_legs=job.append_to(LEGS_TABLE, legs))
     return job.folder.read(LEGS_TABLE, legs.schema)

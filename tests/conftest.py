@@ -25,6 +25,7 @@ def event_log(tmp_path_factory) -> EventLog:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, event_log) -> Iterator[SparkSession]:
     # A zone with daylight saving exposes any time arithmetic that depends on the session's zone.
+    # Skew is measured in bytes, and the tests' hot keys are too small to stand out if compressed.
     builder = (
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS | event_log.settings)

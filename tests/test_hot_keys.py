@@ -54,8 +54,16 @@ def skewed(spark, small_sample, tmp_path_factory) -> str:
     new_id = number + 10**12
     spread_out = F.lit(str(NOON)).cast("timestamp_ntz") + F.make_dt_interval(secs=number * 10)
     added = {
-        ORDERS: [many(spark, header, rows=1) for header in (order(-1, triptype="RT"), order(-2))],
-        LEGS: [many(spark, leg(-1), passenger_uid=number, price=number), many(spark, leg(-2))],
+        ORDERS: [
+            many(spark, order(-1, triptype="RT"), rows=1),
+            many(spark, order(-2), rows=1),
+            many(spark, order(-3)),
+        ],
+        LEGS: [
+            many(spark, leg(-1), passenger_uid=number, price=number),
+            many(spark, leg(-2)),
+            many(spark, leg(-3), rows=1),
+        ],
         SEARCHES: [
             many(spark, search(), search_id=new_id, search_time=spread_out),
             many(spark, search(), search_id=-new_id, phoneid=new_id),

@@ -81,7 +81,7 @@ def test_orders_keep_their_salts_when_another_becomes_hot(spark, tables, output)
         return rows_of(legs.groupBy("order_id").count())
 
     assert legs_per_order(tables(orders=[order(2)], legs=[leg(1)] * 100 + [leg(2)])) == [(2, 1)]
-    assert rows_of(spark.read.parquet(f"{output}/pinned/hot_orders")) == [(1, 32)]
+    assert rows_of(spark.read.parquet(f"{output}/pinned/many_legs")) == [(1, 32)]
     assert legs_per_order(tables(orders=[order(1)], legs=[leg(2)] * 999)) == [(1, 100), (2, 1000)]
 
 
