@@ -38,7 +38,8 @@ class OutputFolder:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table with its columns in the order of ``schema``, even if it is split or empty."""
-        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*schema.names)
+        quoted = ["`" + column.replace("`", "``") + "`" for column in schema.names]
+        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*quoted)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of any earlier one of that name."""
