@@ -5,7 +5,9 @@ corpus's tables. All but the last return the columns that they were given, whate
 empty table passes through every stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.llm.byte_bpe import round_trip
@@ -17,6 +19,7 @@ from aerotally.llm.queries import language_model
 from aerotally.llm.scratch import store
 from aerotally.llm.simhash import drop_near_duplicates
 from aerotally.llm.tables import BENCHMARK, DOCUMENTS, load_vocabulary, read_table
+from aerotally.session import build_session
 from aerotally.sinks.folder import scratch_folder
 
 
@@ -27,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     nulls elsewhere do not matter, and repeated rows share their fate.
     """
     judged = identify_language(_set_aside(docs), language_model(spark, sf_dir))
-    return judged.where(~F.col("ambiguous")).select("row.*")
+    return _restore(judged.where(~F.col("ambiguous")), docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +40,9 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cleaned = remove_repeated_lines(_set_aside(docs), min_lines=3)
     is_changed = F.col("n_removed") > 0
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("others.n_chars"))
     kept = cleaned.where(~is_changed | (F.col("n_removed") < F.col("n_lines")))
-    return kept.select(*[row[name].alias(name) for name in docs.columns])
+    return _restore(kept, docs.columns, n_chars=n_chars)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +68,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     tokens = round_trip(docs, load_vocabulary())
     n_tokens, is_same = F.size("token_ids").cast("long"), F.col("decoded") == text_bytes()
-    return tokens.withColumns({"n_tokens": n_tokens, "round_trips": is_same}).drop("text", "decoded")
+    checked = tokens.withColumns({"n_tokens": n_tokens, "round_trips": is_same})
+    return checked.drop("text", "decoded")
 
 
 STAGES = [
@@ -95,5 +98,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Id and text, with the whole ``row`` beside them, where no result column can replace any."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Id and text, with the ``others`` in a struct, where no result column can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _restore(rows: DataFrame, names: list[str], **changed: Column) -> DataFrame:
+    """The columns ``names`` of rows that were set aside, with their present text."""
+    changed["text"] = F.col("text")
+    return rows.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in names])
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and save its result."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenize a corpus.")
+    parser.add_argument("source", help="folder of the corpus's tables, or catalog:<database>")
+    parser.add_argument("output", help="new Parquet folder for the tokenized documents")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
