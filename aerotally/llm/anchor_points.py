@@ -59,7 +59,7 @@ def _syndromes(blocks: np.ndarray) -> np.ndarray:
 
 
 def _flips_by_syndrome(reach: int) -> list[np.ndarray]:
-    """For each syndrome, the masks of up to ``reach`` bits that lead to an anchor, lightest first."""
+    """By syndrome, the masks of up to ``reach`` bits that lead to an anchor, lightest first."""
     masks = np.array(
         [
             sum(1 << bit for bit in bits)
@@ -154,7 +154,7 @@ def _meetings(
 
 
 def _spanning_forest(links: np.ndarray) -> np.ndarray:
-    """Replace ``links``, two rows of ends, by one from each node to the smallest that it reaches."""
+    """Replace ``links``, two rows of ends, by one from each node to the smallest it reaches."""
     nodes, ends = np.unique(links, return_inverse=True)
     one, other = ends.reshape(2, -1)
     roots = np.arange(len(nodes))

@@ -17,7 +17,8 @@ WITH texts AS (
         PARTITION BY reading ORDER BY place ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
     QUALIFY count(*) OVER ahead = size
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.size)) AS hit
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+        unnest(range(doc.place, doc.place + doc.size)) AS hit
     FROM windows doc JOIN windows item USING (run)
     WHERE item.is_item AND NOT doc.is_item
 )

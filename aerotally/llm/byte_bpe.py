@@ -35,7 +35,7 @@ LEAF_CHARACTERS = 1 << 22
 LEAF_BYTES = 8
 LEAF_TOKENS = 1 << 12
 
-# An encoding is kept as marks, one per byte: a token's id at its first byte, and this at its others.
+# An encoding is kept as marks, one per byte: a token's id at its first byte, and else this.
 INSIDE = -1
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -91,7 +91,7 @@ class Vocabulary(NamedTuple):
     def _reduce(
         self, atoms: np.ndarray, marks: np.ndarray, starts: np.ndarray, stops: np.ndarray
     ) -> None:
-        """Write the encodings of these ranges of ``atoms``, the ids of single bytes, to ``marks``."""
+        """Write the encodings of these ranges of ``atoms``, which are bytes' ids, to ``marks``."""
         is_leaf = stops - starts <= LEAF_BYTES
         places, windows = _ranges(starts[is_leaf], stops[is_leaf])
         marks[places] = self._merge(atoms[places], windows)
@@ -119,7 +119,7 @@ class Vocabulary(NamedTuple):
             nodes, reach = nodes[:, ~is_stable], 2 * reach
 
     def _merge(self, ids: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Plain BPE, as marks: in each window, merge the pairs of lowest rank while there are any."""
+        """Plain BPE, as marks: in each window, merge the pairs of lowest rank while any are left."""
         marks, places = ids.copy(), np.arange(len(ids), dtype=np.int32)
         ranks = np.full(len(ids), NO_MERGE, np.int32)
         stale = places[:-1]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.batches import flat_map, value_udf
-from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, same
+from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, same, text_bytes
 from aerotally.llm.scratch import store
 from aerotally.llm.spans import SPANS, merged
 from aerotally.llm.winnowing import gram_for, item_hashes, winnow
@@ -34,10 +34,10 @@ HITS = "array<struct<key: long, length: int, start: int, words: array<binary>>>"
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
     """For each row of ``docs``, what it shares with ``benchmark`` (``item_id``, ``text``).
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A word
-    is hit if it lies in a copy of ``window`` consecutive words of an item, or of a whole shorter
-    item. The columns are ``doc_id``, ``n_words``, ``n_hit``, ``hit_spans`` (ranges of word numbers)
-    and the sorted ``item_ids``.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
+    word is hit if it lies in a copy of ``window`` consecutive words of an item, or of a whole
+    shorter item. The columns are ``doc_id``, ``n_words``, ``n_hit``, ``hit_spans`` (ranges of word
+    numbers) and the sorted ``item_ids``.
 
     Null and empty texts have no words, and hit nothing on either side. Items that share an id are
     listed once. An item without an id hits words but is not listed.
@@ -67,10 +67,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Every document's ``n_words``, and each window that a document shares with an item."""
-    gram_for(window)
-    items = identified(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     windows = flat_map(
-        items.withColumnRenamed("doc_id", "item_id"),
+        benchmark.select("item_id", text_bytes().alias("text")),
         partial(_item_windows, window),
         ["text"],
         "key long, length int, words array<binary>",

@@ -27,9 +27,9 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*key, text_bytes().alias("text"))
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A column name that ``rows`` do not use."""
-    taken = {name.lower() for name in rows.columns}
+def spare_name(*tables: DataFrame) -> str:
+    """A column name that none of ``tables`` uses."""
+    taken = {name.lower() for rows in tables for name in rows.columns}
     name = "_found"
     while name in taken:
         name += "_"
@@ -51,7 +51,7 @@ def attach(
 
     ``on`` maps each key column of ``found`` to its value in ``rows``. Null keys match.
     """
-    name = spare_name(rows)
+    name = spare_name(rows, found)
     record = F.col(name)
     matches = [value.eqNullSafe(record[key]) for key, value in on.items()]
     joined = join_summary(rows, found.select(F.struct("*").alias(name)), matches, how)

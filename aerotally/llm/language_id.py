@@ -92,7 +92,7 @@ def fit_language_model(docs: DataFrame, *, rows_per_language: int = 2000) -> Lan
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, min_lead: float = 0.2) -> DataFrame:
-    """``docs`` with ``lang_pred``, its probability ``score``, and ``ambiguous``, from ``text`` alone.
+    """``docs`` with ``lang_pred``, its probability ``score`` and ``ambiguous``, by text alone.
 
     A text is ambiguous if its language leads the next by less than ``min_lead`` in probability. A
     null text, one without a letter, and any text under a model of no languages get ``und``, score 0

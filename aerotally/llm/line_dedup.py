@@ -73,7 +73,7 @@ def _fingerprints(gram: int, window: int, text: bytes) -> tuple:
 
 
 def _agreeing(side: str) -> Column:
-    """For how many lines an occurrence agrees with the first one, on one side of the fingerprint."""
+    """For how many lines an occurrence agrees with the first, on one side of the fingerprint."""
     agrees = F.zip_with(side, f"first.{side}", lambda own, first: own.eqNullSafe(first))
     return (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
 

@@ -33,7 +33,7 @@ IN_CLASS = np.array(
     [[bool(re.match(kind, bytes([byte]))) for byte in range(256)] for kind in BYTE_CLASSES.values()]
 ).astype(np.int64)
 
-# Each feature is one statistic over another, and may only raise (1) or lower (-1) the score, or both.
+# Each feature is one statistic over another. It may raise the score (1), lower it (-1) or do both.
 FEATURES = (
     ("n_symbols", "word_chars", -1),
     ("n_repeat_words", "n_words", -1),
@@ -110,7 +110,7 @@ def statistics(text: bytes) -> list[int]:
 
 
 def _repeat_words(words: np.ndarray) -> int:
-    """How many words lie in a window that occurs twice or more. Words are numbers below their count."""
+    """How many words lie in a window found twice or more. Words are numbered by position."""
     if len(words) <= REPEAT_WINDOW:
         return 0
     windows = words

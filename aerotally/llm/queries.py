@@ -119,7 +119,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each document lies in runs of ten words from the benchmark, and of which items."""
+    """How much of each document lies in runs of ten words of the benchmark, and of which items."""
     docs, benchmark = read_table(spark, source, DOCUMENTS), read_table(spark, source, BENCHMARK)
     return find_contamination(docs, benchmark, window=10).select(
         "doc_id",
@@ -140,7 +140,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's SimHash fingerprint, and the group that links of up to four bits put it in."""
+    """Each document's SimHash fingerprint, and its group under links of up to four bits."""
     docs = read_table(spark, source, DOCUMENTS)
     groups = near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))

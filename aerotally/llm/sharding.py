@@ -60,8 +60,8 @@ def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc
     firsts = sizes.select(*block, (F.sum("count").over(earlier) - F.col("count")).alias("slot"))
     within = Window.partitionBy(*block.values()).orderBy(place["order"], key)
     slot = F.col("slot") + F.row_number().over(within) - 1
-    numbered = attach(placed, firsts, block).withColumns({"shard": place["shard"], "slot": slot})
-    return numbered.drop(name)
+    numbered = attach(placed.withColumn("shard", place["shard"]), firsts, block)
+    return numbered.withColumn("slot", slot).drop(name)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -90,5 +90,5 @@ def _with_place(rows: DataFrame, name: str, key: Column, weights: Mapping[int, f
         return rows.withColumn(name, place(F.lit(0)))
     # Only their position tells equal rows apart. It is stored, so that all readers see the same.
     salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(name, F.lit(1)))
-    salted = rows.join(F.broadcast(hot), order == hot["order"], "left").drop(hot["order"])
+    salted = attach(rows, F.broadcast(hot), {"order": order})
     return store(salted.withColumn(name, place(salt)))

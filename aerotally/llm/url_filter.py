@@ -91,9 +91,9 @@ def fit_url_model(examples: DataFrame, is_blocked: Column) -> UrlModel:
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
     """``pages``, from ``with_url_words``, with ``block_log_odds``, ``rule`` and ``verdict``.
 
-    The longest rule that fits decides, or the first listed of equally long ones. Without one, a page
-    is blocked if its log odds are above 0. Unknown tokens count for nothing, so a null or empty url
-    is judged by the prior. Repeated rows stay, each with the same verdict.
+    The longest rule that fits decides, or the first listed of equally long ones. Without one, a
+    page is blocked if its log odds are above 0. Unknown tokens count for nothing, so a null or
+    empty url is judged by the prior. Repeated rows stay, each with the same verdict.
     """
     address = _digest(F.concat("host", "path"))
     addresses = pages.select(address.alias("key"), _tokens().alias("tokens")).distinct()
@@ -120,7 +120,8 @@ def _fits(rule: Rule) -> Column:
 
 def _tokens() -> Column:
     """Host words as they are and path words after a slash, since a word may differ by place."""
-    return F.concat("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
+    marked = F.transform("path_words", lambda word: F.concat(F.lit("/"), word))
+    return F.concat("host_words", marked)
 
 
 def _digest(text: Column | str) -> Column:
