@@ -203,17 +203,24 @@ def _stream_in_lanes(routed: DataFrame, window: int, schema: StructType) -> Data
     return dealt.groupBy("shard", "lane").applyInArrow(match, schema)
 
 
-def _match(automaton: SuffixAutomaton, window: int, offset: int, text: bytes) -> tuple:
-    """Cut a visitor into its maximal matches and the stretches of windows between them."""
+def _match(automaton: SuffixAutomaton, window: int, offset: int, text: bytes) -> list[tuple]:
+    """The maximal spans that a visitor's matched windows cover, and those that the others cover.
+
+    Joining the unmatched windows wherever they overlap keeps the next pass from getting more text
+    than this one, as it would where every second window of a periodic text matches.
+    """
     words = text.split()
     is_matched = automaton.matching_statistics(words)[window - 1 :] >= window
-    starts, stops = equal_runs(is_matched)
-    stops = stops + (window - 1)
-    texts = [
-        None if is_matched[start] else b" ".join(words[start:stop])
-        for start, stop in zip(starts.tolist(), stops.tolist())
-    ]
-    return offset + starts, offset + stops, texts
+    matched, unmatched = [], []
+    for start, stop in np.column_stack(equal_runs(is_matched)).tolist():
+        spans = matched if is_matched[start] else unmatched
+        if spans and start < spans[-1][1]:
+            spans[-1][1] = stop + window - 1
+        else:
+            spans.append([start, stop + window - 1])
+    outcomes = [(offset + a, offset + b, None) for a, b in matched]
+    outcomes += [(offset + a, offset + b, b" ".join(words[a:b])) for a, b in unmatched]
+    return list(zip(*outcomes))
 
 
 def _cut(text: bytes | None, spans: list[dict] | None) -> tuple:
