@@ -1,6 +1,7 @@
 """Running a function of one text over Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -85,4 +86,19 @@ def expand(
 
 
 def _each(function: Callable, columns: Sequence[pa.Array]) -> list:
-    return list(map(function, *[column.to_pylist() for column in columns]))
+    return list(map(function, *map(_as_python, columns)))
+
+
+def _as_python(values: pa.Array) -> list:
+    """What ``to_pylist`` gives, but column by column, which is far faster for nested values."""
+    kind = values.type
+    if pa.types.is_list(kind):
+        elements = iter(_as_python(values.flatten()))
+        sizes = _as_python(values.value_lengths())
+        return [None if size is None else list(islice(elements, size)) for size in sizes]
+    if pa.types.is_struct(kind) and not values.null_count:
+        names = kind.names
+        return [dict(zip(names, row)) for row in zip(*map(_as_python, values.flatten()))]
+    if (pa.types.is_integer(kind) or pa.types.is_boolean(kind)) and not values.null_count:
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()
