@@ -119,7 +119,7 @@ class Vocabulary(NamedTuple):
             nodes, reach = nodes[:, ~is_stable], 2 * reach
 
     def _merge(self, ids: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Plain BPE, as marks: in each window, merge the pairs of lowest rank while any are left."""
+        """Plain BPE, as marks: in each window, merge the lowest-ranked pairs while any are left."""
         marks, places = ids.copy(), np.arange(len(ids), dtype=np.int32)
         ranks = np.full(len(ids), NO_MERGE, np.int32)
         stale = places[:-1]

@@ -83,7 +83,8 @@ def shard_layout(spark: SparkSession, source: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to runs of twenty that began earlier too."""
     cleaned = remove_repeated_spans(read_table(spark, source, DOCUMENTS), min_words=20)
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )

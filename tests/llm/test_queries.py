@@ -1,5 +1,6 @@
 """The reports over the sample corpus: exact ones against SQL, learned ones on held-out rows."""
 
+import hashlib
 import zlib
 
 import duckdb
@@ -10,6 +11,7 @@ from aerotally.definitions import definition
 from aerotally.llm import queries
 from aerotally.llm.sampling import in_fold
 from aerotally.llm.tables import DOCUMENTS, LABELS, read_table
+from tests.llm.support import documents
 from tests.support.comparing import in_order, rows_of
 
 
@@ -33,6 +35,16 @@ def test_an_exact_report_agrees_with_its_definition(ask, report):
     assert ask("FROM result", report) == ask(definition(report.__name__))
 
 
+def test_a_null_text_is_reported_like_an_empty_one(spark, output):
+    documents(spark, [(1, None)]).write.parquet(f"{output}/documents.parquet")
+    nothing = hashlib.sha256().hexdigest()
+    assert rows_of(queries.repeated_substrings(spark, output)) == [(1, 0, 0, nothing)]
+    assert rows_of(queries.repeated_lines(spark, output)) == [(1, 0, 0, [], None)]
+    assert rows_of(queries.token_digests(spark, output)) == [(1, 0, nothing, nothing)]
+    assert rows_of(queries.near_duplicates(spark, output)) == [(1, "0" * 16, 1)]
+    assert rows_of(queries.shard_layout(spark, output))[0][:4] == (1, 8, 0, "key")
+
+
 def test_held_out_quality_is_recognised_in_both_classes(ask):
     recalls = """SELECT avg((predicted = quality)::INT) FROM result JOIN labels USING (doc_id)
         WHERE held_out GROUP BY quality"""
