@@ -43,8 +43,9 @@ def predict_insurance(legs: DataFrame, cutoff: date, model_path: str) -> DataFra
         .where(F.col("booked_at").isNotNull())
         .withColumn("training", F.to_date("booked_at") < F.lit(cutoff))
     )
-    examples = _with_buyer_history(orders).select(
-        "order_id", "insured", "training", feature_vector(order_features()).alias("features")
+    features = feature_vector(order_features()).alias("features")
+    examples = materialize(
+        _with_buyer_history(orders).select("order_id", "insured", "training", features)
     )
     training, scored = examples.where("training"), examples.where(~F.col("training"))
     predicted = with_probability(training, scored, "insured", model_path)

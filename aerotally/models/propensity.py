@@ -13,7 +13,6 @@ from aerotally.settings import AS_OF
 from aerotally.sinks.folder import OutputFolder, materialize
 
 MODEL = "purchase_propensity_model"
-TRAINING_MONTHS = 12
 
 
 def device_months(headers: DataFrame, searches: DataFrame) -> DataFrame:
@@ -76,12 +75,12 @@ def predict_purchases(
 ) -> DataFrame:
     """Score the devices that searched in ``month`` for buying in the month after.
 
-    The model learns from the months before, whose outcomes are known by the end of ``month``.
+    The model learns from all months before, whose outcomes are known by the end of ``month``.
     """
     month = month.replace(day=1)
     examples = materialize(
         device_months(headers, searches)
-        .where(F.col("month").between(add_months(month, -TRAINING_MONTHS), month))
+        .where(F.col("month") <= F.lit(month))
         .select("phoneid", "month", "bought", feature_vector(device_features()).alias("features"))
     )
     training = examples.where(F.col("month") < F.lit(month))

@@ -5,19 +5,23 @@ moving at once. Unlike plain label propagation it discounts the ties that two no
 by being large, so a few hubs do not swallow the whole graph.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.sinks.folder import scratch_folder
-
-PASSES = 8
+from aerotally.sinks.folder import OutputFolder, scratch_folder
 
 # Nodes that move at once can swap places for ever. So most passes only let a node join a
-# community at least as large as its own, and every third one frees those that chose too early.
-FREE_PASS_EVERY = 3
+# community at least as large as its own, and the first of a cycle frees those that chose too early.
+FREE_PASSES_OF_A_CYCLE = (True, False, False)
+
+# A smaller rise in modularity is rounding.
+MIN_GAIN = 1e-12
 
 
-def modularity_communities(edges: DataFrame, passes: int = PASSES) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """The ``community`` and the ``degree`` of each ``node``.
 
     ``edges`` holds ``src``, ``dst`` and a positive ``weight``, with every edge in both directions
@@ -25,12 +29,46 @@ def modularity_communities(edges: DataFrame, passes: int = PASSES) -> DataFrame:
     """
     scratch = scratch_folder(edges.sparkSession)
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = scratch.write("nodes-0", degrees.withColumn("community", F.col("node")))
+    alone = scratch.write("alone", degrees.withColumn("community", F.col("node")))
+    return improve(_cycle(alone, edges, FREE_PASSES_OF_A_CYCLE[1:], scratch, "start"), edges)
+
+
+def improve(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Run cycles of moves for as long as they raise the modularity, and return the best result."""
+    scratch = scratch_folder(edges.sparkSession)
+    best = modularity(nodes, edges)
+    for number in count():
+        moved = _cycle(nodes, edges, FREE_PASSES_OF_A_CYCLE, scratch, f"cycle-{number}")
+        reached = modularity(moved, edges)
+        if reached < best + MIN_GAIN:
+            break
+        nodes, best = moved, reached
+    return nodes
+
+
+def modularity(nodes: DataFrame, edges: DataFrame) -> float:
+    """The share of all weight that lies within communities, less the share expected by chance."""
+    members = nodes.select("node", "community")
+    total, inside, squares = (
+        edges.join(members.toDF("src", "community"), "src")
+        .join(members.toDF("dst", "other"), "dst")
+        .groupBy("community")
+        .agg(
+            F.sum("weight").alias("volume"),
+            F.sum(F.when(F.col("other") == F.col("community"), F.col("weight"))).alias("inside"),
+        )
+        .agg(F.sum("volume"), F.sum("inside"), F.sum(F.pow("volume", 2)))
+        .first()
+    )
+    return (inside or 0) / total - squares / total**2 if total else 0.0
+
+
+def _cycle(
+    nodes: DataFrame, edges: DataFrame, passes: Sequence[bool], scratch: OutputFolder, name: str
+) -> DataFrame:
     total_degree = nodes.agg(F.sum("degree")).first()[0]
-    for step in range(1, passes + 1):
-        moved = _move(nodes, edges, total_degree, freely=step % FREE_PASS_EVERY == 0)
-        nodes = scratch.write(f"nodes-{step}", moved)
-        scratch.drop(f"nodes-{step - 1}")
+    for number, freely in enumerate(passes):
+        nodes = scratch.write(f"{name}-{number}", _move(nodes, edges, total_degree, freely))
     return nodes
 
 

@@ -1,16 +1,17 @@
 -- The Kaplan-Meier curve from a user's first search of a route to their first order of it.
-WITH interests AS (
+WITH legs AS $international_legs,
+interests AS (
     SELECT phoneid, depcity, arrcity, min(search_day) AS first_search
     FROM $scoped_searches
     WHERE phoneid IS NOT NULL AND depcity IS NOT NULL AND arrcity IS NOT NULL
     GROUP BY ALL
-    HAVING first_search BETWEEN DATE '2024-02-29' AND DATE '2024-08-31'
+    HAVING first_search <= DATE '2024-08-31'
 ), waits AS (
     SELECT date_trunc('month', first_search)::DATE AS search_month,
            (coalesce(min(create_time::DATE), DATE '2024-08-31') - first_search)::INTEGER AS days,
            count(order_id) > 0 AS has_order
     FROM interests
-    LEFT JOIN $order_paths
+    LEFT JOIN $paths_of_legs
       ON user_id = phoneid AND dep_code = depcity AND arr_code = arrcity
      AND create_time::DATE BETWEEN first_search AND DATE '2024-08-31'
     GROUP BY phoneid, depcity, arrcity, first_search

@@ -10,15 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.functions.dates import add_months, filed_between
+from aerotally.functions.dates import filed_between
 from aerotally.functions.nulls import all_known
 from aerotally.plans.staging.datasets import open_datasets
+from aerotally.plans.staging.paths import PATH_INPUTS, reduce_to_paths
 from aerotally.plans.staging.searches import USER_ROUTE, user_route_days
-from aerotally.settings import AS_OF, LOOKBACK_MONTHS
+from aerotally.settings import AS_OF
+from aerotally.sinks.folder import materialize
 
 
-def waits(paths: DataFrame, searches: DataFrame, since: date, as_of: date) -> DataFrame:
-    """One row per user and route first searched from ``since`` on, and whether it was ``ordered``.
+def waits(paths: DataFrame, searches: DataFrame, as_of: date) -> DataFrame:
+    """One row per user and route searched up to ``as_of``, and whether it was ``ordered``.
 
     ``days`` run from the first search to the first order from then on, or else to ``as_of``.
     """
@@ -26,12 +28,11 @@ def waits(paths: DataFrame, searches: DataFrame, since: date, as_of: date) -> Da
         user_route_days(searches.where(filed_between(last=as_of)))
         .groupBy(*USER_ROUTE)
         .agg(F.min("day").alias("first_search"))
-        .where(F.col("first_search") >= F.lit(since))
     )
     # However often a user books a route, the set holds one entry per calendar day.
     bookings = (
         paths.withColumn("day", F.to_date("create_time"))
-        .where(all_known(*USER_ROUTE) & F.col("day").between(since, as_of))
+        .where(all_known(*USER_ROUTE) & (F.col("day") <= F.lit(as_of)))
         .groupBy(*USER_ROUTE)
         .agg(F.collect_set("day").alias("booking_days"))
     )
@@ -60,9 +61,8 @@ def order_curve(waited: DataFrame) -> DataFrame:
     )
 
 
-def search_to_order_curve(
-    spark: SparkSession, source: str, *, as_of: date = AS_OF, lookback_months: int = LOOKBACK_MONTHS
-) -> DataFrame:
-    """Estimate the share of newly searched routes that are ordered within so many days."""
-    data = open_datasets(spark, source, as_of, lookback_months)
-    return order_curve(waits(data.paths, data.searches, add_months(as_of, -lookback_months), as_of))
+def search_to_order_curve(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Estimate for every month the share of newly searched routes ordered within so many days."""
+    data = open_datasets(spark, source)
+    paths = reduce_to_paths(materialize(data.legs.select(*PATH_INPUTS)))
+    return order_curve(waits(paths, data.searches, as_of))

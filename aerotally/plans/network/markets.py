@@ -1,5 +1,7 @@
 """Travel markets: sets of destinations that the same devices search and book."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from aerotally.operators.cooccurrence import baskets, cooccurrence
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.sinks.folder import materialize
 
-# Well-formed codes leave out pasted text, and bound the graph to 26 ** 3 airports.
-AIRPORT_CODE = r"\A[A-Z]{3}\z"
+# An airport code is three letters, in either case and perhaps padded.
+AIRPORT_CODE = r"\A\s*([A-Za-z]{3})\s*\z"
 
 # Ties are counted in millionths of a device. Whole numbers add up alike in any order, so a rerun
 # finds the same markets.
@@ -17,26 +19,34 @@ TIE_UNITS = 1_000_000
 
 
 def wanted_destinations(legs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each ``phoneid`` with every ``airport`` that it searched or flew to."""
-    searched = searches.select("phoneid", F.col("arrcity").alias("airport"))
-    wanted = searched.union(legs.select("user_id", "arr_code"))
-    return wanted.where(F.col("phoneid").isNotNull() & F.col("airport").rlike(AIRPORT_CODE))
+    """Each ``phoneid`` with every ``airport`` that it searched or flew to, trimmed and in capitals.
 
+    Text that is no airport code, such as a city's name or something pasted, names no airport.
+    """
+    wanted = searches.select("phoneid", "arrcity").union(legs.select("user_id", "arr_code"))
+    code = F.regexp_extract("arrcity", AIRPORT_CODE, 1)
+    airport = F.translate(code, string.ascii_lowercase, string.ascii_uppercase).alias("airport")
+    return wanted.where(F.col("phoneid").isNotNull() & (code != "")).select("phoneid", airport)
 
-def travel_markets(legs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each ``airport`` with its ``market``, which is named after its most wanted airport.
+
+def airport_ties(owned: DataFrame) -> DataFrame:
+    """The weighted edges between airports, from each device's basket of them.
 
     Two airports are tied by the devices that want both. A device spreads one vote per airport
     over its others, so that a gateway which wants everything says little about any pair.
     """
-    owned = materialize(baskets(wanted_destinations(legs, searches), "phoneid", "airport"))
     several = owned.where(F.size("items") > 1)
-    ties = (
+    return (
         cooccurrence(several, weight=F.ceil(TIE_UNITS / (F.size("items") - 1)))
         .where(F.col("item") != F.col("other"))
         .toDF("src", "dst", "weight")
     )
-    communities = modularity_communities(materialize(ties))
+
+
+def travel_markets(legs: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each ``airport`` with its ``market``, which is named after its most wanted airport."""
+    owned = materialize(baskets(wanted_destinations(legs, searches), "phoneid", "airport"))
+    communities = modularity_communities(materialize(airport_ties(owned)))
 
     airports = (
         owned.select(F.explode("items").alias("airport"))

@@ -7,13 +7,21 @@ from random import Random
 import numpy as np
 import pytest
 
+from aerotally.operators.communities import improve, modularity, modularity_communities
 from aerotally.operators.components import connected_components
+from aerotally.operators.cooccurrence import baskets
 from aerotally.operators.pagerank import pagerank
 from aerotally.operators.shortest_paths import all_shortest_paths
 from aerotally.plans.network.connections import cheapest_connections
 from aerotally.plans.network.hubs import airport_hub_rank
 from aerotally.plans.network.identities import traveller_identity_clusters
-from aerotally.plans.network.markets import destination_communities
+from aerotally.plans.network.markets import (
+    airport_ties,
+    destination_communities,
+    wanted_destinations,
+)
+from aerotally.plans.staging.datasets import open_datasets
+from aerotally.sinks.folder import materialize
 from tests.support.comparing import query, rows_of
 from tests.support.tables import leg, order, search
 
@@ -133,3 +141,18 @@ def test_planted_markets_are_found_despite_noise_and_a_gateway(spark, tables):
     found = rows_of(destination_communities(spark, source).drop("devices"))
     planted = [(code, market[0], len(market)) for market in markets for code in market]
     assert found == [*planted, ("ZZZ", "ZZZ", 1)]
+
+
+def test_a_further_cycle_does_not_improve_the_markets(spark, sample):
+    data = open_datasets(spark, sample)
+    wanted = wanted_destinations(data.legs, data.searches)
+    ties = materialize(airport_ties(materialize(baskets(wanted, "phoneid", "airport"))))
+    markets = modularity_communities(ties)
+    assert modularity(markets, ties) > 0.12
+    assert rows_of(improve(markets, ties)) == rows_of(markets)
+
+
+def test_padded_and_lower_case_codes_name_their_airport(spark, tables):
+    codes = ["BBB", " BBB ", "bbb", "Bay City", None]
+    data = open_datasets(spark, tables(searches=[search(arrcity=code) for code in codes]))
+    assert rows_of(wanted_destinations(data.legs, data.searches)) == [(1, "BBB")] * 3
