@@ -32,6 +32,8 @@ from aerotally.plans.dashboard.metric_jobs import (
 )
 from aerotally.plans.dashboard.origin_rankings import origin_rankings_publish
 from aerotally.plans.dashboard.refresh import dashboard_json_export, dashboard_refresh
+from aerotally.plans.dashboard.restatement import dashboard_restatement
+from aerotally.plans.dashboard.warehouse import catalog_refresh
 from aerotally.plans.funnel.abandoned import abandoned_routes
 from aerotally.plans.funnel.attribution import last_search_before_order
 from aerotally.plans.funnel.conversion import route_conversion
@@ -103,6 +105,8 @@ JOBS = {
     job.__name__: job
     for job in (
         dashboard_refresh,
+        catalog_refresh,
+        dashboard_restatement,
         dashboard_json_export,
         international_legs,
         trip_hours,

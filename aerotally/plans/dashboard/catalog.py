@@ -43,12 +43,12 @@ NONBUYER_SEARCH_BANDS = Metric(
 )
 SEARCHED_DESTINATIONS = Metric(
     "search_arrcity",
-    lambda data: search_metrics.searches_by_city(data.searches, "arrcity", data.airports),
+    lambda data: search_metrics.add_up_by_city(data.demand_at("arrcity"), "code", data.airports),
     ranked_by="peoplesnum",
 )
 SEARCHED_ORIGINS = Metric(
     "search_depcity",
-    lambda data: search_metrics.searches_by_city(data.searches, "depcity", data.airports),
+    lambda data: search_metrics.add_up_by_city(data.demand_at("depcity"), "code", data.airports),
     ranked_by="peoplesnum",
 )
 SEARCHES_BEFORE_ORDER_BANDS = Metric(

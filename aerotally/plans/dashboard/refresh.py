@@ -10,34 +10,59 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.plans.dashboard.catalog import METRICS
-from aerotally.plans.staging.datasets import Datasets, StagedDatasets
+from aerotally.plans.staging.datasets import STAGING_TABLES, Datasets, StagedDatasets
 from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
+from aerotally.sinks.catalog_tables import CatalogTables, open_tables
 from aerotally.sinks.folder import OutputFolder, scratch_folder
 from aerotally.sinks.metric_store import open_store
 from aerotally.sinks.payloads import single_quoted
-from aerotally.sources import open_sources
-from aerotally.sources.schemas import AIRPORTS, LEGS, ORDERS, SEARCHES
+from aerotally.sources import Sources, open_sources
+from aerotally.sources.reader import CatalogSources
+from aerotally.sources.schemas import AIRPORTS, LEGS, ORDERS, SEARCHES, TABLES
 
 log = logging.getLogger(__name__)
 
+DASHBOARD_SOURCES = (ORDERS, LEGS, SEARCHES, AIRPORTS)
 EXPORT_TABLE = "metrics"
 CONCURRENT_METRICS = 4
 
 
-def metric_entries(data: Datasets, keys: Iterable[str]) -> DataFrame:
-    """A row of ``keyv`` and JSON ``payload`` for each of the metrics under ``keys``.
+def side_by_side(plans: Iterable[DataFrame]) -> list[DataFrame]:
+    """Compute small results, so that the short last stages of one do not leave the cluster idle.
 
-    A metric is submitted as soon as its staging tables are written, and runs beside the others,
-    so that the short last stages of one do not leave the cluster idle.
+    Each is submitted as soon as ``plans`` yields it, which is when its staging tables are written.
     """
-    plans = (METRICS[key].entry(METRICS[key].compute(data)) for key in keys)
     with ThreadPoolExecutor(CONCURRENT_METRICS) as pool:
-        entries = [
+        results = [
             pool.submit(inheritable_thread_target(plan.sparkSession)(checkpoint), plan)
             for plan in plans
         ]
-    return reduce(DataFrame.unionByName, (entry.result() for entry in entries))
+    return [result.result() for result in results]
+
+
+def metric_entries(data: Datasets, keys: Iterable[str]) -> DataFrame:
+    """A row of ``keyv`` and JSON ``payload`` for each of the metrics under ``keys``."""
+    entries = side_by_side(METRICS[key].entry(METRICS[key].compute(data)) for key in keys)
+    return reduce(DataFrame.unionByName, entries)
+
+
+def open_dashboard_sources(spark: SparkSession, source: str) -> Sources:
+    """The sources, checked: a lost column would read as nulls and be published as 0."""
+    sources = open_sources(spark, source)
+    sources.check(*DASHBOARD_SOURCES, types=False)
+    return sources
+
+
+def open_staging(sources: Sources, location: str | None) -> OutputFolder:
+    """Where to stage. Staging replaces tables, so none may have the catalog name of a source."""
+    staging = open_tables(sources.spark, location)
+    if isinstance(staging, CatalogTables) and isinstance(sources, CatalogSources):
+        read = {sources.name_of(table).lower() for table in TABLES}
+        for name in map(staging.names.name_of, STAGING_TABLES):
+            if name.lower() in read:
+                raise ValueError(f"{name} is a source, and cannot be a staging table too.")
+    return staging
 
 
 def dashboard_refresh(
@@ -56,11 +81,9 @@ def dashboard_refresh(
     change in one step, so a run that stops early leaves the store as it was. Of the staging
     tables only trip hours is kept.
     """
-    sources = open_sources(spark, source)
-    # A column that a source has lost would be read as nulls, and published as zeros.
-    sources.check(ORDERS, LEGS, SEARCHES, AIRPORTS, types=False)
+    sources = open_dashboard_sources(spark, source)
     metric_store = open_store(sources, store)
-    folder = OutputFolder(spark, staging or metric_store.staging_path)
+    folder = open_staging(sources, staging or metric_store.staging_path)
     data = StagedDatasets(sources, as_of, lookback_months, staging=folder)
     metric_store.replace(single_quoted(metric_entries(data, METRICS)))
     log.info("Published %d metrics as of %s", len(METRICS), as_of)

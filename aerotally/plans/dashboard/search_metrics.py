@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.bands import Bands
 from aerotally.operators.histogram import long_histogram, wide_histogram
 from aerotally.operators.lookup import with_every_city
+from aerotally.plans.staging.searches import searches_per_airport
 
 # The labels that the dashboard expects, each with the first value beyond its band.
 DEVICE_SEARCHES = Bands({"1times": 2, "5times": 6, "10times": 11}, "above10times")
@@ -33,10 +34,7 @@ def nonbuyers_by_searches(devices: DataFrame) -> DataFrame:
 
 def searches_by_city(searches: DataFrame, end: str, airports: DataFrame) -> DataFrame:
     """People and searches per city at one ``end`` of the searched route."""
-    by_airport = searches.groupBy(end).agg(
-        F.count_distinct("uid").alias("peoplesnum"), F.count("*").alias("timesnum")
-    )
-    return add_up_by_city(by_airport, end, airports)
+    return add_up_by_city(searches_per_airport(searches, end), "code", airports)
 
 
 def add_up_by_city(by_airport: DataFrame, code: str, airports: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.operators.asof import asof_join
+from aerotally.operators.joins import join_summary
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.sinks.folder import materialize
 
@@ -13,13 +14,19 @@ def attribute_orders(legs: DataFrame, searches: DataFrame) -> DataFrame:
 
     Of simultaneous searches the one with the highest id wins. Orders without a search stay.
     """
-    orders = legs.groupBy("order_id").agg(
-        F.max("user_id").alias("user_id"), F.min("create_time").alias("booked_at")
+    orders = materialize(
+        legs.groupBy("order_id").agg(
+            F.max("user_id").alias("user_id"), F.min("create_time").alias("booked_at")
+        )
     )
     events = searches.select(
         F.col("phoneid").alias("user_id"), "search_id", "depcity", "arrcity", "search_time"
     )
-    return asof_join(materialize(orders), events, "user_id", "booked_at", event_time="search_time")
+    # The log is read once, for the few searches that a buyer made before their last order.
+    buyers = orders.groupBy("user_id").agg(F.max("booked_at").alias("last_booked_at"))
+    in_time = F.col("search_time") <= F.col("last_booked_at")
+    events = join_summary(events, buyers, "user_id").where(in_time).drop("last_booked_at")
+    return asof_join(orders, materialize(events), "user_id", "booked_at", event_time="search_time")
 
 
 def last_search_before_order(spark: SparkSession, source: str) -> DataFrame:

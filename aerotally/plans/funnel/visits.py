@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.dates import time_slot
 from aerotally.functions.nulls import all_known
-from aerotally.operators.sessions import label_sessions, slot_spans
+from aerotally.operators.sessions import label_sessions
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.searches import timed_searches
 from aerotally.sinks.folder import materialize
@@ -18,16 +18,26 @@ VISIT_GAP = timedelta(minutes=30)
 
 def visits(legs: DataFrame, searches: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """One row per visit, which is ``booked`` if its device booked during it or a ``gap`` after."""
-    timed = materialize(timed_searches(searches, "arrcity").drop("search_id"))
-    spans = slot_spans(timed, "phoneid", "search_time", gap, count_as="searches")
+    slot = time_slot(F.col("search_time"), gap).alias("slot")
+    destinations = materialize(
+        timed_searches(searches, "arrcity")
+        .groupBy("phoneid", slot, "arrcity")
+        .agg(
+            F.count("*").alias("searches"),
+            F.min("search_time").alias("first"),
+            F.max("search_time").alias("last"),
+        )
+    )
+    spans = destinations.groupBy("phoneid", "slot").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end")
+    )
     slots = label_sessions(_mark_booked(spans, legs, gap), "phoneid", gap)
     return (
-        timed.withColumn("slot", time_slot(F.col("search_time"), gap))
-        .join(slots.select("phoneid", "slot", "session", "booked"), ["phoneid", "slot"])
+        destinations.join(slots.select("phoneid", "slot", "session", "booked"), ["phoneid", "slot"])
         .groupBy("phoneid", F.col("session").alias("session_start"))
         .agg(
-            F.max("search_time").alias("session_end"),
-            F.count("*").alias("searches"),
+            F.max("last").alias("session_end"),
+            F.sum("searches").alias("searches"),
             F.count_distinct("arrcity").alias("destinations"),
             F.bool_or("booked").alias("booked"),
         )

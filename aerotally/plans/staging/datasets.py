@@ -17,6 +17,7 @@ from aerotally.plans.staging.paths import PATH_INPUTS, reduce_to_paths
 from aerotally.plans.staging.searches import (
     scoped_searches,
     searches_before_orders,
+    searches_per_airport,
     searches_per_device,
 )
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
@@ -26,6 +27,7 @@ from aerotally.sources import Sources, open_sources
 LEGS_TABLE = "international_legs"
 HOURS_TABLE = "trip_hours"
 PATHS_TABLE = "order_paths"
+STAGING_TABLES = (LEGS_TABLE, HOURS_TABLE, PATHS_TABLE)
 
 
 @dataclass
@@ -91,6 +93,10 @@ class Datasets:
     def prior_searches(self) -> DataFrame:
         return searches_before_orders(self.stored_paths, self.searches)
 
+    def demand_at(self, end: str) -> DataFrame:
+        """People and searches per airport ``code`` at one end of the searched route."""
+        return searches_per_airport(self.searches, end)
+
 
 @dataclass
 class StagedDatasets(Datasets):
@@ -130,6 +136,13 @@ class StagedDatasets(Datasets):
     def prior_searches(self) -> DataFrame:
         return materialize(super().prior_searches)
 
+    @cached_property
+    def demand(self) -> DataFrame:
+        return materialize(searches_per_airport(self.searches, "depcity", "arrcity"))
+
+    def demand_at(self, end: str) -> DataFrame:
+        return self.demand.where(self.demand["end"] == end)
+
     def drop_large_tables(self) -> None:
         """Remove the legs and paths that this run staged. Trip hours stay for analysts."""
         for name in filter(self.staging.wrote, (LEGS_TABLE, PATHS_TABLE)):

@@ -28,6 +28,16 @@ def user_route_days(searches: DataFrame) -> DataFrame:
     return named.where(all_known(*named.columns))
 
 
+def searches_per_airport(searches: DataFrame, *ends: str) -> DataFrame:
+    """People and searches per airport ``code`` and ``end`` of the route, from one scan."""
+    named = [F.struct(F.lit(end).alias("end"), F.col(end).alias("code")) for end in ends]
+    return (
+        searches.select(F.inline(F.array(*named)), "uid")
+        .groupBy("end", "code")
+        .agg(F.count_distinct("uid").alias("peoplesnum"), F.count("*").alias("timesnum"))
+    )
+
+
 def searches_per_device(searches: DataFrame, buyers: DataFrame) -> DataFrame:
     """How often each device searched, and whether it ``bought``. Unknown devices count as one."""
     devices = searches.groupBy("phoneid").agg(F.count("*").alias("searches"))

@@ -36,6 +36,16 @@ class OutputFolder:
         """Whether a ``write`` of the table ``name`` has run to its end."""
         return self.has(f"{name}/_SUCCESS")
 
+    def partitions(self, name: str, by: str) -> list[str]:
+        """The values, as text, for which the table ``name`` has a partition."""
+        names = files.list_names(self.spark, self.path_of(name))
+        return [found.removeprefix(f"{by}=") for found in names if found.startswith(f"{by}=")]
+
+    def size(self, name: str) -> int:
+        """The bytes that the table ``name`` takes."""
+        file_system, location = files.resolve(self.spark, self.path_of(name))
+        return file_system.getContentSummary(location).getLength()
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table with its columns in the order of ``schema``, even if it is split or empty."""
         quoted = ["`" + column.replace("`", "``") + "`" for column in schema.names]

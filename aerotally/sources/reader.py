@@ -1,18 +1,17 @@
-"""Batch and streaming access to the input tables, in a folder or in a catalog database."""
+"""Batch and streaming access to the input tables, in a folder or in the catalog."""
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally import files
+from aerotally.catalog import CATALOG_PREFIX, CatalogNames
 from aerotally.session import prepare_session
 from aerotally.sources import schemas
 from aerotally.sources.schemas import Table
 
-CATALOG_PREFIX = "catalog:"
-
 
 class SchemaError(ValueError):
     """A source is missing, lacks a column or holds one of the wrong type."""
@@ -41,10 +40,6 @@ class Sources(ABC):
     def stored_schema(self, table: Table) -> StructType:
         """The schema that the table really has."""
 
-    @abstractmethod
-    def row_position(self) -> Column:
-        """Where a streamed row is stored. Unlike a random number, it is the same on a replay."""
-
     @property
     def orders(self) -> DataFrame:
         return self.read(schemas.ORDERS)
@@ -57,6 +52,10 @@ class Sources(ABC):
     def searches(self) -> DataFrame:
         return self.read(schemas.SEARCHES)
 
+    @property
+    def receipts(self) -> DataFrame:
+        return self.read(schemas.RECEIPTS)
+
     @property
     def changes(self) -> DataFrame:
         return self.read(schemas.CHANGES)
@@ -118,39 +117,33 @@ class FolderSources(Sources):
             rows = rows.withColumn("dt", F.col("dt").cast("string"))
         return rows.schema
 
-    def row_position(self) -> Column:
-        return F.struct("_metadata.file_name", "_metadata.row_index")
-
     def _path(self, table: Table) -> str:
         return files.join(self.location, f"{table.name}.parquet")
 
 
 class CatalogSources(Sources):
-    """Tables or views of one database in the session's catalog, such as a Hive metastore.
+    """Tables or views in the session's catalog, such as a Hive metastore.
 
     Warehouse tables often keep numbers and times as text, so columns are cast to their declared
     types, and a cell that cannot be cast becomes null.
     """
 
     def has(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self._name(table))
+        return self.spark.catalog.tableExists(self.name_of(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self._conform(self.spark.table(self._name(table)), table)
+        return self._conform(self.spark.table(self.name_of(table)), table)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._conform(reader.table(self._name(table)), table)
+        return self._conform(reader.table(self.name_of(table)), table)
 
     def stored_schema(self, table: Table) -> StructType:
-        return self.spark.table(self._name(table)).schema
+        return self.spark.table(self.name_of(table)).schema
 
-    def row_position(self) -> Column:
-        # Formats other than Parquet do not number their rows.
-        return F.col("_metadata.file_name")
-
-    def _name(self, table: Table) -> str:
-        return f"{self.location}.{table.name}"
+    def name_of(self, table: Table) -> str:
+        """The table's qualified name in the catalog."""
+        return CatalogNames.parse(self.location).name_of(table.name)
 
     @staticmethod
     def _conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -163,10 +156,13 @@ class CatalogSources(Sources):
 def open_sources(spark: SparkSession, source: str) -> Sources:
     """The input tables in the folder ``source``, or in the database of ``catalog:<database>``.
 
+    Tables under other names, or in other databases, are listed after it, as in
+    ``catalog:sales,airline_orders=headers,flight_searches=logs.searches``.
+
     Every job starts here, so this also prepares the session, leaving alone whatever its owner
     has set.
     """
     prepare_session(spark)
     if source.startswith(CATALOG_PREFIX):
-        return CatalogSources(spark, source.removeprefix(CATALOG_PREFIX))
+        return CatalogSources(spark, source)
     return FolderSources(spark, source)

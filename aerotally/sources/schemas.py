@@ -36,6 +36,9 @@ SEARCHES = Table(
     arrcity string, dt string, search_time timestamp_ntz""",
 )
 
+# One row for each time that a search reached the warehouse, on the clock of ``search_time``.
+RECEIPTS = Table("search_receipts", "search_id bigint, received_at timestamp_ntz")
+
 # The change log of the headers. Each row holds the whole header after the change.
 CHANGES = Table(
     "order_changes",
@@ -58,4 +61,4 @@ AIRPORTS = Table("airport_info", "airportcode string, cityname string")
 # The dashboard's key/value table, which other jobs write to as well.
 METRIC_STORE = Table("metric_store", "keyv string, payload string")
 
-TABLES = (ORDERS, LEGS, SEARCHES, CHANGES, LEG_FEED, AIRPORTS, METRIC_STORE)
+TABLES = (ORDERS, LEGS, SEARCHES, RECEIPTS, CHANGES, LEG_FEED, AIRPORTS, METRIC_STORE)

@@ -62,6 +62,10 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     for rows in tables.values():
         rows += random.sample(rows, len(rows) // 7)
         random.shuffle(rows)
+    tables["receipts"] = [
+        {"search_id": random.randrange(1300), "received_at": _maybe(random, _moment(random))}
+        for _ in range(2000)
+    ]
     return tables
 
 

@@ -14,6 +14,7 @@ TABLES = {
     "orders": schemas.ORDERS,
     "legs": schemas.LEGS,
     "searches": schemas.SEARCHES,
+    "receipts": schemas.RECEIPTS,
     "changes": schemas.CHANGES,
     "leg_feed": schemas.LEG_FEED,
     "airports": schemas.AIRPORTS,
@@ -93,6 +94,11 @@ def search(phoneid: int | None = 1, **values) -> dict:
     } | values
 
 
+def receipt(searched: dict, received_at: datetime | None) -> dict:
+    """The arrival of a search in the warehouse."""
+    return {"search_id": searched["search_id"], "received_at": received_at}
+
+
 def change(order_id: int, op: str | None, minute: int, **values) -> dict:
     """A change with an id of its own, made ``minute`` minutes after noon."""
     made = {"change_id": next(_ids), "op": op, "changed_at": at(minutes=minute)}

@@ -5,9 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from aerotally.plans.dashboard.catalog import SEARCHED_DESTINATIONS
+from aerotally.plans.dashboard.catalog import SEARCHED_DESTINATIONS, SEARCHED_ORIGINS
+from aerotally.plans.funnel.attribution import last_search_before_order
+from aerotally.plans.funnel.visits import search_sessions
 from aerotally.plans.searches.monthly_ranks import monthly_destination_ranks
-from aerotally.plans.staging.datasets import open_datasets
+from aerotally.plans.staging.datasets import StagedDatasets, open_datasets
+from aerotally.sinks.folder import OutputFolder
+from aerotally.sources import open_sources
+from tests.support.tables import at, search
 
 
 @pytest.fixture
@@ -22,6 +27,19 @@ def explain(capsys, configure):
     return as_text
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The plans of all tables that the test goes on to write."""
+    plans, write = [], OutputFolder.write
+
+    def noting(folder, name, rows):
+        plans.append(rows)
+        return write(folder, name, rows)
+
+    monkeypatch.setattr(OutputFolder, "write", noting)
+    return plans
+
+
 def scan_of(table: str, plan: str) -> tuple[str, set[str]]:
     """The pushed filters and the columns of the plan's only scan of ``table``."""
     (scan,) = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
@@ -59,3 +77,21 @@ def test_a_ranking_reads_three_columns_and_sorts_nothing_whole(spark, small_samp
 def test_rankings_per_group_are_cut_before_their_shuffle(spark, small_sample, explain):
     plan = explain(monthly_destination_ranks(spark, small_sample))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_attribution_scans_the_search_log_once(spark, small_sample, explain, written):
+    result = last_search_before_order(spark, small_sample)
+    assert scan_of("flight_searches", "".join(map(explain, [*written, result])))
+
+
+def test_both_city_rankings_share_one_scan(spark, small_sample, explain, written, output):
+    data = StagedDatasets(open_sources(spark, small_sample), staging=OutputFolder(spark, output))
+    rankings = [metric.compute(data) for metric in (SEARCHED_DESTINATIONS, SEARCHED_ORIGINS)]
+    _, columns = scan_of("flight_searches", "".join(map(explain, written + rankings)))
+    assert columns == {"uid", "interroute", "depcity", "arrcity"}
+
+
+def test_sessions_store_counts_rather_than_searches(spark, tables, written):
+    searches = [search(search_time=at(seconds=second)) for second in range(100)]
+    search_sessions(spark, tables(searches=searches))
+    assert [rows.count() for rows in written] == [1]
