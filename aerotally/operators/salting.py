@@ -1,6 +1,6 @@
-"""Salting the keys of a join that adaptive execution cannot split, such as one of two streams."""
+"""Finding the keys to salt where adaptive execution cannot split them, as in a window."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Salts fall on tasks at random, so it takes several to a task to even out the load.
@@ -16,20 +16,3 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     share = max(rows.count() / (tasks * SHARES_PER_TASK), 1)
     keys = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("salts"))
     return keys.where(F.col("salts") > 1)
-
-
-def salt_sides(
-    dealt: DataFrame, copied: DataFrame, key: str, salt: str, hot: DataFrame, at_least: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join, ready to be joined on ``key`` and the column ``salt``.
-
-    Rows of ``dealt`` bring any number in that column, which picks one of their key's salts. Rows
-    of ``copied`` are repeated for all of them. ``hot`` is the result of ``hot_keys``.
-    """
-    salts = F.greatest("salts", F.lit(at_least))
-
-    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
-        return rows.join(F.broadcast(hot), key, "left").withColumn(salt, value).drop("salts")
-
-    one, every = F.pmod(salt, salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    return with_salt(dealt, one), with_salt(copied, every)

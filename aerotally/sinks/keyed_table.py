@@ -2,12 +2,15 @@
 
 This is the usual arrangement of a base table with increments::
 
-    orders/0000000000-base     all rows
-    orders/0000000001-patch    new rows of some keys, and markers for deleted keys
-    orders/0000000002-patch
+    orders/0000000000-base            all rows
+    orders/0000000001-patch           new rows of some keys, and markers for deleted keys
+    orders/0000000051-from-1-patch    a patch that also holds all those from 1 on
 
 Every change is one new folder, and counts only once Spark has put ``_SUCCESS`` in it. A run that
 stops halfway therefore leaves the table exactly as it was. A table has one writer at a time.
+
+When patches pile up, the newest are merged. An older folder is rewritten only once as much has been
+written after it as it holds, so the cost of a change follows its size and not the table's history.
 """
 
 import re
@@ -19,13 +22,13 @@ from pyspark.sql.types import StructType
 
 from aerotally import files
 from aerotally.operators.joins import join_summary
-from aerotally.sinks.folder import OutputFolder, no_rows
+from aerotally.sinks.folder import OutputFolder
 
 BASE = "base"
 PATCH = "patch"
-PART_NAME = re.compile(rf"[0-9]+-({BASE}|{PATCH})")
+PART_NAME = re.compile(rf"(?P<number>[0-9]+)-(from-(?P<first>[0-9]+)-)?(?P<kind>{BASE}|{PATCH})")
 
-# Reads grow dearer with every patch; after this many, the next change writes a new base.
+# Reads grow dearer with every patch; after this many, the next change merges some.
 MAX_PATCHES = 50
 
 
@@ -51,9 +54,9 @@ class KeyedTable:
         """How many changes have been committed; 0 for a table that does not exist yet."""
         return _version(self._parts())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._parts())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. A condition ``where``, on keys only, reaches every folder's scan."""
+        return self._live(self._entries(self._parts(), where))
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has started it."""
@@ -61,16 +64,9 @@ class KeyedTable:
             self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table.
-
-        The folders that this supersedes stay for readers that are still at work. If this object
-        wrote them, it removes them when it writes its next base.
-        """
+        """Make ``rows`` the whole table."""
         parts = self._parts()
-        self._folder.write(_next_part(parts, BASE), rows.select(*self.schema.names))
-        for part in filter(self._folder.wrote, self._superseded):
-            self._folder.drop(part)
-        self._superseded = parts
+        self._supersede(parts, _next_part(parts, BASE), rows.select(*self.schema.names))
 
     def replace(self, changes: DataFrame, deleted: Column | None = None) -> None:
         """Let all stored rows of each key in ``changes`` give way to its rows there.
@@ -86,38 +82,59 @@ class KeyedTable:
         if 0 < len(parts) <= self.max_patches:
             self._folder.write(_next_part(parts, PATCH), patch)
             return
-        rows = patch.where(~F.col("_deleted")).select(*self.schema.names)
-        if parts:
-            stored = self._with_newest_version(self._read(parts), patch)
-            rows = rows.unionByName(stored.where(F.col("_newest").isNull()).drop("_newest"))
-        self.overwrite(rows)
+        merged = self._worth_merging(parts)
+        if merged:
+            stored = self._with_newest_version(self._entries(merged), patch)
+            patch = patch.unionByName(stored.where(F.col("_newest").isNull()).drop("_newest"))
+        if merged == parts:
+            self.overwrite(self._live(patch))
+        else:
+            self._supersede(merged, _next_part(parts, f"from-{_first(merged[0])}-{PATCH}"), patch)
+
+    def _supersede(self, old: list[str], new: str, rows: DataFrame) -> None:
+        """Write the part ``new`` in place of the parts ``old``.
+
+        Those stay for readers that are still at work. If this object wrote them, it removes them
+        the next time.
+        """
+        self._folder.write(new, rows)
+        for part in filter(self._folder.wrote, self._superseded):
+            self._folder.drop(part)
+        self._superseded = old
+
+    def _worth_merging(self, parts: list[str]) -> list[str]:
+        """The parts from the oldest one on that is no larger than all later ones together."""
+        sizes = [self._folder.size(part) for part in parts]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return parts[next(outgrown, -1) :]
 
     def _parts(self) -> list[str]:
-        """The newest committed base and the committed patches after it, oldest first."""
-        parts = []
+        """The committed parts that no later one supersedes, oldest first."""
+        parts: list[str] = []
         for name in reversed(files.list_names(self.spark, self._folder.path)):
-            if PART_NAME.fullmatch(name) and self._folder.is_complete(name):
+            found = PART_NAME.fullmatch(name)
+            is_needed = found and (not parts or int(found["number"]) < _first(parts[0]))
+            if is_needed and self._folder.is_complete(name):
                 parts.insert(0, name)
-                if name.endswith(BASE):
-                    break
         return parts
 
-    def _read(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        if len(parts) == 1:
-            return self._folder.read(parts[0], self.schema)
+    def _entries(self, parts: list[str], where: Column | None = None) -> DataFrame:
+        """The newest rows and markers of each key in ``parts``."""
         schema = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
-        paths = [self._folder.path_of(part) for part in parts]
-        patches = self.spark.read.schema(schema).parquet(*paths[1:])
-        stored = self.spark.read.schema(schema).parquet(*paths)
+
+        def scan(names: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(self._folder.path_of, names))
+            return rows if where is None else rows.where(where)
+
+        if len(parts) <= 1:
+            return scan(parts)
+        patches = [part for part in parts if part.endswith(PATCH)]
         # Rows of the base have no version, so they pass just where no patch names their key.
-        return (
-            self._with_newest_version(stored, patches)
-            .where(F.col("_version").eqNullSafe(F.col("_newest")))
-            .where(~F.col("_deleted").eqNullSafe(True))
-            .select(*self.schema.names)
-        )
+        versioned = self._with_newest_version(scan(parts), scan(patches))
+        return versioned.where(F.col("_version").eqNullSafe(F.col("_newest"))).drop("_newest")
+
+    def _live(self, entries: DataFrame) -> DataFrame:
+        return entries.where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
 
     def _with_newest_version(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
         """Add ``_newest``, the last version in which ``patches`` name the row's key, if any."""
@@ -128,6 +145,12 @@ class KeyedTable:
         return join_summary(rows, newest, same_key, "left").select(*rows.columns, "_newest")
 
 
+def _first(part: str) -> int:
+    """The number of the earliest change that ``part`` holds."""
+    found = PART_NAME.fullmatch(part)
+    return 0 if found["kind"] == BASE else int(found["first"] or found["number"])
+
+
 def _version(parts: list[str]) -> int:
     return int(parts[-1].partition("-")[0]) + 1 if parts else 0
 

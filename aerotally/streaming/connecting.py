@@ -8,11 +8,13 @@ from aerotally.functions.rules import is_bought, is_international, may_connect
 from aerotally.plans.dashboard.catalog import CONNECTING_SHARE
 from aerotally.session import checkpoint
 from aerotally.sources.schemas import LEGS
-from aerotally.streaming.first_seen import FirstSeenTable
+from aerotally.streaming.landing import LandingTable
 from aerotally.streaming.runner import CATCH_UP, Pace, StreamingJob
 
 MILESTONES_TABLE = "order_milestones"
 MILESTONE_COLUMNS = "order_id bigint, milestone string"
+TOTALS_TABLE = "connecting_totals"
+TOTALS_COLUMNS = "cnt bigint, ordernum bigint"
 
 # An order reaches the first with its first leg, and the second once a passenger changes planes.
 # Neither is ever taken back, so counting each once per order gives the metric.
@@ -54,24 +56,28 @@ def stream_connecting_share(
 ) -> DataFrame:
     """Publish the dashboard's count of connecting orders after every batch of legs.
 
-    The headers are read as a fixed table. Returns the metric as it stands at the end.
+    The headers are read as a fixed table. A batch adds its new milestones to running totals. Each
+    makes exactly one version of those, so a replay is not added twice. Returns the metric as it
+    stands at the end.
     """
     job = StreamingJob(spark, source, output, pace)
     metric_store = job.metric_store(store)
     orders = job.sources.orders
     schema = StructType.fromDDL(MILESTONE_COLUMNS)
-    milestones = FirstSeenTable(job.folder, MILESTONES_TABLE, schema, "order_id", "milestone")
-
-    def share() -> DataFrame:
-        return milestones.read().agg(
-            F.count_if(F.col("milestone") == CONNECTING).alias("cnt"),
-            F.count_if(F.col("milestone") == SEEN).alias("ordernum"),
-        )
+    milestones = LandingTable(job.folder, MILESTONES_TABLE, schema, "order_id", "milestone")
+    totals = job.keyed_table(TOTALS_TABLE, StructType.fromDDL(TOTALS_COLUMNS), keys=[])
 
     def publish(changed_passengers: DataFrame, batch_id: int) -> None:
-        milestones.add(milestones_reached(changed_passengers, orders), batch_id)
-        CONNECTING_SHARE.publish(share(), metric_store)
+        new = milestones.add_unseen(milestones_reached(changed_passengers, orders), batch_id)
+        if batch_id >= totals.version():
+            gained = [F.count_if(F.col("milestone") == reached) for reached in (CONNECTING, SEEN)]
+            totals.overwrite(_added_up(totals.read().union(new.agg(*gained))))
+        CONNECTING_SHARE.publish(totals.read(), metric_store)
 
     passengers = legs_per_passenger(job.read(LEGS))
     job.run(connecting_share=passengers.writeStream.outputMode("update").foreachBatch(publish))
-    return share()
+    return _added_up(totals.read())
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns])

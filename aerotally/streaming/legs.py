@@ -1,51 +1,53 @@
-"""The staging table of international legs, from headers and legs that arrive separately."""
+"""The staging table of international legs, from headers and legs that arrive separately.
+
+A join of two streams keeps an order's rows in one task's state for ever. Here both sides land in a
+table instead, and each batch is paired with it by an ordinary join, in which adaptive execution
+splits an order whenever it turns hot.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators.salting import hot_keys, salt_sides
+from aerotally.functions.rules import is_bought, is_international
 from aerotally.plans.staging.legs import bought_international_legs
+from aerotally.sinks.folder import no_rows
 from aerotally.sources.schemas import LEGS, ORDERS
+from aerotally.streaming.landing import LandingTable
 from aerotally.streaming.runner import CATCH_UP, Pace, StreamingJob
 
+LANDED_TABLE = "landed_headers_and_legs"
 LEGS_TABLE = "streamed_international_legs"
-SALTS = 2
-
-
-def salted_legs(job: StreamingJob, salts: int) -> DataFrame:
-    """International legs from the job's two streams, salted for hot orders on either side.
-
-    Salts are part of the state's keys, so they are pinned when the job first starts.
-    """
-    job.pin_option("salts", salts)
-    many_legs = job.pin_table("many_legs", lambda: hot_keys(job.sources.legs, "order_id"))
-    many_headers = job.pin_table("many_headers", lambda: hot_keys(job.sources.orders, "order_id"))
-
-    # Exact copies of a row differ only in where they are stored.
-    position = F.xxhash64(job.sources.row_position())
-    legs = job.read(LEGS).withColumn("leg_salt", position)
-    headers = job.read(ORDERS).withColumn("header_salt", position)
-    legs, headers = salt_sides(legs, headers, "order_id", "leg_salt", many_legs, at_least=salts)
-    headers, legs = salt_sides(headers, legs, "order_id", "header_salt", many_headers)
-    return bought_international_legs(headers, legs, on=("order_id", "leg_salt", "header_salt"))
 
 
 def stream_international_legs(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    pace: Pace = CATCH_UP,
-    salts: int = SALTS,
+    spark: SparkSession, source: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each leg to the staging table once its header is there, whichever came first.
 
-    Orders that are hot when ``output`` is first started are spread over as many tasks as their
-    rows call for, and the legs of all others over ``salts``. Returns the table.
+    Every batch writes a folder of its own, which a replay overwrites. Returns the table.
     """
-    if salts < 1:
-        raise ValueError(f"salts must be at least 1, got {salts}.")
     job = StreamingJob(spark, source, output, pace)
-    legs = salted_legs(job, salts)
-    job.run(international_legs=job.append_to(LEGS_TABLE, legs))
-    return job.folder.read(LEGS_TABLE, legs.schema)
+    headers = job.read(ORDERS).where(is_bought())
+    legs = job.read(LEGS).where(is_international())
+    arrivals = headers.withColumn("side", F.lit(ORDERS.name)).unionByName(
+        legs.withColumn("side", F.lit(LEGS.name)), allowMissingColumns=True
+    )
+    landed = LandingTable(job.folder, LANDED_TABLE, arrivals.schema, "order_id", "side")
+
+    def pair(with_headers: DataFrame, with_legs: DataFrame) -> DataFrame:
+        return bought_international_legs(
+            with_headers.where(F.col("side") == ORDERS.name).select(*headers.columns),
+            with_legs.where(F.col("side") == LEGS.name).select(*legs.columns),
+        )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = landed.add(batch, batch_id)
+        so_far = landed.around(new)
+        pairs = pair(new, so_far).union(pair(so_far.where(F.col("batch") < batch_id), new))
+        job.folder.write(f"{LEGS_TABLE}/batch={batch_id}", pairs)
+
+    job.run(paired_legs=arrivals.writeStream.foreachBatch(append))
+    schema = bought_international_legs(headers, legs).schema
+    if not job.folder.has(LEGS_TABLE):
+        return no_rows(spark, schema)
+    return job.folder.read(LEGS_TABLE, schema)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from aerotally import files
 from aerotally.session import set_defaults
 from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.keyed_table import KeyedTable
@@ -60,20 +59,6 @@ class StreamingJob:
         """A source table as a stream, with its declared schema."""
         return self.sources.stream(table, self.pace.files_per_batch)
 
-    def pin_option(self, option: str, value: int) -> None:
-        """Note an option that shapes the job's state, and refuse to resume with another value."""
-        spark, folder = self.folder.spark, self.folder.path_of(f"pinned/{option}")
-        for pinned in files.list_names(spark, folder):
-            if pinned != str(value):
-                raise ValueError(f"{self.folder.path} was started with {option}={pinned}.")
-        files.make_folder(spark, files.join(folder, str(value)))
-
-    def pin_table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """A table that shapes the job's state: the first run computes it, later ones read it."""
-        if self.folder.is_complete(f"pinned/{name}"):
-            return self.folder.spark.read.parquet(self.folder.path_of(f"pinned/{name}"))
-        return self.folder.write(f"pinned/{name}", compute())
-
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """A table in the output folder whose rows are replaced by key."""
         return KeyedTable(self.folder.spark, self.folder.path_of(name), schema, keys)

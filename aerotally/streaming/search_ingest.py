@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.functions.dates import filed_day
 from aerotally.sources.schemas import SEARCHES
-from aerotally.streaming.first_seen import FirstSeenTable
+from aerotally.streaming.landing import LandingTable
 from aerotally.streaming.runner import CATCH_UP, Pace, StreamingJob
 
 LANDED_TABLE = "landed_searches"
@@ -20,6 +20,6 @@ def stream_search_ingest(
     """
     job = StreamingJob(spark, source, output, pace)
     searches = job.read(SEARCHES).withColumn("search_day", filed_day()).drop("dt")
-    landed = FirstSeenTable(job.folder, LANDED_TABLE, searches.schema, "search_id", "search_day")
-    job.run(search_ingest=searches.writeStream.foreachBatch(landed.add))
+    landed = LandingTable(job.folder, LANDED_TABLE, searches.schema, "search_id", "search_day")
+    job.run(search_ingest=searches.writeStream.foreachBatch(landed.add_unseen))
     return landed.read()

@@ -1,11 +1,13 @@
 """Search visits, kept current while late searches extend them or join them up."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerotally.functions.dates import DAY, time_slot
 from aerotally.functions.nulls import all_known
 from aerotally.operators.joins import join_summary
 from aerotally.operators.sessions import merge_spans, slot_spans
@@ -21,6 +23,9 @@ VISIT_COLUMNS = (
     "phoneid bigint, session_start timestamp_ntz, session_end timestamp_ntz, searches bigint"
 )
 
+# A batch reads the stored visits of at most so many stretches of days.
+MAX_STRETCHES = 16
+
 
 def merge_batch(table: KeyedTable, searches: DataFrame, batch_id: int) -> None:
     """Merge one batch of searches into the stored visits.
@@ -33,7 +38,7 @@ def merge_batch(table: KeyedTable, searches: DataFrame, batch_id: int) -> None:
         return
     spans = slot_spans(searches, "phoneid", "search_time", VISIT_GAP, count_as="searches")
     spans = checkpoint(spans.drop("slot"))
-    touched = checkpoint(_visits_near(table.read(), spans))
+    touched = checkpoint(_visits_near(table.read(_in_reach(spans)), spans))
     merged = merge_spans(spans.unionByName(touched), "phoneid", VISIT_GAP, count="searches")
     superseded = touched.withColumn("superseded", F.lit(True))
     table.replace(
@@ -41,17 +46,32 @@ def merge_batch(table: KeyedTable, searches: DataFrame, batch_id: int) -> None:
     )
 
 
+def _in_reach(spans: DataFrame) -> Column:
+    """A condition of literal times that holds for every visit within a gap of one of ``spans``.
+
+    The days of the spans are cut into stretches at their longest breaks, so that the scan skips
+    the history between a late search and the present.
+    """
+    days = sorted(spans.agg(F.collect_set(time_slot(F.col("session_start"), DAY))).first()[0])
+    breaks = sorted(zip(days, days[1:]), key=lambda pair: pair[0] - pair[1])[: MAX_STRETCHES - 1]
+    bounds = sorted([*days[:1], *[day for pair in breaks for day in pair], *days[-1:]])
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    stretches = [
+        (F.col("session_end") >= epoch + F.lit(first * DAY - VISIT_GAP))
+        & (F.col("session_start") <= epoch + F.lit((last + 1) * DAY + VISIT_GAP))
+        for first, last in zip(bounds[::2], bounds[1::2])
+    ]
+    return reduce(or_, stretches, F.lit(False))
+
+
 def _visits_near(visits: DataFrame, spans: DataFrame) -> DataFrame:
     """The visits that lie within a gap of the time that their device's new spans cover."""
     reach = spans.groupBy("phoneid").agg(
         (F.min("session_start") - F.lit(VISIT_GAP)).alias("reach_from"),
         (F.max("session_end") + F.lit(VISIT_GAP)).alias("reach_to"),
     )
-    # As a literal, the earliest time lets the scan skip the bulk of the history.
-    earliest = reach.agg(F.min("reach_from").cast("string")).first()[0]
-    lately = visits.where(F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz"))
     return (
-        join_summary(lately, reach, "phoneid")
+        join_summary(visits, reach, "phoneid")
         .where(F.col("session_end") >= F.col("reach_from"))
         .where(F.col("session_start") <= F.col("reach_to"))
         .select(*visits.columns)
@@ -66,6 +86,6 @@ def stream_search_sessions(
     searches = scoped_searches(job.read(SEARCHES)).select("phoneid", "search_time")
     searches = searches.where(all_known("phoneid", "search_time"))
     schema = StructType.fromDDL(VISIT_COLUMNS)
-    table = job.keyed_table(VISITS_TABLE, schema, keys=["phoneid", "session_start"])
+    table = job.keyed_table(VISITS_TABLE, schema, keys=["phoneid", "session_start", "session_end"])
     job.run(search_sessions=searches.writeStream.foreachBatch(partial(merge_batch, table)))
     return table.read()

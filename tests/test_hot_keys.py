@@ -25,6 +25,10 @@ SMALL_CLUSTER = {
 
 # The jobs that join, sort or keep state by a key that can be hot.
 JOBS_AT_RISK = [
+    "dashboard_refresh",
+    "rebooking_effects",
+    "fare_model",
+    "search_filing_delays",
     "transfer_cities",
     "prior_searches",
     "search_sessions",
@@ -94,6 +98,24 @@ def test_a_job_spreads_its_hot_keys(spark, skewed, is_spread, name):
     assert is_spread(lambda: JOBS[name](spark, skewed))
 
 
+def test_the_stream_of_legs_spreads_an_order_that_turns_hot_later(
+    spark, small_sample, skewed, is_spread, output
+):
+    def arrive(source: str) -> None:
+        for table in (ORDERS, LEGS):
+            rows = open_sources(spark, source).read(table)
+            rows.write.mode("append").saveAsTable(f"warming.{table.name}")
+
+    def stream() -> DataFrame:
+        return JOBS["stream_international_legs"](spark, "catalog:warming", output=output)
+
+    spark.sql("CREATE DATABASE warming")
+    arrive(small_sample)
+    stream()
+    arrive(skewed)
+    assert is_spread(stream)
+
+
 def test_a_plain_window_does_not(spark, skewed, is_spread):
     previous = F.lag("search_time").over(Window.partitionBy("phoneid").orderBy("search_time"))
     assert not is_spread(lambda: open_sources(spark, skewed).searches.select(previous))

@@ -16,7 +16,7 @@ from aerotally.operators.cooccurrence import baskets, cooccurrence
 from aerotally.operators.intervals import overlapping_intervals
 from aerotally.operators.median import middle_values
 from aerotally.operators.ranking import last_per_group, top_n, top_n_per_group
-from aerotally.operators.salting import hot_keys, salt_sides
+from aerotally.operators.salting import hot_keys
 from aerotally.operators.scan import following, group_sum, previous, running_sum, scan_in_blocks
 from aerotally.operators.sessions import merge_spans, slot_spans
 from tests.support.comparing import rows_of
@@ -138,19 +138,9 @@ def test_cooccurrence_counts_shared_owners_whatever_the_tiles(spark, monkeypatch
     assert rows_of(cooccurrence(owned)) == sorted((*pair, n) for pair, n in expected.items())
 
 
-def test_salting_copies_only_the_partners_of_hot_keys_and_keeps_the_join_as_it_is(spark):
-    dealt = [(1, number) for number in range(28)] + [(key, -key) for key in (2, 3, 4)] + [(None, 0)]
-    copied = [(1, "a"), (1, "a"), (2, "b"), (5, "c"), (None, "d")]
-    rows = spark.createDataFrame(dealt, "key int, number long").withColumn("salt", F.col("number"))
-    partners = spark.createDataFrame(copied, "key int, name string")
-
-    rows, partners = salt_sides(rows, partners, "key", "salt", hot_keys(rows, "key"))
-    assert rows_of(partners.groupBy("key").count()) == [(1, 56), (2, 1), (5, 1), (None, 1)]
-    assert rows_of(rows.join(partners, ["key", "salt"]).drop("salt")) == sorted(
-        (key, number, name)
-        for (key, number), (other, name) in product(dealt, copied)
-        if key is not None and key == other
-    )
+def test_a_hot_key_gets_a_salt_for_each_share_of_the_rows_that_it_fills(spark):
+    keys = [(1,)] * 160 + [(None,)] * 11 + [(2,)] * 10 + [(key,) for key in range(3, 142)]
+    assert rows_of(hot_keys(spark.createDataFrame(keys, "key int"), "key")) == [(1, 16), (None, 2)]
 
 
 def test_ties_in_a_ranking_go_to_the_smaller_name_and_null_comes_last(spark):

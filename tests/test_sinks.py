@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.keyed_table import KeyedTable
 from tests.support.comparing import in_order, rows_of
+from tests.support.storage import files_in
 
 
 def keyed_table(spark, path: str, **options) -> KeyedTable:
@@ -35,6 +36,21 @@ def test_a_keyed_table_follows_a_dictionary_through_patches_and_new_bases(spark,
         assert rows_of(table.read()) == in_order(row for rows in expected.values() for row in rows)
 
 
+def test_small_patches_are_merged_without_touching_a_large_base(spark, output):
+    table = keyed_table(spark, output, max_patches=2)
+    table.overwrite(spark.range(50_000).selectExpr("id AS key", "id AS value"))
+    (base,) = Path(output).iterdir()
+    before = files_in(base)
+    for key in range(7):
+        change = spark.sql(f"SELECT {key}L AS key, -1L AS value")
+        table.replace(change, deleted=F.col("key") % 2 == 0)
+
+    assert list(Path(output).glob("*-base")) == [base]
+    assert files_in(base) == before
+    assert rows_of(table.read(F.col("key") < 8)) == [(1, -1), (3, -1), (5, -1), (7, 7)]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
+
+
 def test_a_writer_removes_only_its_own_folders_and_spares_recent_readers(spark, output):
     def rows(value: int):
         return spark.range(1).select(F.col("id").alias("key"), (F.col("id") + value).alias("value"))

@@ -12,6 +12,7 @@ from aerotally.jobs import JOBS
 from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.metric_store import open_store
 from aerotally.sources import open_sources
+from aerotally.streaming import landing
 from aerotally.streaming.connecting import stream_connecting_share
 from aerotally.streaming.demand import stream_destination_demand
 from aerotally.streaming.legs import stream_international_legs
@@ -23,6 +24,7 @@ from aerotally.streaming.top_destinations import stream_searched_destinations
 from aerotally.streaming.visits import stream_search_sessions
 from tests.support.awkward import awkward_rows
 from tests.support.comparing import assert_as_defined, rows_of
+from tests.support.storage import files_in
 from tests.support.tables import TABLES, at, change, leg, order, search, stored
 
 STREAMED_TABLES = {
@@ -75,20 +77,49 @@ def test_a_stream_may_start_before_its_first_file(spark, tables, empty, name):
     assert_as_defined(JOBS[name](spark, source), name, empty)
 
 
-def test_orders_keep_their_salts_when_another_becomes_hot(spark, tables, output):
+def test_an_order_may_become_hot_on_either_side_of_a_restart(spark, tables, output):
     def legs_per_order(source: str) -> list[tuple]:
         legs = stream_international_legs(spark, source, output=output)
         return rows_of(legs.groupBy("order_id").count())
 
     assert legs_per_order(tables(orders=[order(2)], legs=[leg(1)] * 100 + [leg(2)])) == [(2, 1)]
-    assert rows_of(spark.read.parquet(f"{output}/pinned/many_legs")) == [(1, 32)]
     assert legs_per_order(tables(orders=[order(1)], legs=[leg(2)] * 999)) == [(1, 100), (2, 1000)]
 
 
-def test_the_join_refuses_to_resume_with_other_salts(spark, tables, output):
-    stream_international_legs(spark, tables(), output=output, salts=2)
-    with pytest.raises(ValueError, match="started with salts=2"):
-        stream_international_legs(spark, tables(), output=output, salts=3)
+def test_ingest_fills_one_file_per_day_and_leaves_full_and_other_ones_alone(
+    spark, tables, output, monkeypatch
+):
+    def files_of(day: str) -> dict:
+        found = files_in(Path(output, LANDED_TABLE, f"search_day={day}"))
+        return {path: found[path] for path in found if path.suffix == ".parquet"}
+
+    stream_search_ingest(spark, tables(searches=[search(), search(dt="2024-05-01")]), output=output)
+    may = files_of("2024-05-01")
+    for _ in range(3):
+        stream_search_ingest(spark, tables(searches=[search()]), output=output)
+    full = files_of("2024-06-01")
+    assert len(full) == 1
+
+    monkeypatch.setattr(landing, "FULL_PART_BYTES", 1)
+    assert stream_search_ingest(spark, tables(searches=[search()]), output=output).count() == 6
+    assert full.items() < files_of("2024-06-01").items()
+    assert files_of("2024-05-01") == may
+
+
+def test_ingest_restores_a_part_that_a_stop_left_half_replaced(spark, tables, output, monkeypatch):
+    stream_search_ingest(spark, tables(searches=[search(), search()]), output=output)
+    source, write = tables(searches=[search()]), OutputFolder.write_partitions
+
+    def lose_rows(folder, name, rows, by):
+        write(folder, name, rows.limit(1), by)
+        raise OSError("storage is unavailable")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(OutputFolder, "write_partitions", lose_rows)
+        with pytest.raises(StreamingQueryException, match="storage is unavailable"):
+            stream_search_ingest(spark, source, output=output)
+    landed = stream_search_ingest(spark, source, output=output)
+    assert_as_defined(landed, "stream_search_ingest", source)
 
 
 def test_a_failed_batch_stops_the_job_and_is_made_up_for(spark, tables, output, monkeypatch):
