@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.nulls import all_known
 from aerotally.plans.staging.datasets import open_datasets
+from aerotally.sinks.folder import materialize
 
 ROUTE = ["dep_code", "arr_code"]
 
@@ -12,32 +13,53 @@ ROUTE = ["dep_code", "arr_code"]
 def like_for_like_fares(legs: DataFrame) -> DataFrame:
     """Per month of booking, the ``typical_fare`` of a paid leg as a product of two parts.
 
-    ``route_mix_fare`` is what the month's legs cost at their routes' usual fares, and
-    ``price_index`` is how many times that they really cost. All means are geometric, so that a
+    ``price_index`` is 1 in the first month. From one month with bookings to the next it moves as
+    fares do on the ``matched_routes``, those booked in both; without any, it stays. A route weighs
+    as much as its comparison is certain, which takes many legs in both months. ``route_mix_fare``
+    is the rest: the month's fare at the prices of the first. All means are geometric, so that a
     hundredfold price weighs little. A window holds one row per month.
     """
-    route_months = (
+    route_months = materialize(
         legs.where(all_known(*ROUTE, "create_time") & (F.col("price") > 0))
         .groupBy(*ROUTE, F.trunc("create_time", "month").alias("booking_month"))
-        .agg(F.count("*").alias("legs"), F.sum(F.log("price")).alias("paid"))
+        .agg(F.count("*").alias("legs"), F.avg(F.log("price")).alias("fare"))
     )
-    route = Window.partitionBy(*ROUTE)
-    usual = F.col("legs") * F.sum("paid").over(route) / F.sum("legs").over(route)
-    return (
-        route_months.withColumn("usual", usual)
-        .groupBy("booking_month")
-        .agg(
-            F.sum("legs").alias("legs"),
-            _per_leg(F.col("paid")).alias("typical_fare"),
-            _per_leg(F.col("usual")).alias("route_mix_fare"),
-            _per_leg(F.col("paid") - F.col("usual")).alias("price_index"),
-        )
+    calendar = Window.orderBy("booking_month")
+    months = (
+        route_months.groupBy("booking_month")
+        .agg(F.sum("legs").alias("legs"), F.exp(_mean("fare", "legs")).alias("typical_fare"))
+        .withColumn("month_before", F.lag("booking_month").over(calendar))
+    )
+    index = F.exp(F.sum(F.coalesce("rise", F.lit(0.0))).over(calendar))
+    return months.join(_rises(route_months), ["booking_month", "month_before"], "left").select(
+        "booking_month",
+        "legs",
+        "typical_fare",
+        (F.col("typical_fare") / index).alias("route_mix_fare"),
+        index.alias("price_index"),
+        F.coalesce("matched_routes", F.lit(0)).alias("matched_routes"),
+    )
+
+
+def _rises(route_months: DataFrame) -> DataFrame:
+    """The mean rise of the log fare on the routes that were last booked in ``month_before``."""
+
+    def before(name: str) -> Column:
+        return F.lag(name).over(Window.partitionBy(*ROUTE).orderBy("booking_month"))
+
+    compared = route_months.select(
+        "booking_month",
+        before("booking_month").alias("month_before"),
+        (F.col("fare") - before("fare")).alias("rise"),
+        (1 / (1 / F.col("legs") + 1 / before("legs"))).alias("certainty"),
+    )
+    return compared.groupBy("booking_month", "month_before").agg(
+        _mean("rise", "certainty").alias("rise"), F.count("*").alias("matched_routes")
     )
 
 
-def _per_leg(logarithms: Column) -> Column:
-    """The geometric mean over a month's legs, from sums of their logarithms."""
-    return F.exp(F.sum(logarithms) / F.sum("legs"))
+def _mean(value: str, weight: str) -> Column:
+    return F.sum(F.col(value) * F.col(weight)) / F.sum(weight)
 
 
 def monthly_fare_index(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ WITH named AS (
 ), sold AS (
     SELECT *, count(DISTINCT product) OVER (PARTITION BY insure_type) > 1 AS bundled
     FROM named
-    WHERE product <> ''
+    WHERE upper(product) NOT IN ('', 'NULL')
 )
 SELECT year, product,
        count(DISTINCT order_id) AS orders,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.functions.rules import filing_year, is_insured
+from aerotally.functions.rules import NO_INSURANCE, filing_year, is_insured
 from aerotally.plans.staging.datasets import open_datasets
 
 # A header lists all products of its order in one text, with this between them.
@@ -11,13 +11,17 @@ PRODUCT_SEPARATOR = ","
 
 
 def orders_per_product(headers: DataFrame) -> DataFrame:
-    """Per year and product, the orders that took it, and those that took it in a bundle."""
+    """Per year and product, the orders that took it, and those that took it in a bundle.
+
+    The mark for no insurance is no product, even if it is padded, in lower case or part of a list.
+    """
     named = F.transform(F.split("insure_type", PRODUCT_SEPARATOR), lambda name: F.trim(name))
+    real = F.filter(named, lambda name: ~name.rlike(rf"(?i)\A({NO_INSURANCE})?\z"))
     return (
         headers.where(is_insured())
         .select("order_id", filing_year().alias("year"), "insure_type")
         .distinct()
-        .withColumn("products", F.array_except(named, F.lit([""])))
+        .withColumn("products", F.array_distinct(real))
         .withColumn("bundled", F.size("products") > 1)
         .select("order_id", "year", "bundled", F.explode("products").alias("product"))
         .groupBy("year", "product", "order_id")

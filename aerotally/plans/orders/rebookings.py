@@ -1,6 +1,6 @@
 """What rebookings do to fares and departures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.plans.maintenance.leg_feed import newest_deliveries, type_cells
@@ -11,9 +11,26 @@ def compare_with_rebookings(order_legs: DataFrame, feed: DataFrame) -> DataFrame
     """One row per order in the feed: its legs as stored against those of its newest delivery.
 
     ``days_moved`` is how many calendar days later the order's first flight now leaves.
+    ``bad_cells`` counts the delivery's malformed cells. A figure that needs one of them is null,
+    since a sum of the other prices would read as a cheaper fare.
     """
-    before = _totals(order_legs, "before")
-    after = _totals(type_cells(newest_deliveries(feed)), "after")
+    before = order_legs.groupBy("order_id").agg(
+        F.count("*").alias("legs_before"),
+        F.sum("price").alias("fare_before"),
+        F.min("dep_time").alias("departs_before"),
+    )
+    malformed = F.array_remove(F.split("bad_cells", ","), "")
+
+    def if_readable(cell: str, total: Column) -> Column:
+        return F.when(~F.bool_or(F.array_contains(malformed, cell)), total)
+
+    delivered = type_cells(newest_deliveries(feed))
+    after = delivered.groupBy("order_id").agg(
+        F.count("*").alias("legs_after"),
+        if_readable("price", F.sum("price")).alias("fare_after"),
+        if_readable("dep_time", F.min("dep_time")).alias("departs_after"),
+        F.sum(F.size(malformed)).alias("bad_cells"),
+    )
     return after.join(before, "order_id", "left").select(
         "order_id",
         F.coalesce("legs_before", F.lit(0)).alias("legs_before"),
@@ -21,14 +38,7 @@ def compare_with_rebookings(order_legs: DataFrame, feed: DataFrame) -> DataFrame
         "fare_before",
         "fare_after",
         F.datediff("departs_after", "departs_before").alias("days_moved"),
-    )
-
-
-def _totals(legs: DataFrame, suffix: str) -> DataFrame:
-    return legs.groupBy("order_id").agg(
-        F.count("*").alias(f"legs_{suffix}"),
-        F.sum("price").alias(f"fare_{suffix}"),
-        F.min("dep_time").alias(f"departs_{suffix}"),
+        "bad_cells",
     )
 
 

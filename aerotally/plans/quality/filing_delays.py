@@ -1,30 +1,37 @@
-"""How much later than they were made searches are filed."""
+"""How long after a day has ended searches still arrive that are filed under it."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.functions.nulls import all_known
 from aerotally.plans.staging.datasets import open_datasets
 
 
-def searches_by_delay(searches: DataFrame) -> DataFrame:
-    """Per month of searching and days of delay: the searches, and the share filed by then.
+def searches_by_delay(searches: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per month of filing and days of delay: the searches, and the share that had arrived by then.
 
-    The windows hold one row per day of delay.
+    The delay runs from the day under which a search is filed to its first receipt, and is at least
+    0. Without a timed receipt it is null, and comes last. Copies of a search count once. The
+    windows hold one row per day of delay.
     """
+    filed = searches.where(F.col("search_day").isNotNull()).select("search_id", "search_day")
+    arrivals = receipts.groupBy("search_id").agg(F.min("received_at").alias("received_at"))
+    days = F.datediff("received_at", "search_day")
     delays = (
-        searches.where(all_known("search_time", "search_day"))
+        filed.groupBy("search_id")
+        .agg(F.min("search_day").alias("search_day"))
+        .join(arrivals, "search_id", "left")
         .groupBy(
-            F.trunc("search_time", "month").alias("search_month"),
-            F.datediff("search_day", "search_time").alias("delay_days"),
+            F.trunc("search_day", "month").alias("search_month"),
+            F.when(days < 0, 0).otherwise(days).alias("delay_days"),
         )
         .agg(F.count("*").alias("searches"))
     )
     month = Window.partitionBy("search_month")
-    filed = F.sum("searches").over(month.orderBy("delay_days"))
-    return delays.withColumn("share_filed", filed / F.sum("searches").over(month))
+    arrived = F.sum("searches").over(month.orderBy(F.asc_nulls_last("delay_days")))
+    return delays.withColumn("share_arrived", arrived / F.sum("searches").over(month))
 
 
 def search_filing_delays(spark: SparkSession, source: str) -> DataFrame:
-    """Report how late searches are filed, which tells how long a day's figures keep changing."""
-    return searches_by_delay(open_datasets(spark, source).searches)
+    """Report how late searches arrive, which tells how long a day's figures keep changing."""
+    data = open_datasets(spark, source)
+    return searches_by_delay(data.searches, data.sources.receipts)

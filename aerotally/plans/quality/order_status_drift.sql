@@ -1,4 +1,4 @@
--- Per month, the orders that count as bought before and after the change log is merged.
+-- Per month, the international orders that count as bought before and after the changes.
 WITH days AS (
     SELECT order_id, min(order_day) AS filed_on FROM $dated_orders GROUP BY ALL
 ), changed AS (
@@ -17,6 +17,9 @@ WITH days AS (
                WHERE orderstatue IN ('5', '52', '53', '71', '73', '74', '75')
            ) AS is_bought
     FROM days FULL JOIN changed USING (order_id)
+    WHERE order_id IN (
+        SELECT order_id FROM order_legs WHERE dep_country_type <> 'M' OR arr_country_type <> 'M'
+    )
 )
 SELECT order_month,
        count(*) AS orders,

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.dates import filed_day
-from aerotally.functions.rules import is_bought
+from aerotally.functions.rules import is_bought, is_international
 from aerotally.plans.maintenance.order_changes import is_delete, newest_changes
 from aerotally.sources import open_sources
 
 
-def drift_per_month(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def drift_per_month(orders: DataFrame, order_legs: DataFrame, changes: DataFrame) -> DataFrame:
     """Per month, the orders that count as bought as filed and after their newest change.
 
-    An order belongs to the month of its earliest header, or else to that of its newest change.
+    Only orders with a leg that starts or ends abroad are counted, as on the dashboard. An order
+    belongs to the month of its earliest header, or else to that of its newest change.
     """
+    abroad = order_legs.where(is_international()).select("order_id").distinct()
     filed = orders.groupBy("order_id").agg(
         F.min(filed_day()).alias("filed_on"), F.bool_or(is_bought()).alias("filed_as_bought")
     )
@@ -26,6 +28,7 @@ def drift_per_month(orders: DataFrame, changes: DataFrame) -> DataFrame:
     now = F.coalesce("changed_to_bought", before)
     return (
         filed.join(changed, "order_id", "full")
+        .join(abroad, "order_id", "semi")
         .groupBy(F.trunc(F.coalesce("filed_on", "changed_to_day"), "month").alias("order_month"))
         .agg(
             F.count("*").alias("orders"),
@@ -38,6 +41,6 @@ def drift_per_month(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def order_status_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Report month by month how many orders were cancelled or bought after they were filed."""
+    """Report per month how many international orders were cancelled or bought after filing."""
     sources = open_sources(spark, source)
-    return drift_per_month(sources.orders, sources.changes)
+    return drift_per_month(sources.orders, sources.legs, sources.changes)

@@ -1,4 +1,4 @@
--- The pairs of different airports with one-way trips, none of which is direct.
+-- The pairs of different airports with one-way trips, but without any nonstop leg.
 SELECT origin,
        destination,
        count(*) AS trips,
@@ -9,5 +9,5 @@ SELECT origin,
         WHERE depcity = origin AND arrcity = destination) AS searchers
 FROM $one_way_trips
 WHERE origin <> destination
+  AND NOT EXISTS (FROM order_legs WHERE dep_code = origin AND arr_code = destination)
 GROUP BY origin, destination
-HAVING fewest_stops > 0

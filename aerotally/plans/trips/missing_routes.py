@@ -9,8 +9,10 @@ from aerotally.plans.trips.stops import one_way_trips
 PAIR = ["origin", "destination"]
 
 
-def pairs_without_direct_trips(legs: DataFrame, searches: DataFrame) -> DataFrame:
-    """The pairs of airports between which every one-way trip has a stop, with their demand.
+def pairs_without_direct_trips(
+    legs: DataFrame, booked: DataFrame, searches: DataFrame
+) -> DataFrame:
+    """The pairs of airports with one-way trips, but no nonstop leg among all that were ``booked``.
 
     ``trips``, ``revenue`` and ``avg_hours`` describe those trips, and ``searchers`` counts the
     devices that have searched the pair. Both sides have one row per pair when they meet.
@@ -25,7 +27,7 @@ def pairs_without_direct_trips(legs: DataFrame, searches: DataFrame) -> DataFram
             F.sum("fare").cast("decimal(28,2)").alias("revenue"),
             F.avg("hours").alias("avg_hours"),
         )
-        .where(F.col("fewest_stops") > 0)
+        .join(booked.select("dep_code", "arr_code").distinct().toDF(*PAIR), PAIR, "anti")
     )
     searched = (
         searches.groupBy("depcity", "arrcity")
@@ -38,4 +40,4 @@ def pairs_without_direct_trips(legs: DataFrame, searches: DataFrame) -> DataFram
 def direct_route_opportunities(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs of airports that passengers only ever travel by changing planes."""
     data = open_datasets(spark, source)
-    return pairs_without_direct_trips(data.legs, data.searches)
+    return pairs_without_direct_trips(data.legs, data.sources.legs, data.searches)

@@ -4,13 +4,15 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerotally.plans.funnel.time_to_order import search_to_order_curve
 from aerotally.plans.funnel.visits import search_sessions
-from aerotally.plans.orders.fare_index import monthly_fare_index
+from aerotally.plans.orders.fare_index import like_for_like_fares, monthly_fare_index
 from aerotally.plans.quality.lookup_repairs import airport_lookup_repairs
 from aerotally.plans.searches.bursts import heavy_searchers
 from aerotally.plans.searches.monthly_ranks import monthly_destination_ranks
+from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.trips.double_bookings import overlapping_bookings
 from aerotally.plans.trips.hub_flows import transfer_flows
 from aerotally.plans.trips.layovers import transfer_layovers
@@ -31,6 +33,11 @@ def test_a_pair_is_an_opportunity_until_somebody_flies_it_direct(spark, tables):
     assert rows_of(direct_route_opportunities(spark, tables(legs=[leg(2)]))) == []
 
 
+def test_a_nonstop_leg_of_a_round_trip_is_a_direct_flight_too(spark, tables):
+    source = tables(orders=[order(1), order(2, triptype="RT")], legs=[*via_hub(1), leg(2)])
+    assert rows_of(direct_route_opportunities(spark, source)) == []
+
+
 def test_the_median_layover_of_an_even_count_is_the_mean_of_the_middle_two(spark, tables):
     hurried = leg(2, "HUB", "BBB", tripsequency=2, dep_time=at(days=10, hours=2, minutes=59))
     source = tables(orders=[order(1), order(2)], legs=[*via_hub(1), leg(2, "AAA", "HUB"), hurried])
@@ -79,15 +86,29 @@ def test_a_move_to_dearer_routes_raises_the_typical_fare_but_not_the_index(spark
     legs = [leg(1, create_time=may, **route) for route in (near, near, near, far)]
     legs += [leg(1, **route) for route in (near, far, far, far)]
     assert rows_of(monthly_fare_index(spark, tables(orders=[order(1)], legs=legs))) == [
-        (date(2024, 5, 1), 4, *map(pytest.approx, (200, 200, 1))),
-        (date(2024, 6, 1), 4, *map(pytest.approx, (800, 800, 1))),
+        (date(2024, 5, 1), 4, *map(pytest.approx, (200, 200, 1)), 0),
+        (date(2024, 6, 1), 4, *map(pytest.approx, (800, 800, 1)), 2),
     ]
 
 
 def test_dearer_fares_on_the_same_route_raise_the_index(spark, tables):
     legs = [leg(1, create_time=datetime(2024, 5, 1), price=Decimal(125)), leg(1)]
     index = monthly_fare_index(spark, tables(orders=[order(1)], legs=legs)).select("price_index")
-    assert rows_of(index) == [(pytest.approx(0.5),), (pytest.approx(2),)]
+    assert rows_of(index) == [(pytest.approx(1),), (pytest.approx(4),)]
+
+
+def test_doubling_one_months_prices_doubles_its_index_and_nothing_else(spark, sample):
+    march, legs = date(2024, 3, 1), open_datasets(spark, sample).legs
+    factor = F.when(F.trunc("create_time", "month") == F.lit(march), 2).otherwise(1)
+    before, after = [
+        rows_of(like_for_like_fares(rows).select("booking_month", "route_mix_fare", "price_index"))
+        for rows in (legs, legs.withColumn("price", F.col("price") * factor))
+    ]
+    assert march in [month for month, _, _ in before]
+    assert after == [
+        (month, pytest.approx(mix), pytest.approx(index * (2 if month == march else 1)))
+        for month, mix, index in before
+    ]
 
 
 def test_a_searcher_counts_on_the_order_curve_only_while_they_could_be_watched(spark, tables):
@@ -98,8 +119,20 @@ def test_a_searcher_counts_on_the_order_curve_only_while_they_could_be_watched(s
         orders=[order(number, user_id=number) for number in (1, 2, 3)],
         legs=[leg(1), leg(2, create_time=at(days=5)), leg(3, create_time=at(days=-1))],
     )
-    curve = search_to_order_curve(spark, source, as_of=date(2024, 6, 30)).drop("search_month")
-    assert rows_of(curve) == [(0, 4, 1, 0.25), (2, 3, 0, 0.25), (5, 2, 1, 0.625), (29, 1, 0, 0.625)]
+    june = [(0, 4, 1, 0.25), (2, 3, 0, 0.25), (5, 2, 1, 0.625), (29, 1, 0, 0.625)]
+    assert rows_of(search_to_order_curve(spark, source, as_of=date(2024, 6, 30))) == [
+        (date(2023, 1, 1), 546, 1, 0, 0.0),
+        *[(date(2024, 6, 1), *point) for point in june],
+    ]
+
+
+def test_the_order_curve_sees_orders_of_any_age(spark, tables):
+    source = tables(
+        searches=[search(dt="2022-09-01")],
+        orders=[order(1, dt="2022-09-04")],
+        legs=via_hub(1, create_time=datetime(2022, 9, 4)),
+    )
+    assert rows_of(search_to_order_curve(spark, source)) == [(date(2022, 9, 1), 3, 1, 1, 1.0)]
 
 
 def test_a_visit_is_booked_up_to_half_an_hour_after_its_last_search(spark, tables):
