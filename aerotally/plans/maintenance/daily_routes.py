@@ -31,18 +31,19 @@ def daily_route_searches(
 ) -> DataFrame:
     """Load ``days``, by default all, into the table of daily route searches, and return all of it.
 
-    Other days are neither read nor touched, and one of ``days`` that has no searches any more is
-    emptied. A load of all days also quarantines the searches that belong to none.
+    Other days are neither read nor touched, and a loaded day that has no searches any more is
+    emptied. A load of all days covers the stored ones too, and quarantines the searches that belong
+    to no day.
     """
     searches = open_datasets(spark, source).searches
     folder = OutputFolder(spark, output)
     if days is None:
         undated = searches.where(F.col("search_day").isNull()).drop("search_day")
         folder.write(QUARANTINE_TABLE, undated)
-        emptied = set()
+        days = [date.fromisoformat(day) for day in folder.partitions(ROUTES_TABLE, "search_day")]
     else:
         searches = searches.where(F.col("dt").isin([day.isoformat() for day in days]))
-        emptied = set(days) - set(searches.agg(F.collect_set("search_day")).first()[0])
+    emptied = set(days) - set(searches.agg(F.collect_set("search_day")).first()[0]) if days else ()
     routes = searches_per_day_and_route(searches)
     folder.write_partitions(ROUTES_TABLE, routes, by=["search_day"])
     for day in emptied:

@@ -7,6 +7,7 @@ from aerotally.functions.cells import AMOUNT, COUNTER, MOMENT
 from aerotally.operators.joins import join_summary
 from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.keyed_table import KeyedTable
+from aerotally.sinks.ledger import apply_what_is_new
 from aerotally.sources import open_sources
 
 TYPED_TABLE = "typed_leg_feed"
@@ -51,12 +52,13 @@ def leg_feed_load(spark: SparkSession, source: str, *, output: str | None = None
 def leg_feed_replace(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Apply rebookings: give every order in the feed the legs of its newest delivery.
 
-    The first run copies the leg table to ``output``; from then on only the orders in the feed
-    are written. Returns the whole table.
+    The first run copies the leg table to ``output``; from then on only the orders with a delivery
+    that is new since the last run are written. Returns the whole table.
     """
     sources = open_sources(spark, source)
-    path = OutputFolder(spark, output).path_of(LEGS_TABLE)
-    table = KeyedTable(spark, path, sources.legs.schema, keys=["order_id"])
+    folder = OutputFolder(spark, output)
+    table = KeyedTable(spark, folder.path_of(LEGS_TABLE), sources.legs.schema, keys=["order_id"])
     table.create_if_missing(sources.legs)
-    table.replace(type_cells(newest_deliveries(sources.leg_feed)))
+    newest = type_cells(newest_deliveries(sources.leg_feed))
+    apply_what_is_new(folder, LEGS_TABLE, newest, "delivery_id", table.replace)
     return table.read()

@@ -1,13 +1,16 @@
 """Applying the change log to the order headers, and to the legs staged from them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.operators.ranking import last_per_group
 from aerotally.plans.staging.datasets import open_datasets
 from aerotally.plans.staging.legs import bought_international_legs
-from aerotally.sinks.folder import OutputFolder, materialize
+from aerotally.sinks.folder import OutputFolder
 from aerotally.sinks.keyed_table import KeyedTable
+from aerotally.sinks.ledger import apply_what_is_new
 from aerotally.sources import open_sources
 
 ORDERS_TABLE = "airline_orders"
@@ -40,34 +43,48 @@ def order_changes_merge(
 ) -> DataFrame:
     """Merge inserts, updates and deletes into the order headers, and quarantine other changes.
 
-    The first run copies the header table to ``output``; from then on only changed orders are
-    written. Returns the whole table.
+    The first run copies the header table to ``output``; from then on only the orders that have
+    changed since the last run are written. Returns the whole table.
     """
     sources = open_sources(spark, source)
     folder = OutputFolder(spark, output)
-    folder.write(QUARANTINE_TABLE, sources.changes.where(~is_valid_change()))
+    _quarantine(folder, sources.changes.where(~is_valid_change()))
     table = KeyedTable(spark, folder.path_of(ORDERS_TABLE), sources.orders.schema, ["order_id"])
     table.create_if_missing(sources.orders)
-    table.replace(newest_changes(sources.changes), deleted=is_delete())
+    merge = partial(table.replace, deleted=is_delete())
+    apply_what_is_new(folder, ORDERS_TABLE, newest_changes(sources.changes), "change_id", merge)
     return table.read()
 
 
+def _quarantine(folder: OutputFolder, rejected: DataFrame) -> None:
+    """Write the rejected changes, unless the quarantine already holds them all."""
+    if (
+        not folder.is_complete(QUARANTINE_TABLE)
+        or not rejected.exceptAll(folder.read(QUARANTINE_TABLE, rejected.schema)).isEmpty()
+    ):
+        folder.write(QUARANTINE_TABLE, rejected)
+
+
 def international_legs_update(
     spark: SparkSession, source: str, *, output: str | None = None
 ) -> DataFrame:
     """Bring the staged legs up to date with the change log, recomputing only changed orders.
 
-    The first run stages the legs from the headers as filed. Returns the whole table.
+    The first run stages the legs from the headers as filed; later ones write only the orders that
+    have changed since. Returns the whole table.
     """
     data = open_datasets(spark, source)
-    path = OutputFolder(spark, output).path_of(LEGS_TABLE)
-    table = KeyedTable(spark, path, data.legs.schema, keys=["order_id"])
+    folder = OutputFolder(spark, output)
+    table = KeyedTable(spark, folder.path_of(LEGS_TABLE), data.legs.schema, keys=["order_id"])
     table.create_if_missing(data.legs)
 
-    # Once stored, the changes have a known size, and if it is small the legs need no shuffle.
-    newest = materialize(newest_changes(data.sources.changes))
-    new_legs = bought_international_legs(newest.where(~is_delete()), data.sources.legs)
-    # An order that was deleted or is no longer bought has no new legs to displace its old ones.
-    cleared = newest.select("order_id", F.lit(True).alias("cleared"))
-    table.replace(new_legs.unionByName(cleared, allowMissingColumns=True), deleted=F.col("cleared"))
+    def restage(changes: DataFrame) -> None:
+        new_legs = bought_international_legs(changes.where(~is_delete()), data.sources.legs)
+        # An order that was deleted or is no longer bought has no new legs to displace its old ones.
+        cleared = changes.select("order_id", F.lit(True).alias("cleared"))
+        rows = new_legs.unionByName(cleared, allowMissingColumns=True)
+        table.replace(rows, deleted=F.col("cleared"))
+
+    newest = newest_changes(data.sources.changes)
+    apply_what_is_new(folder, LEGS_TABLE, newest, "change_id", restage)
     return table.read()

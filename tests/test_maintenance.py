@@ -25,10 +25,23 @@ def test_an_update_survives_a_stop_and_never_rewrites_other_orders(spark, awkwar
     (base,) = Path(output).glob("*/*-base")
     base_before = files_in(base)
 
-    for _ in range(2):
-        assert_as_defined(JOBS[name](spark, awkward, output=output), name, awkward)
+    assert_as_defined(JOBS[name](spark, awkward, output=output), name, awkward)
     assert files_in(base) == base_before
 
+    up_to_date = files_in(output)
+    assert_as_defined(JOBS[name](spark, awkward, output=output), name, awkward)
+    assert files_in(output) == up_to_date
+
+
+def test_a_merge_writes_only_the_orders_with_a_newer_change(spark, tables, output):
+    source = tables(orders=[order(1), order(2)], changes=[change(1, "U", 5), change(2, "U", 5)])
+    order_changes.order_changes_merge(spark, source, output=output)
+    tables(changes=[change(1, "U", 1), change(2, "U", 9), change(3, "I", -500)])
+    order_changes.order_changes_merge(spark, source, output=output)
+
+    newest = max(Path(output, order_changes.ORDERS_TABLE).iterdir())
+    assert rows_of(spark.read.parquet(str(newest)).select("order_id")) == [(2,), (3,)]
+
 
 def test_later_runs_apply_what_was_added_to_the_change_log(spark, tables, output):
     def staged_after(*changes: dict) -> list[tuple]:
@@ -113,3 +126,4 @@ def test_reloading_a_day_that_has_lost_its_searches_empties_it(spark, tmp_path,
     load("whole", ["2024-06-01", "2024-06-02"])
     assert load("purged", [], days=[second]) == [(first, 1)]
     assert load("restored", ["2024-06-02"], days=[second]) == [(first, 1), (second, 1)]
+    assert load("shrunk", ["2024-06-02"]) == [(second, 1)]
