@@ -48,8 +48,8 @@ class MetricStore(ABC):
         """Remove all rows under ``keys``."""
 
     def count(self, key: str) -> int:
-        """How many rows are stored under ``key``."""
-        return self.read().where(F.col("keyv") == key).count()
+        """How many rows are stored under exactly ``key``. Bytes compare alike in any collation."""
+        return self.read().where(F.encode("keyv", "UTF-8") == F.lit(key.encode())).count()
 
 
 class FolderMetricStore(MetricStore):
@@ -81,8 +81,8 @@ class JdbcMetricStore(MetricStore):
     """A store in an existing table of the database at ``url``, such as the dashboard's MySQL.
 
     Spark's JDBC writer can neither delete nor commit across tasks. There is only one entry per
-    metric, so entries go through a single connection, in one transaction. Keys are matched by
-    the database, under the collation of its column.
+    metric, so entries go through a single connection, in one transaction. Keys are matched
+    exactly, whatever the collation of their column.
     """
 
     def __init__(self, spark: SparkSession, url: str):
@@ -112,7 +112,24 @@ class JdbcMetricStore(MetricStore):
                 self._delete(connection, key)
 
     def _delete(self, connection: JavaObject, key: str) -> None:
-        _execute(connection, f"DELETE FROM {self.table} WHERE keyv = ?", key)
+        """Delete the rows of exactly ``key``.
+
+        A database may ignore case or trailing spaces, and dialects differ in how to prevent that.
+        So the other rows that it matches are read first, and put back in the same transaction.
+        """
+        matching = f"FROM {self.table} WHERE keyv = ?"
+        with closing(connection.prepareStatement(f"SELECT * {matching} FOR UPDATE")) as select:
+            select.setString(1, key)
+            rows = select.executeQuery()
+            columns = range(1, rows.getMetaData().getColumnCount() + 1)
+            look_alikes = []
+            while rows.next():
+                if rows.getString("keyv") != key:
+                    look_alikes.append([rows.getObject(column) for column in columns])
+        _execute(connection, f"DELETE {matching}", key)
+        put_back = f"INSERT INTO {self.table} VALUES ({', '.join('?' * len(columns))})"
+        for row in look_alikes:
+            _execute(connection, put_back, *row)
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -130,10 +147,10 @@ class JdbcMetricStore(MetricStore):
                 raise
 
 
-def _execute(connection: JavaObject, statement: str, *values: str) -> None:
+def _execute(connection: JavaObject, statement: str, *values: object) -> None:
     with closing(connection.prepareStatement(statement)) as prepared:
         for position, value in enumerate(values, start=1):
-            prepared.setString(position, value)
+            prepared.setObject(position, value)
         prepared.executeUpdate()
 
 

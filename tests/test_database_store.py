@@ -22,7 +22,9 @@ def url(spark, configure, tmp_path) -> str:
     address = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     # Derby keeps each user's tables in a schema of their own. The user is made up for the test.
     configure({f"{JDBC_SETTINGS}table": "figures", f"{JDBC_SETTINGS}user": "analyst"})
-    new_database = java.sql.DriverManager.getConnection(f"{address};create=true;user=analyst")
+    # Like many databases, this one ignores case and trailing spaces when it compares text.
+    options = "create=true;user=analyst;territory=en_US;collation=TERRITORY_BASED:PRIMARY"
+    new_database = java.sql.DriverManager.getConnection(f"{address};{options}")
     with closing(new_database) as connection:
         statement = connection.createStatement()
         statement.execute("CREATE TABLE figures (keyv VARCHAR(40) NOT NULL, payload VARCHAR(2000))")
@@ -64,3 +66,12 @@ def test_keys_can_be_counted_and_deleted(spark, url):
 
     store.delete("search_arrcity", "never stored")
     assert rows_of(store.read()) == [("hotels", None)]
+
+
+def test_keys_that_only_the_database_takes_for_the_same_stay(spark, url):
+    store = JdbcMetricStore(spark, url)
+    store.delete("search_arrcity", "hotels")
+    for entry in [("OBRT", None), ("obrt ", "padded"), ("obrt", "old"), ("obrt", "new")]:
+        store.replace(spark.createDataFrame([entry], "keyv string, payload string").coalesce(1))
+    assert rows_of(store.read()) == [("OBRT", None), ("obrt", "new"), ("obrt ", "padded")]
+    assert store.count("obrt") == 1
