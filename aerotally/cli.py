@@ -19,10 +19,13 @@ def day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
+IN_CATALOG = "catalog:<database>[,<table>=<name>...]"
+
 OPTIONS = {
-    "output": {"help": "folder for the job's tables; a new one in the shared folder if left out"},
-    "store": {"help": "folder or JDBC URL of the metric store"},
-    "staging": {"help": "folder for the staging tables"},
+    # In a folder of its own making, a run would publish to nobody and could never be resumed.
+    "output": {"required": True, "help": "folder for the job's tables"},
+    "store": {"required": True, "help": "folder or JDBC URL of the metric store"},
+    "staging": {"help": f"folder for the staging tables, or {IN_CATALOG}"},
     # A scheduled run must not fall back on a fixed day unnoticed.
     "as_of": {"type": day, "required": True, "help": "the day to report on: yyyy-MM-dd or 'today'"},
     "days": {"type": day, "nargs": "+", "help": "the days to load; all if left out"},
@@ -34,7 +37,6 @@ OPTIONS = {
     "factor": {"type": int, "help": "how many times off the median an outlier is"},
     "threshold": {"type": int, "help": "searches within an hour that make a burst"},
     "tight_minutes": {"type": int, "help": "layovers below this are tight"},
-    "salts": {"type": int, "help": "over how many tasks any order's legs are spread at least"},
     "segments": {"type": int, "help": "number of segments"},
     "min_share": {"type": float, "help": "share of all searches that makes a route frequent"},
 }
@@ -48,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("source", help="folder of the input tables, or catalog:<database>")
+        command.add_argument("source", help=f"folder of the input tables, or {IN_CATALOG}")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name == "pace":

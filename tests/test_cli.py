@@ -18,23 +18,34 @@ from tests.support.tables import leg, order
 def test_every_job_is_a_subcommand_with_help():
     parser = build_parser()
     for name, job in JOBS.items():
-        day = ["--as-of", "today"] if "as_of" in inspect.signature(job).parameters else []
-        assert parser.parse_args([name, "tables", *day]).job == name
+        needed = {"as_of": "--as-of=today", "store": "--store=here", "output": "--output=there"}
+        given = [needed[option] for option in inspect.signature(job).parameters if option in needed]
+        assert parser.parse_args([name, "tables", *given]).job == name
     assert "dashboard_refresh" in parser.format_help()
 
 
 def test_a_job_that_reports_on_a_day_has_to_be_told_which(capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["dashboard_refresh", "tables"])
+        build_parser().parse_args(["dashboard_refresh", "tables", "--store", "here"])
     assert "required: --as-of" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("job", "option"), [("price_bands", "--store"), ("stream_order_upsert", "--output")]
+)
+def test_a_job_that_writes_has_to_be_told_where(capsys, job, option):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "tables"])
+    assert f"required: {option}" in capsys.readouterr().err
+
+
 def test_options_are_typed():
     parser = build_parser()
-    reload = parser.parse_args(["daily_route_searches", "tables", "--days", "2024-06-01"])
+    places = ["tables", "--output", "there"]
+    reload = parser.parse_args(["daily_route_searches", *places, "--days", "2024-06-01"])
     assert reload.days == [date(2024, 6, 1)]
     with pytest.raises(SystemExit):
-        parser.parse_args(["order_paths", "tables", "--as-of", "2024-02-30"])
+        parser.parse_args(["order_paths", *places, "--as-of", "2024-02-30"])
 
 
 def test_a_stream_takes_its_pace_and_saves_its_result(spark, awkward, output):
