@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerotally.llm.batches import expand, flat_map, value_udf
-from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, same, with_fields
+from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, with_fields
 from aerotally.llm.scratch import store
 from aerotally.llm.spans import SPANS, equal_runs, merged
 from aerotally.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton, build_automaton
@@ -104,11 +104,14 @@ def _route(passages: DataFrame, gram: int, window: int, scratch: OutputFolder) -
     block = F.xxhash64("first.doc_id", "first.variant", F.floor(first_word / BLOCK_WORDS))
     route = F.struct("start", "stop", block.alias("block"), "is_first")
     routes = repeated.groupBy(*PASSAGE).agg(F.sort_array(F.collect_set(route)).alias("routes"))
-    routes = store(routes, scratch, "routes")
+    passage = F.struct(*PASSAGE).alias("passage")
+    routes = store(routes.select(passage, "routes"), scratch, "routes")
     scratch.drop("fingerprints")
 
+    # A row that is repeated a million times must enter its shard only once.
+    texts = passages.select(passage, "text").dropDuplicates(["passage"])
     parts = flat_map(
-        attach(passages, routes, same(*PASSAGE), "inner"),
+        texts.join(routes, "passage").select("passage.*", "text", "routes"),
         partial(_split_by_route, window),
         ["offset", "text", "routes"],
         "offset int, block long, is_reference boolean, words int, text binary",
