@@ -5,9 +5,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerotally import files
 from aerotally.llm.batches import prepare_for_texts
 from aerotally.llm.byte_bpe import Vocabulary, build_vocabulary, read_ranks
 from aerotally.sources import open_sources
+from aerotally.sources.reader import FolderSources
 from aerotally.sources.schemas import Table
 
 DOCUMENTS = Table(
@@ -21,9 +23,17 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    """The whole of ``table`` from a folder or from ``catalog:<database>``."""
+    """The whole of ``table`` from a folder or from ``catalog:<database>``.
+
+    Documents that come as one file are dealt over all cores. Such a file is often one row group,
+    which a single task would have to work through.
+    """
     prepare_for_texts(spark)
-    return open_sources(spark, source).read(table)
+    sources = open_sources(spark, source)
+    rows, path = sources.read(table), files.join(source, f"{table.name}.parquet")
+    if table is DOCUMENTS and isinstance(sources, FolderSources) and files.is_file(spark, path):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def load_vocabulary(folder: str | None = None) -> Vocabulary:
