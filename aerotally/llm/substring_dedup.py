@@ -18,12 +18,13 @@ read where they lie. Any further shard is sent to the tasks that hold its visito
 """
 
 import math
+import pickle
+import zlib
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -168,18 +169,22 @@ def _busiest(loads: DataFrame, budget: int) -> list[int]:
 
 
 def _stream_by_broadcast(routed: DataFrame, window: int) -> DataFrame:
+    """Build the automata in tasks and broadcast them, packed until a task first needs one."""
+
     def build(reference: pa.Table) -> pa.Table:
-        packed = cloudpickle.dumps(tuple(build_automaton(reference["text"].to_pylist())))
+        automaton = build_automaton(reference["text"].to_pylist())
+        packed = zlib.compress(pickle.dumps(tuple(automaton)), zlib.Z_BEST_SPEED)
         return pa.table({"shard": reference["shard"][:1], "automaton": [packed]})
 
     reference = routed.where("is_reference").select("shard", "text")
     built = reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary")
-    automata = routed.sparkSession.sparkContext.broadcast(
-        {shard: cloudpickle.loads(packed) for shard, packed in built.collect()}
-    )
+    shared = routed.sparkSession.sparkContext.broadcast(dict(built.collect()))
+    automata: dict[int, SuffixAutomaton] = {}
 
-    def match(shard: int, offset: int, text: bytes) -> tuple:
-        return _match(SuffixAutomaton(*automata.value[shard]), window, offset, text)
+    def match(shard: int, offset: int, text: bytes) -> list[tuple]:
+        if shard not in automata:
+            automata[shard] = SuffixAutomaton(*pickle.loads(zlib.decompress(shared.value[shard])))
+        return _match(automata[shard], window, offset, text)
 
     visitors = routed.where(~F.col("is_reference"))
     return flat_map(visitors, match, ["shard", "offset", "text"], OUTCOME, DOCUMENT)
