@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.llm.frames import text_bytes
-from aerotally.operators.joins import join_summary
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -18,9 +17,9 @@ def labelled_sample(
     """The ``doc_id``, ``label`` and whole ``text``, as bytes, of at most ``rows`` documents.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either teach nothing. With
-    ``per_label`` the bound holds for each label. The choice goes by a hash of the id, so it is the
-    same on every run, and is made before any text is read. An id counts once, with its smallest
-    label and its smallest text.
+    ``per_label`` the bound holds for each label, and the caller must have bounded their number. The
+    choice goes by a hash of the id, so it is the same on every run, and is made before any text is
+    read. An id counts once, with its smallest label and its smallest text.
     """
     known = (
         labels.where(F.col("label").isNotNull())
@@ -31,7 +30,7 @@ def labelled_sample(
     luck = F.xxhash64("doc_id") / 2.0**64 + 0.5
     if per_label:
         # Thinning to about twice the bound keeps a common label from being sorted in one task.
-        sized = join_summary(known, known.groupBy("label").count(), "label")
+        sized = known.join(F.broadcast(known.groupBy("label").count()), "label")
         place = F.row_number().over(Window.partitionBy("label").orderBy(luck, "doc_id"))
         thinned = sized.where(luck * F.col("count") <= 2 * rows + 20)
         chosen = thinned.select("doc_id", "label", place.alias("place"))
