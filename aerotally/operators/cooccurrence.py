@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A task multiplies this many baskets by this many items at a time, which bounds its memory.
+# A task holds this many baskets against all their items, and multiplies this many items at a time.
+# That is 32 kB for each distinct item, so the vocabulary has to be small.
 BASKETS_PER_TILE = 4096
 ITEMS_PER_TILE = 512
 
@@ -27,8 +28,8 @@ def cooccurrence(owned: DataFrame, weight: Column | None = None) -> DataFrame:
     A basket weighs 1 unless ``weight`` says otherwise. An item also pairs with itself.
 
     This is the product of the basket-by-item matrix with itself. Each task multiplies its own
-    baskets and Spark adds up the partial products, so the pairs within a basket are never
-    spelled out as rows, and a basket that holds every item costs no more than any other.
+    baskets and Spark adds up the partial products, so a pair is a row per task rather than per
+    basket. The result still has a row for every two items that share a basket.
     """
     weight = F.lit(1) if weight is None else weight
     products = owned.select("items", weight.cast("double").alias("weight")).mapInArrow(

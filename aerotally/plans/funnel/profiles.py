@@ -8,12 +8,9 @@ from aerotally.plans.staging.datasets import open_datasets
 
 
 def user_activity(legs: DataFrame, searches: DataFrame) -> DataFrame:
-    """One row per id that is a searching device or a buyer, with figures about both sides.
-
-    Spark computes only the columns that a caller goes on to use.
-    """
+    """One row per id that is a searching device or a buyer, with figures about both sides."""
     users = _searching(searches).join(_buying(legs), "user_id", "full")
-    return users.fillna(0, ["searches", "destinations", "orders"])
+    return users.fillna(0, ["searches", "orders"])
 
 
 def _searching(searches: DataFrame) -> DataFrame:
@@ -29,7 +26,6 @@ def _searching(searches: DataFrame) -> DataFrame:
     favourite_first = F.struct(F.col("arrcity").isNull(), -F.col("searches"), "arrcity")
     return destinations.groupBy("user_id").agg(
         F.sum("searches").alias("searches"),
-        F.count("arrcity").alias("destinations"),
         F.min("first_search_day").alias("first_search_day"),
         F.max("last_search_day").alias("last_search_day"),
         F.min(favourite_first)["arrcity"].alias("top_destination"),
@@ -51,4 +47,4 @@ def _buying(legs: DataFrame) -> DataFrame:
 def user_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Give one row per user that joins search behaviour with international purchases."""
     data = open_datasets(spark, source)
-    return user_activity(data.legs, data.searches).drop("destinations")
+    return user_activity(data.legs, data.searches)
