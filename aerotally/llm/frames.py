@@ -59,6 +59,15 @@ def attach(
     return joined.withColumns(added).drop(name)
 
 
+def join_once(rows: DataFrame, key: Column, found: DataFrame, on: str) -> DataFrame:
+    """One of ``rows`` for each struct ``key`` in the column ``on`` of ``found``, joined to it.
+
+    With the very type of that column, one shuffle serves both to drop repeats and to join.
+    """
+    keyed = rows.withColumn(on, key.cast(found.schema[on].dataType))
+    return keyed.dropDuplicates([on]).join(found, on).drop(on)
+
+
 def same(*names: str) -> dict[str, Column]:
     """The key for ``attach`` where both tables have the columns ``names``."""
     return {name: F.col(name) for name in names}

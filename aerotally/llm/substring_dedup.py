@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerotally.llm.batches import expand, flat_map, value_udf
-from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, with_fields
+from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, join_once, with_fields
 from aerotally.llm.scratch import store
 from aerotally.llm.spans import SPANS, equal_runs, merged
 from aerotally.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton, build_automaton
@@ -110,9 +110,8 @@ def _route(passages: DataFrame, gram: int, window: int, scratch: OutputFolder) -
     scratch.drop("fingerprints")
 
     # A row that is repeated a million times must enter its shard only once.
-    texts = passages.select(passage, "text").dropDuplicates(["passage"])
     parts = flat_map(
-        texts.join(routes, "passage").select("passage.*", "text", "routes"),
+        join_once(passages, passage, routes, "passage"),
         partial(_split_by_route, window),
         ["offset", "text", "routes"],
         "offset int, block long, is_reference boolean, words int, text binary",
