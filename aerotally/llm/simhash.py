@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.anchor_points import close_links
 from aerotally.llm.batches import value_udf
-from aerotally.llm.frames import DOCUMENT, document_key, identified, spare_name
+from aerotally.llm.frames import DOCUMENT, document_key, identified, join_once, spare_name
 from aerotally.llm.scratch import store
 from aerotally.operators.components import connected_components
 from aerotally.operators.joins import join_summary
@@ -50,8 +50,7 @@ def drop_near_duplicates(
     first = F.min_by(F.struct(*DOCUMENT), F.struct(F.isnull("doc_id"), *DOCUMENT))
     kept = store(members.groupBy("component").agg(first.alias(name)).select(name))
     key = F.struct(*[value.alias(field) for field, value in document_key().items()])
-    distinct = docs.withColumn(name, key).dropDuplicates([name])
-    return distinct.join(kept, name, "left_semi").drop(name)
+    return join_once(docs, key, kept, name)
 
 
 def fingerprint(shingle_words: int, text: bytes) -> int:
