@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from aerotally.concurrency import side_by_side
 from aerotally.plans.dashboard.catalog import METRICS
+from aerotally.plans.dashboard.metric import Metric
 from aerotally.plans.staging.datasets import STAGING_TABLES, Datasets, StagedDatasets
 from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
@@ -25,26 +25,19 @@ log = logging.getLogger(__name__)
 
 DASHBOARD_SOURCES = (ORDERS, LEGS, SEARCHES, AIRPORTS)
 EXPORT_TABLE = "metrics"
-CONCURRENT_METRICS = 4
 
 
-def side_by_side(plans: Iterable[DataFrame]) -> list[DataFrame]:
-    """Compute small results, so that the short last stages of one do not leave the cluster idle.
+def metric_entries(data: Datasets, keys: Iterable[str]) -> DataFrame:
+    """A row of ``keyv`` and JSON ``payload`` for each of the metrics under ``keys``.
 
-    Each is submitted as soon as ``plans`` yields it, which is when its staging tables are written.
+    The metrics run side by side, and each waits only for the staging tables that it reads.
     """
-    with ThreadPoolExecutor(CONCURRENT_METRICS) as pool:
-        results = [
-            pool.submit(inheritable_thread_target(plan.sparkSession)(checkpoint), plan)
-            for plan in plans
-        ]
-    return [result.result() for result in results]
 
+    def entry(metric: Metric) -> DataFrame:
+        return checkpoint(metric.entry(metric.compute(data)))
 
-def metric_entries(data: Datasets, keys: Iterable[str]) -> DataFrame:
-    """A row of ``keyv`` and JSON ``payload`` for each of the metrics under ``keys``."""
-    entries = side_by_side(METRICS[key].entry(METRICS[key].compute(data)) for key in keys)
-    return reduce(DataFrame.unionByName, entries)
+    steps = [partial(entry, METRICS[key]) for key in keys]
+    return reduce(DataFrame.unionByName, side_by_side(data.sources.spark, steps))
 
 
 def open_dashboard_sources(spark: SparkSession, source: str) -> Sources:

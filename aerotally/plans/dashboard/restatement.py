@@ -1,19 +1,21 @@
 """Republishing the dashboard from corrected orders, with every figure before and after."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.concurrency import computed_once, side_by_side
 from aerotally.plans.dashboard.catalog import METRICS, SEARCHED_DESTINATIONS, SEARCHED_ORIGINS
-from aerotally.plans.dashboard.refresh import open_dashboard_sources, side_by_side
+from aerotally.plans.dashboard.refresh import open_dashboard_sources
 from aerotally.plans.maintenance.leg_feed import leg_feed_replace
 from aerotally.plans.maintenance.order_changes import order_changes_merge
 from aerotally.plans.staging.datasets import LEGS_TABLE, StagedDatasets
 from aerotally.plans.staging.legs import bought_international_legs
+from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
 from aerotally.sinks.folder import OutputFolder, scratch_folder
 from aerotally.sinks.metric_store import open_store
@@ -27,13 +29,17 @@ SEARCH_ONLY = (SEARCHED_DESTINATIONS.key, SEARCHED_ORIGINS.key)
 
 @dataclass
 class CorrectedDatasets(StagedDatasets):
-    """The datasets with other legs, from which everything about orders derives."""
+    """The datasets with other legs, from which everything about orders derives.
 
-    corrected_legs: DataFrame = field(kw_only=True)
+    The two ``corrections`` are jobs that return the corrected headers and the corrected legs.
+    """
+
+    corrections: Sequence[Callable[[], DataFrame]] = field(kw_only=True)
 
-    @cached_property
+    @computed_once
     def legs(self) -> DataFrame:
-        return self.staging.write(LEGS_TABLE, self.corrected_legs)
+        orders, legs = side_by_side(self.sources.spark, self.corrections)
+        return self.staging.write(LEGS_TABLE, bought_international_legs(orders, legs))
 
 
 def compare_figures(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,24 +74,29 @@ def dashboard_restatement(
     """
     sources = open_dashboard_sources(spark, source)
     folder = OutputFolder(spark, output)
-    legs = bought_international_legs(
-        order_changes_merge(spark, source, output=folder.path),
-        leg_feed_replace(spark, source, output=folder.path),
-    )
+    jobs = order_changes_merge, leg_feed_replace
+    corrections = [partial(job, spark, source, output=folder.path) for job in jobs]
     filed = StagedDatasets(sources, as_of, lookback_months, staging=scratch_folder(spark))
     corrected = CorrectedDatasets(
-        sources, as_of, lookback_months, staging=scratch_folder(spark), corrected_legs=legs
+        sources, as_of, lookback_months, staging=scratch_folder(spark), corrections=corrections
     )
-    before = _results(filed, list(METRICS))
-    after = before | _results(corrected, [key for key in METRICS if key not in SEARCH_ONLY])
+    movable = [key for key in METRICS if key not in SEARCH_ONLY]
+    before, moved = side_by_side(
+        spark, [partial(_results, filed, list(METRICS)), partial(_results, corrected, movable)]
+    )
+    after = before | moved
 
-    entries = side_by_side(METRICS[key].entry(result.coalesce(1)) for key, result in after.items())
+    plans = [METRICS[key].entry(result.coalesce(1)) for key, result in after.items()]
+    entries = side_by_side(spark, [partial(checkpoint, plan) for plan in plans])
     open_store(sources, store).replace(single_quoted(reduce(DataFrame.unionByName, entries)))
     return folder.write(REPORT_TABLE, compare_figures(before, after))
 
 
 def _results(data: StagedDatasets, keys: list[str]) -> dict[str, DataFrame]:
-    results = side_by_side(METRICS[key].compute(data) for key in keys)
+    def result(key: str) -> DataFrame:
+        return checkpoint(METRICS[key].compute(data))
+
+    results = side_by_side(data.sources.spark, [partial(result, key) for key in keys])
     data.drop_large_tables()
     return dict(zip(keys, results))
 

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerotally.concurrency import computed_once
 from aerotally.functions.dates import is_recent
 from aerotally.plans.staging.legs import (
     HEADER_COLUMNS,
@@ -38,58 +38,58 @@ class Datasets:
     as_of: date = AS_OF
     lookback_months: int = LOOKBACK_MONTHS
 
-    @cached_property
+    @computed_once
     def airports(self) -> DataFrame:
         return self.sources.airports
 
-    @cached_property
+    @computed_once
     def legs(self) -> DataFrame:
         return bought_international_legs(self.sources.orders, self.sources.legs)
 
-    @cached_property
+    @computed_once
     def headers(self) -> DataFrame:
         """The headers behind the legs. How often one is repeated means nothing."""
         return bought_international_headers(self.sources.orders, self.sources.legs)
 
-    @cached_property
+    @computed_once
     def recent_legs(self) -> DataFrame:
         return self.legs.where(is_recent(self.as_of, self.lookback_months))
 
-    @cached_property
+    @computed_once
     def recent_buyers(self) -> DataFrame:
         return orders_per_buyer(self.headers.where(is_recent(self.as_of, self.lookback_months)))
 
-    @cached_property
+    @computed_once
     def orders(self) -> DataFrame:
         return hours_per_order(self.legs)
 
-    @cached_property
+    @computed_once
     def trip_hours(self) -> DataFrame:
         return self.orders.select("order_id", "ordertime")
 
-    @cached_property
+    @computed_once
     def paths(self) -> DataFrame:
         # Paths take several looks at the legs, and each would join headers and legs again.
         return reduce_to_paths(materialize(self.recent_legs.select(*PATH_INPUTS)))
 
-    @cached_property
+    @computed_once
     def stored_paths(self) -> DataFrame:
         """The paths, for a plan that reads them more than once."""
         return materialize(self.paths)
 
-    @cached_property
+    @computed_once
     def searches(self) -> DataFrame:
         return scoped_searches(self.sources.searches)
 
-    @cached_property
+    @computed_once
     def recent_searches(self) -> DataFrame:
         return self.searches.where(is_recent(self.as_of, self.lookback_months))
 
-    @cached_property
+    @computed_once
     def devices(self) -> DataFrame:
         return searches_per_device(self.searches, self.recent_buyers)
 
-    @cached_property
+    @computed_once
     def prior_searches(self) -> DataFrame:
         return searches_before_orders(self.stored_paths, self.searches)
 
@@ -100,43 +100,46 @@ class Datasets:
 
 @dataclass
 class StagedDatasets(Datasets):
-    """The datasets for a run of many metrics: what they share is stored when first needed."""
+    """The datasets for a run of many metrics: what they share is stored when first needed.
+
+    Metrics may ask from several threads. Each table is written once, as soon as its inputs are.
+    """
 
     staging: OutputFolder = field(kw_only=True)
 
-    @cached_property
+    @computed_once
     def legs(self) -> DataFrame:
         return self.staging.write(LEGS_TABLE, super().legs)
 
-    @cached_property
+    @computed_once
     def headers(self) -> DataFrame:
         return self.legs.select(*HEADER_COLUMNS)
 
-    @cached_property
+    @computed_once
     def orders(self) -> DataFrame:
         return materialize(super().orders)
 
-    @cached_property
+    @computed_once
     def trip_hours(self) -> DataFrame:
         return self.staging.write(HOURS_TABLE, super().trip_hours)
 
-    @cached_property
+    @computed_once
     def paths(self) -> DataFrame:
         return self.staging.write(PATHS_TABLE, reduce_to_paths(self.recent_legs))
 
-    @cached_property
+    @computed_once
     def stored_paths(self) -> DataFrame:
         return self.paths
 
-    @cached_property
+    @computed_once
     def devices(self) -> DataFrame:
         return materialize(super().devices)
 
-    @cached_property
+    @computed_once
     def prior_searches(self) -> DataFrame:
         return materialize(super().prior_searches)
 
-    @cached_property
+    @computed_once
     def demand(self) -> DataFrame:
         return materialize(searches_per_airport(self.searches, "depcity", "arrcity"))
 
