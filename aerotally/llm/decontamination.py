@@ -45,7 +45,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     scanned, shared = _search(docs, benchmark, window)
     found = shared.groupBy(*DOCUMENT).agg(
         F.collect_set(F.struct("start", "stop")).alias("hit_spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     found = found.withColumn("hit_spans", value_udf(merged, SPANS)("hit_spans"))
     spans = F.coalesce("hit_spans", F.array())
@@ -66,7 +66,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Every document's ``n_words``, and each window that a document shares with an item."""
+    """Every document's ``n_words``, and each shared window in it, with its ``item_ids``."""
     windows = flat_map(
         benchmark.select("item_id", text_bytes().alias("text")),
         partial(_item_windows, window),
@@ -92,7 +92,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
         (F.col("start") + shift + length).alias("stop"),
         F.slice("words", shift + 1, length).alias("words"),
     )
-    return scanned.drop("hits"), join_summary(extended, windows, ["key", "words"])
+    # Thousands of items may open with one instruction. A copy of it must not become a row for each.
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    distinct = windows.groupBy("key", "words").agg(item_ids)
+    return scanned.drop("hits"), join_summary(extended, distinct, ["key", "words"])
 
 
 def _item_windows(window: int, text: bytes) -> tuple:

@@ -63,6 +63,17 @@ def test_ten_shared_words_drop_a_document_and_nine_do_not(spark):
     assert Counter(row["doc_id"] for row in records(kept)) == Counter([1, 901, 902, 903, None])
 
 
+def test_an_instruction_of_many_items_gives_one_match_for_each_copy(spark):
+    instruction = " ".join(f"w{number}" for number in range(10))
+    items = benchmark(spark, [(number, f"{instruction} q{number}") for number in range(500)])
+    docs = documents(spark, [(number, f"{instruction} gap " * 20) for number in range(30)])
+
+    _, shared = decontamination._search(docs, items, 10)
+    assert shared.count() == 30 * 20
+    result = records(find_contamination(docs, items))
+    assert [(row["n_hit"], row["item_ids"]) for row in result] == [(200, [*range(500)])] * 30
+
+
 def test_either_table_may_be_empty(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
     assert records(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == [
