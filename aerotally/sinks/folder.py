@@ -43,8 +43,7 @@ class OutputFolder:
 
     def size(self, name: str) -> int:
         """The bytes that the table ``name`` takes."""
-        file_system, location = files.resolve(self.spark, self.path_of(name))
-        return file_system.getContentSummary(location).getLength()
+        return files.size(self.spark, self.path_of(name))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table with its columns in the order of ``schema``, even if it is split or empty."""
