@@ -21,17 +21,21 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Parquet writers normally close a row group long before it is this large.
+MAX_ROW_GROUP_BYTES = 2 << 30
+
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The whole of ``table`` from a folder or from ``catalog:<database>``.
 
     Documents that come as one file are dealt over all cores. Such a file is often one row group,
-    which a single task would have to work through.
+    which a single task would have to work through. One that is too large for that is read where it
+    lies, since Spark splits it by itself.
     """
     prepare_for_texts(spark)
     sources = open_sources(spark, source)
     rows, path = sources.read(table), files.join(source, f"{table.name}.parquet")
-    if table is DOCUMENTS and isinstance(sources, FolderSources) and files.is_file(spark, path):
+    if table is DOCUMENTS and isinstance(sources, FolderSources) and _may_not_split(spark, path):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
@@ -42,3 +46,7 @@ def load_vocabulary(folder: str | None = None) -> Vocabulary:
     if not folder:
         raise ValueError(f"Name the folder that holds {RANK_FILE}, or set TOKENIZER_DIR.")
     return build_vocabulary(read_ranks(Path(folder, RANK_FILE)))
+
+
+def _may_not_split(spark: SparkSession, path: str) -> bool:
+    return files.is_file(spark, path) and files.size(spark, path) <= MAX_ROW_GROUP_BYTES
