@@ -6,6 +6,7 @@ empty table passes through every stage.
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from aerotally.llm.scratch import store
 from aerotally.llm.simhash import drop_near_duplicates
 from aerotally.llm.tables import BENCHMARK, DOCUMENTS, load_vocabulary, read_table
 from aerotally.session import build_session
-from aerotally.sinks.folder import scratch_folder
+from aerotally.sinks.folder import OutputFolder, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,6 +98,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """What ``run`` gives, skipping the stages that an earlier call with this ``work`` finished.
+
+    Every stage's table is kept in that folder, which belongs to one corpus. A table that a stopped
+    run left half written is neither read nor removed: the next attempt is written beside it.
+    """
+    folder = OutputFolder(spark, work)
+    docs = read_table(spark, sf_dir, DOCUMENTS)
+    for name, stage in STAGES:
+        attempts = (f"{name}-{number}" for number in count())
+        table = next(one for one in attempts if folder.is_complete(one) or not folder.has(one))
+        if not folder.has(table):
+            store(stage(spark, docs, sf_dir), folder, table)
+        docs = spark.read.parquet(folder.path_of(table))
+    return docs
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, with the ``others`` in a struct, where no result column can replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
@@ -113,9 +131,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenize a corpus.")
     parser.add_argument("source", help="folder of the corpus's tables, or catalog:<database>")
     parser.add_argument("output", help="new Parquet folder for the tokenized documents")
+    parser.add_argument("--work", help="folder that keeps each stage, so that a rerun goes on")
     arguments = parser.parse_args()
+    source, work = arguments.source, arguments.work
     with build_session("corpus pipeline") as spark:
-        run(spark, arguments.source).write.parquet(arguments.output)
+        tokens = resume(spark, source, work) if work else run(spark, source)
+        tokens.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
