@@ -1,7 +1,9 @@
 """A job's output folder and the Parquet tables in it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from aerotally.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class OutputFolder:
     """A folder of named tables. Without a path, it is a new folder in the shared folder.
@@ -92,14 +96,31 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> OutputFolder:
-    """A new folder for intermediate tables, which is removed when the application ends."""
+    """A new folder for intermediate tables.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
+    """
     folder = OutputFolder(spark)
     file_system, location = files.resolve(spark, folder.path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, as soon as the block ends.
+
+    Steps that each have a scope need the scratch space of the largest of them, not of all. Write a
+    result out within the block: a DataFrame that reads those folders is of no use after it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives the loss of executors.
 
