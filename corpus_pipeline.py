@@ -6,6 +6,7 @@ empty table passes through every stage.
 """
 
 import argparse
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,9 @@ from aerotally.llm.scratch import store
 from aerotally.llm.simhash import drop_near_duplicates
 from aerotally.llm.tables import BENCHMARK, DOCUMENTS, load_vocabulary, read_table
 from aerotally.session import build_session
-from aerotally.sinks.folder import OutputFolder, scratch_folder
+from aerotally.sinks.folder import OutputFolder, scratch_folder, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     docs, previous = read_table(spark, sf_dir, DOCUMENTS), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), folder, name)
+        docs = _write_stage(stage, docs, sf_dir, folder, name)
         if previous:
             folder.drop(previous)
         previous = name
@@ -110,11 +113,19 @@ def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
         attempts = (f"{name}-{number}" for number in count())
         table = next(one for one in attempts if folder.is_complete(one) or not folder.has(one))
         if not folder.has(table):
-            store(stage(spark, docs, sf_dir), folder, table)
+            _write_stage(stage, docs, sf_dir, folder, table)
         docs = spark.read.parquet(folder.path_of(table))
     return docs
 
 
+def _write_stage(
+    stage: Stage, docs: DataFrame, sf_dir: str, folder: OutputFolder, table: str
+) -> DataFrame:
+    """Write what ``stage`` makes of ``docs``, and free the scratch tables that it needed."""
+    with scratch_scope():
+        return store(stage(docs.sparkSession, docs, sf_dir), folder, table)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, with the ``others`` in a struct, where no result column can replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
