@@ -7,9 +7,13 @@ neighbouring fingerprints overlap, and add up to the maximal run.
 
 Two later occurrences may share a run that the first one lacks. The windows that the extension did
 not reach are therefore joined once more, on all their lines, which makes the result complete.
+
+Runs of one or two lines fill no window. They are joined to their first occurrence directly, on the
+hashes of their lines.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,10 +24,20 @@ from aerotally.llm.frames import DOCUMENT, attach, document_key, identified, wit
 from aerotally.llm.scratch import store
 from aerotally.llm.spans import SPANS, merged
 from aerotally.llm.winnowing import gram_for, item_hashes, winnow, with_first
+from aerotally.operators.joins import join_summary
+
+WINNOWED_LINES = 3
+# Unrelated texts share a line like "Yes." by chance: one of at most so many bytes and occurrences.
+CHANCE_BYTES = 12
+CHANCE_TIMES = 3
+
 
+def remove_repeated_lines(docs: DataFrame, *, min_lines: int | None = None) -> DataFrame:
+    """``docs`` without the lines that lie in a run of one or more lines that began earlier too.
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
-    """``docs`` without the lines that lie in a run of ``min_lines`` lines that began earlier too.
+    Only chance matches are spared: one or two lines that hold at most ``CHANCE_BYTES`` together and
+    also occur at most ``CHANCE_TIMES`` times. If ``min_lines`` is given, exactly the runs of at
+    least so many lines go instead, whatever their size and frequency.
 
     Lines end at a line feed, and are compared by a 64-bit hash, without the white space at their
     ends. Blank lines neither count nor break a run; those inside a deleted run go with it. Earlier
@@ -33,6 +47,20 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
     ``n_lines`` (before), ``n_removed`` and ``removed_runs`` (ranges of line numbers). No row is
     dropped, and repeated rows do not delete each other's lines.
     """
+    if min_lines is None:
+        repeats = _long_repeats(docs, WINNOWED_LINES).unionByName(_short_repeats(docs))
+    else:
+        repeats = _long_repeats(docs, min_lines)
+    spans = F.collect_set(F.struct("start", "stop"))
+    runs = repeats.groupBy(*DOCUMENT).agg(spans.alias("removed_runs"))
+    delete = value_udf(_delete, f"text binary, n_lines long, n_removed long, removed_runs {SPANS}")
+    marked = attach(docs, runs, document_key())
+    cleaned = with_fields(marked, delete(F.col("text").cast("binary"), "removed_runs"))
+    return cleaned.withColumn("text", F.col("text").cast("string"))
+
+
+def _long_repeats(docs: DataFrame, min_lines: int) -> DataFrame:
+    """Ranges that cover the later occurrences of all runs of ``min_lines`` lines."""
     prints = flat_map(
         identified(docs),
         partial(_fingerprints, gram_for(min_lines), min_lines),
@@ -51,20 +79,47 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
         )
     )
     long_enough = matches.where(F.col("stop") - F.col("start") >= min_lines).drop("top", "lines")
-    runs = (
-        long_enough.unionByName(_repeats_beyond(matches, min_lines))
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "stop")).alias("removed_runs"))
-    )
-    delete = value_udf(_delete, f"text binary, n_lines long, n_removed long, removed_runs {SPANS}")
-    marked = attach(docs, runs, document_key())
-    cleaned = with_fields(marked, delete(F.col("text").cast("binary"), "removed_runs"))
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+    return long_enough.unionByName(_repeats_beyond(matches, min_lines))
+
+
+def _short_repeats(docs: DataFrame) -> DataFrame:
+    """Ranges that cover the later occurrences of one or two lines, other than chance matches."""
+    returns = "key long, start int, stop int, is_tiny boolean"
+    runs = store(flat_map(identified(docs), _short_runs, ["text"], returns, DOCUMENT))
+    later = store(with_first(runs, [*DOCUMENT, "start"]).where("not is_first").select(runs.columns))
+    tiny = later.where("is_tiny")
+    # Repeated rows count once, and the first occurrence is not among the later ones.
+    frequent = tiny.distinct().groupBy("key").count().where(F.col("count") + 1 > CHANCE_TIMES)
+    boilerplate = join_summary(tiny, frequent.select("key"), "key")
+    return later.where("not is_tiny").unionByName(boilerplate).select(*DOCUMENT, "start", "stop")
+
+
+def _short_runs(text: bytes) -> tuple:
+    """Each line, and each pair that is too long to match by chance although a line of it is not.
+
+    Any other pair shares the fate of its two lines, and needs no key of its own.
+    """
+    lines = _filled_lines(text)
+    sizes = list(map(len, lines))
+    pairs = [
+        start
+        for start, both in enumerate(pairwise(sizes))
+        if min(both) <= CHANCE_BYTES < sum(both)
+    ]
+    keys = item_hashes(lines + [b"\n".join(lines[start : start + 2]) for start in pairs])
+    starts = [*range(len(lines)), *pairs]
+    stops = [*range(1, len(lines) + 1), *(start + 2 for start in pairs)]
+    is_tiny = [size <= CHANCE_BYTES for size in sizes] + [False] * len(pairs)
+    return keys.view(np.int64), starts, stops, is_tiny
+
+
+def _filled_lines(text: bytes) -> list[bytes]:
+    return [line for line in map(bytes.strip, text.split(b"\n")) if line]
 
 
 def _fingerprints(gram: int, window: int, text: bytes) -> tuple:
     """Each fingerprint, with the hashes of the lines above it and of those from it downwards."""
-    hashes = item_hashes([line for line in map(bytes.strip, text.split(b"\n")) if line])
+    hashes = item_hashes(_filled_lines(text))
     found = winnow(hashes, gram, window)
     signed, lines = hashes.view(np.int64).tolist(), found.position.tolist()
     above = [signed[start:line][::-1] for start, line in zip(found.start.tolist(), lines)]

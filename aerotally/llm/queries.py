@@ -91,8 +91,8 @@ def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that began earlier too."""
-    cleaned = remove_repeated_lines(read_table(spark, source, DOCUMENTS), min_lines=3)
+    """Each document's text without the lines that occurred earlier too, other than by chance."""
+    cleaned = remove_repeated_lines(read_table(spark, source, DOCUMENTS))
     return cleaned.select("doc_id", "n_lines", "n_removed", "removed_runs", "text")
 
 

@@ -1,6 +1,7 @@
 """The deletion of repeated runs of lines, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -36,6 +37,40 @@ def test_deletion_equals_brute_force(spark, min_lines):
         assert lines_of(row["text"]) == kept if removed else row["text"] == row["before"]
 
 
+def test_by_default_all_but_chance_repeats_go_as_by_brute_force(spark):
+    random = Random(0)
+    choices = [f"{number:x}".ljust(random.choice([1, 3, 7, 12, 13]), ".") for number in range(900)]
+    passages = ["\n".join(random.choices(choices, k=random.randint(1, 4))) for _ in range(300)]
+    rows = [(n, " \n\n".join(random.choices(passages, k=random.randint(1, 6)))) for n in range(150)]
+    rows += odd_rows("one line that stands alone")
+    docs = documents(spark, rows).withColumn("before", F.col("text"))
+    result = records(remove_repeated_lines(docs))
+
+    ordered = in_corpus_order(rows)
+    places, expected = defaultdict(list), defaultdict(set)
+    for document in ordered:
+        lines = lines_of(document[1])
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            places[tuple(lines[start:stop])].append((document, range(start, stop)))
+    for run, found in places.items():
+        if len(run) >= 3 or len("".join(run)) > 12 or len(found) > 3:
+            for document, numbers in found[1:]:
+                expected[document].update(numbers)
+
+    assert Counter((row["doc_id"], row["before"]) for row in result) == Counter(rows)
+    for row in result:
+        lines, removed = lines_of(row["before"]), expected[row["doc_id"], row["before"]]
+        assert (covered(row["removed_runs"]), row["n_removed"]) == (removed, len(removed))
+        kept = [line for at, line in enumerate(lines) if at not in removed]
+        assert lines_of(row["text"]) == kept if removed else row["text"] == row["before"]
+
+
+def test_a_tiny_line_goes_only_if_frequent_and_repeated_rows_count_once(spark):
+    rows = [(number, "Home") for number in range(4)] + [(4, "Yes."), (5, "Yes."), (6, "Yes.")] * 3
+    result = records(remove_repeated_lines(documents(spark, rows)))
+    assert sorted(row["doc_id"] for row in result if row["n_removed"]) == [1, 2, 3]
+
+
 def test_blank_lines_go_only_from_inside_a_run(spark):
     rows = [(1, "a\nb\nc"), (2, "x\n\na\n\nb\nc\n\ny"), (3, "a\nb\nz")]
     result = records(remove_repeated_lines(documents(spark, rows)))

@@ -45,6 +45,15 @@ def test_a_null_text_is_reported_like_an_empty_one(spark, output):
     assert rows_of(queries.shard_layout(spark, output))[0][:4] == (1, 8, 0, "key")
 
 
+def test_later_repeats_of_one_or_two_lines_are_deleted(spark, output):
+    # The texts and their footer are made up for the test.
+    footer, pair = "All rights reserved.", "Read on\nGo back"
+    rows = [(1, f"{pair}\nfirst\n{footer}"), (2, f"second\n{footer}"), (3, footer), (4, pair)]
+    documents(spark, rows).write.parquet(f"{output}/documents.parquet")
+    texts = queries.repeated_lines(spark, output).select("doc_id", "text")
+    assert rows_of(texts) == [rows[0], (2, "second"), (3, ""), (4, "")]
+
+
 def test_held_out_quality_is_recognised_in_both_classes(ask):
     recalls = """SELECT avg((predicted = quality)::INT) FROM result JOIN labels USING (doc_id)
         WHERE held_out GROUP BY quality"""
