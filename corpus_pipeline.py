@@ -38,11 +38,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of three or more lines, and drop the documents that lose every line.
+    """Delete later repeats of one or more lines, and drop the documents that lose every line.
 
-    ``n_chars`` follows a text that changes. Null and blank texts and repeated rows pass.
+    Lines so short and rare that they match by chance stay. ``n_chars`` follows a text that changes.
+    Null and blank texts and repeated rows pass.
     """
-    cleaned = remove_repeated_lines(_set_aside(docs), min_lines=3)
+    cleaned = remove_repeated_lines(_set_aside(docs))
     is_changed = F.col("n_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("others.n_chars"))
     kept = cleaned.where(~is_changed | (F.col("n_removed") < F.col("n_lines")))
