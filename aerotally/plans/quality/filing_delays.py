@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerotally.operators.minima import least_per_key
 from aerotally.plans.staging.datasets import open_datasets
 
 
@@ -13,13 +14,14 @@ def searches_by_delay(searches: DataFrame, receipts: DataFrame) -> DataFrame:
     0. Without a timed receipt it is null, and comes last. Copies of a search count once. The
     windows hold one row per day of delay.
     """
-    filed = searches.where(F.col("search_day").isNotNull()).select("search_id", "search_day")
-    arrivals = receipts.groupBy("search_id").agg(F.min("received_at").alias("received_at"))
-    days = F.datediff("received_at", "search_day")
+    filed = searches.select("search_id", "search_day")
+    arrivals = receipts.where(F.col("search_id").isNotNull()).select(
+        "search_id", F.col("received_at").cast("date").alias("arrival_day")
+    )
+    days = F.datediff("arrival_day", "search_day")
     delays = (
-        filed.groupBy("search_id")
-        .agg(F.min("search_day").alias("search_day"))
-        .join(arrivals, "search_id", "left")
+        least_per_key(filed.unionByName(arrivals, allowMissingColumns=True), "search_id")
+        .where(F.col("search_day").isNotNull())
         .groupBy(
             F.trunc("search_day", "month").alias("search_month"),
             F.when(days < 0, 0).otherwise(days).alias("delay_days"),

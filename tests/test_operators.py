@@ -15,11 +15,12 @@ from aerotally.operators.asof import asof_join
 from aerotally.operators.cooccurrence import baskets, cooccurrence
 from aerotally.operators.intervals import overlapping_intervals
 from aerotally.operators.median import middle_values
+from aerotally.operators.minima import least_per_key
 from aerotally.operators.ranking import last_per_group, top_n, top_n_per_group
 from aerotally.operators.salting import hot_keys
 from aerotally.operators.scan import following, group_sum, previous, running_sum, scan_in_blocks
 from aerotally.operators.sessions import merge_spans, slot_spans
-from tests.support.comparing import rows_of
+from tests.support.comparing import in_order, rows_of
 from tests.support.tables import at
 
 
@@ -143,6 +144,25 @@ def test_a_hot_key_gets_a_salt_for_each_share_of_the_rows_that_it_fills(spark):
     assert rows_of(hot_keys(spark.createDataFrame(keys, "key int"), "key")) == [(1, 16), (None, 2)]
 
 
+@pytest.mark.parametrize("flooded", [[], [7], [None], [7, None]])
+def test_least_values_come_from_every_row_whichever_keys_are_hot(spark, flooded):
+    random = Random(1)
+    keys = [None, *range(500)] * 2 + flooded * 10_000
+    values = [
+        (key, random.randrange(10**9), random.choice([None, random.randrange(10**9)]))
+        for key in keys
+    ]
+    groups = {}
+    for key, *rest in values:
+        groups.setdefault(key, []).append(rest)
+    expected = [
+        (key, *(min(set(column) - {None}, default=None) for column in zip(*group, strict=True)))
+        for key, group in groups.items()
+    ]
+    rows = spark.createDataFrame(values, "key int, full int, sparse int")
+    assert rows_of(least_per_key(rows, "key")) == in_order(expected)
+
+
 def test_ties_in_a_ranking_go_to_the_smaller_name_and_null_comes_last(spark):
     rows = spark.createDataFrame(
         [(1, None, 5), (1, "b", 5), (1, "a", 5), (1, "z", 9), (2, None, 1)],

@@ -4,15 +4,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerotally.plans.dashboard.catalog import SEARCHED_DESTINATIONS, SEARCHED_ORIGINS
 from aerotally.plans.funnel.attribution import last_search_before_order
 from aerotally.plans.funnel.visits import search_sessions
+from aerotally.plans.quality.filing_delays import searches_by_delay
 from aerotally.plans.searches.monthly_ranks import monthly_destination_ranks
 from aerotally.plans.staging.datasets import StagedDatasets, open_datasets
 from aerotally.sinks.folder import OutputFolder
 from aerotally.sources import open_sources
-from tests.support.tables import at, search
+from tests.support.comparing import rows_of
+from tests.support.tables import NOON, at, search
 
 
 @pytest.fixture
@@ -95,3 +98,14 @@ def test_sessions_store_counts_rather_than_searches(spark, tables, written):
     searches = [search(search_time=at(seconds=second)) for second in range(100)]
     search_sessions(spark, tables(searches=searches))
     assert [rows.count() for rows in written] == [1]
+
+
+def test_a_longer_log_gives_filing_delays_more_tasks_not_larger_ones(spark, event_log, configure):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = spark.range(600_000).toDF("search_id")
+    delays = searches_by_delay(
+        ids.withColumn("search_day", F.lit(NOON.date())),
+        ids.withColumn("received_at", F.lit(str(at(days=2))).cast("timestamp_ntz")),
+    )
+    assert event_log.busiest_task(spark, lambda: delays) <= 500_000
+    assert rows_of(delays.drop("search_month")) == [(2, 600_000, 1.0)]

@@ -45,6 +45,15 @@ def test_a_late_search_filed_under_its_own_day_is_late(report):
     ]
 
 
+def test_a_receipt_needs_a_search_with_its_id(report):
+    searched, nameless = search(), search(search_id=None)
+    receipts = [receipt(row, at(days=1)) for row in (searched, nameless, search())]
+    assert report("search_filing_delays", searches=[searched, nameless], receipts=receipts) == [
+        (JUNE, 1, 1, 0.5),
+        (JUNE, None, 1, 1.0),
+    ]
+
+
 def test_a_cancelled_domestic_order_is_no_drift(report):
     assert report(
         "order_status_drift",
