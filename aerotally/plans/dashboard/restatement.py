dashboard_restatement: compute shared inputs once

Symptom: A restatement counted the same searches again for its corrected side, and each side scanned all its legs five times to find the recent ones.
Evidence: On 0.10 GB it read 48,052,041 rows in 188 stages, with 5 scans of the search log and 22 of the staged legs, and shuffled 532 MB.
Fix: Store the search counts per device and per booked route once for both sides, each side's recent legs once, and the fifteen payloads in one job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1821 -> 1437 s, shuffle 4.96 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 308 -> 275 MB; at 6 GB of input CPU 6276 -> 4876 s, shuffle 34.76 -> 29.09 GB, spill 0.00 -> 0.00 GB, read 21.14 -> 17.98 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1642 -> 1323 s, shuffle 4.88 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.93 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -15,9 +15,17 @@ from aerotally.plans.maintenance.leg_feed import leg_feed_replace
 from aerotally.plans.maintenance.order_changes import order_changes_merge
 from aerotally.plans.staging.datasets import LEGS_TABLE, StagedDatasets
 from aerotally.plans.staging.legs import bought_international_legs
+from aerotally.plans.staging.orders import orders_per_buyer
+from aerotally.plans.staging.paths import PATH_INPUTS
+from aerotally.plans.staging.searches import (
+    count_by_booked_route,
+    count_by_device,
+    searches_before_orders,
+    searches_per_device,
+)
 from aerotally.session import checkpoint
 from aerotally.settings import AS_OF, LOOKBACK_MONTHS
-from aerotally.sinks.folder import OutputFolder, scratch_folder
+from aerotally.sinks.folder import OutputFolder, materialize, scratch_folder
 from aerotally.sinks.metric_store import open_store
 from aerotally.sinks.payloads import single_quoted
 
@@ -28,7 +36,49 @@ SEARCH_ONLY = (SEARCHED_DESTINATIONS.key, SEARCHED_ORIGINS.key)
 
 
 @dataclass
-class CorrectedDatasets(StagedDatasets):
+class SearchCounts:
+    """The search log, counted once for all ``sides``, since no correction changes it."""
+
+    sides: Sequence[StagedDatasets] = ()
+
+    @computed_once
+    def by_device(self) -> DataFrame:
+        return materialize(count_by_device(self.sides[0].searches))
+
+    @computed_once
+    def by_booked_route(self) -> DataFrame:
+        paths = reduce(DataFrame.unionByName, [side.stored_paths for side in self.sides])
+        return materialize(count_by_booked_route(self.sides[0].searches, paths))
+
+
+@dataclass
+class SideDatasets(StagedDatasets):
+    """The datasets before or after the corrections, with search ``counts`` that both share."""
+
+    counts: SearchCounts = field(kw_only=True)
+
+    @computed_once
+    def recent_legs(self) -> DataFrame:
+        # Paths and buyers take several looks at these, and each would scan the legs of all years.
+        return materialize(super().recent_legs.select(*PATH_INPUTS, "dt"))
+
+    @computed_once
+    def recent_buyers(self) -> DataFrame:
+        return orders_per_buyer(self.recent_legs)
+
+    @computed_once
+    def devices(self) -> DataFrame:
+        searched = self.counts.by_device
+        return materialize(searches_per_device(searched, self.recent_buyers, counted=True))
+
+    @computed_once
+    def prior_searches(self) -> DataFrame:
+        searched = self.counts.by_booked_route
+        return materialize(searches_before_orders(self.stored_paths, searched, counted=True))
+
+
+@dataclass
+class CorrectedDatasets(SideDatasets):
     """The datasets with other legs, from which everything about orders derives.
 
     The two ``corrections`` are jobs that return the corrected headers and the corrected legs.
@@ -76,10 +126,13 @@ def dashboard_restatement(
     folder = OutputFolder(spark, output)
     jobs = order_changes_merge, leg_feed_replace
     corrections = [partial(job, spark, source, output=folder.path) for job in jobs]
-    filed = StagedDatasets(sources, as_of, lookback_months, staging=scratch_folder(spark))
+    counts = SearchCounts()
+    inputs = sources, as_of, lookback_months
+    filed = SideDatasets(*inputs, staging=scratch_folder(spark), counts=counts)
     corrected = CorrectedDatasets(
-        sources, as_of, lookback_months, staging=scratch_folder(spark), corrections=corrections
+        *inputs, staging=scratch_folder(spark), counts=counts, corrections=corrections
     )
+    counts.sides = filed, corrected
     movable = [key for key in METRICS if key not in SEARCH_ONLY]
     before, moved = side_by_side(
         spark, [partial(_results, filed, list(METRICS)), partial(_results, corrected, movable)]
@@ -87,8 +140,8 @@ def dashboard_restatement(
     after = before | moved
 
     plans = [METRICS[key].entry(result.coalesce(1)) for key, result in after.items()]
-    entries = side_by_side(spark, [partial(checkpoint, plan) for plan in plans])
-    open_store(sources, store).replace(single_quoted(reduce(DataFrame.unionByName, entries)))
+    entries = checkpoint(reduce(DataFrame.unionByName, plans))
+    open_store(sources, store).replace(single_quoted(entries))
     return folder.write(REPORT_TABLE, compare_figures(before, after))
 
 

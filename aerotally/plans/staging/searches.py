@@ -38,30 +38,48 @@ def searches_per_airport(searches: DataFrame, *ends: str) -> DataFrame:
     )
 
 
-def searches_per_device(searches: DataFrame, buyers: DataFrame) -> DataFrame:
-    """How often each device searched, and whether it ``bought``. Unknown devices count as one."""
-    devices = searches.groupBy("phoneid").agg(F.count("*").alias("searches"))
+def count_by_device(searches: DataFrame) -> DataFrame:
+    """The number of ``searches`` of each device. Unknown devices count as one."""
+    return searches.groupBy("phoneid").agg(F.count("*").alias("searches"))
+
+
+def count_by_booked_route(searches: DataFrame, paths: DataFrame) -> DataFrame:
+    """The number of ``searches`` per user, route and day, where the user has such a path."""
+    # Most searches lead to no order. If there are few paths, Catalyst drops those at the scan.
+    return (
+        user_route_days(searches)
+        .groupBy(*USER_ROUTE, "day")
+        .agg(F.count("*").alias("searches"))
+        .join(paths.select(*USER_ROUTE).distinct(), USER_ROUTE, "semi")
+    )
+
+
+def searches_per_device(
+    searches: DataFrame, buyers: DataFrame, *, counted: bool = False
+) -> DataFrame:
+    """How often each device searched, and whether it ``bought``. Unknown devices count as one.
+
+    Searches that are already ``counted`` come from ``count_by_device``.
+    """
+    devices = searches if counted else count_by_device(searches)
     matched = devices.join(buyers, F.col("phoneid") == F.col("user_id"), "left")
     return matched.select("phoneid", "searches", F.col("user_id").isNotNull().alias("bought"))
 
 
-def searches_before_orders(paths: DataFrame, searches: DataFrame) -> DataFrame:
+def searches_before_orders(
+    paths: DataFrame, searches: DataFrame, *, counted: bool = False
+) -> DataFrame:
     """For each order, its buyer's searches of the same route up to the day of booking.
 
-    Every path of an order counts the searches again. Orders without any are left out.
+    Every path of an order counts the searches again. Orders without any are left out. Searches
+    that are already ``counted`` come from ``count_by_booked_route``, for these paths or more.
     """
     bookings = (
         paths.where(all_known(*USER_ROUTE, "create_time"))
         .groupBy("order_id", *USER_ROUTE, F.to_date("create_time").alias("day"))
         .agg(F.count("*").alias("paths"))
     )
-    # Most searches lead to no order. If there are few paths, Catalyst drops those at the scan.
-    searched = (
-        user_route_days(searches)
-        .groupBy(*USER_ROUTE, "day")
-        .agg(F.count("*").alias("searches"))
-        .join(paths.select(*USER_ROUTE).distinct(), USER_ROUTE, "semi")
-    )
+    searched = searches if counted else count_by_booked_route(searches, paths)
     return (
         join_summary(bookings, _searches_so_far(searched, bookings), [*USER_ROUTE, "day"])
         .groupBy("order_id")

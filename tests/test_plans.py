@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.plans.dashboard.catalog import SEARCHED_DESTINATIONS, SEARCHED_ORIGINS
+from aerotally.plans.dashboard.restatement import dashboard_restatement
 from aerotally.plans.funnel.attribution import last_search_before_order
 from aerotally.plans.funnel.visits import search_sessions
 from aerotally.plans.quality.filing_delays import searches_by_delay
@@ -94,6 +95,14 @@ def test_both_city_rankings_share_one_scan(spark, small_sample, explain, written
     assert columns == {"uid", "interroute", "depcity", "arrcity"}
 
 
+def test_both_sides_of_a_restatement_share_their_scans(spark, small_sample, explain, written):
+    dashboard_restatement(spark, small_sample)
+    plans = "".join(map(explain, written))
+    # One scan each for airports, devices and routes; and on each side, for orders and recent legs.
+    assert plans.count("/flight_searches.parquet]") == 3
+    assert plans.count("/international_legs]") == 4
+
+
 def test_sessions_store_counts_rather_than_searches(spark, tables, written):
     searches = [search(search_time=at(seconds=second)) for second in range(100)]
     search_sessions(spark, tables(searches=searches))
