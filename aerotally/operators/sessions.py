search_sessions: finish most visits within their day

Symptom: The job shuffled over five times its input, because rows that had hardly shrunk were dealt again by slot, device, session and destination.
Evidence: On 0.09 GB it wrote and read 489 MB in 11 exchanges, read 11,112,441 rows, and took 84 MB in its largest task.
Fix: Deal slot counts and bookings once by device and day, and find the visits there. Only pieces within half an hour of midnight are shuffled again to be joined up. Copies and bursts still shrink first, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 788 -> 705 s, shuffle 4.91 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.36 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3349 -> 2668 s, shuffle 30.55 -> 15.80 GB, spill 0.02 -> 0.00 GB, read 9.60 -> 8.36 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 770 -> 707 s, shuffle 4.54 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.28 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -24,7 +24,7 @@ def slot_spans(events: DataFrame, key: str, time: str, gap: timedelta, count_as:
     )
 
 
-def label_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+def label_sessions(spans: DataFrame, key: str | list[str], gap: timedelta) -> DataFrame:
     """Add ``session``, the time at which the span's session starts. Spans may overlap."""
     timeline = Window.partitionBy(key).orderBy("session_start")
     active_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

@@ -15,59 +15,87 @@ from aerotally.sinks.folder import materialize
 # A longer pause between two searches starts a new visit.
 VISIT_GAP = timedelta(minutes=30)
 
+# Timelines are cut into blocks of so many gaps, a day by default, which spreads a busy device.
+SLOTS_PER_BLOCK = 48
+
 
 def visits(legs: DataFrame, searches: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """One row per visit, which is ``booked`` if its device booked during it or a ``gap`` after."""
+    """One row per visit, which is ``booked`` if its device booked during it or a ``gap`` after.
+
+    Visits are found block by block. Only those that touch the first or last slot of a block may go
+    on in another, so only they are shuffled again.
+    """
     slot = time_slot(F.col("search_time"), gap).alias("slot")
-    destinations = materialize(
+    spans = (
         timed_searches(searches, "arrcity")
         .groupBy("phoneid", slot, "arrcity")
         .agg(
             F.count("*").alias("searches"),
-            F.min("search_time").alias("first"),
-            F.max("search_time").alias("last"),
+            F.min("search_time").alias("session_start"),
+            F.max("search_time").alias("session_end"),
         )
+        .drop("slot")
     )
-    spans = destinations.groupBy("phoneid", "slot").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end")
-    )
-    slots = label_sessions(_mark_booked(spans, legs, gap), "phoneid", gap)
+    pieces = materialize(_visits_per_block(_mark_booked(spans, legs, gap), gap))
+
+    ends = F.col("session_start"), F.coalesce("session_end", "session_start")
+    first_slot, last_slot = [F.pmod(time_slot(end, gap), SLOTS_PER_BLOCK) for end in ends]
+    is_whole = (first_slot > 0) & (last_slot < SLOTS_PER_BLOCK - 1)
     return (
-        destinations.join(slots.select("phoneid", "slot", "session", "booked"), ["phoneid", "slot"])
-        .groupBy("phoneid", F.col("session").alias("session_start"))
-        .agg(
-            F.max("last").alias("session_end"),
-            F.sum("searches").alias("searches"),
-            F.count_distinct("arrcity").alias("destinations"),
-            F.bool_or("booked").alias("booked"),
-        )
+        pieces.where(is_whole)
+        .unionByName(_join_pieces(pieces.where(~is_whole), gap))
+        .where(F.col("searches") > 0)
+        .withColumn("destinations", F.size("destinations").cast("long"))
     )
 
 
 def _mark_booked(spans: DataFrame, legs: DataFrame, gap: timedelta) -> DataFrame:
-    """Add ``booked``: whether the device booked between a slot's start and a gap after its end.
+    """Mark bookings by spans without an end, which can fall into a visit but extend none.
 
-    That stretch reaches into the next slot and no further. So only two bookings can decide it,
-    the last in the slot and the first in the next, and an equi-join finds them.
+    A visit with the gap after it is at least a slot long. So if it holds any booking of a slot, it
+    holds the first or the last, and the others can be left out.
     """
-    slot = time_slot(F.col("create_time"), gap)
+    times = F.array_distinct(F.array(F.min("create_time"), F.max("create_time")))
     bookings = (
         legs.where(all_known("user_id", "create_time"))
-        .select(
-            F.col("user_id").alias("phoneid"),
-            "create_time",
-            F.posexplode(F.array(slot, slot - 1)).alias("slots_later", "slot"),
+        .groupBy(F.col("user_id").alias("phoneid"), time_slot(F.col("create_time"), gap))
+        .agg(times.alias("times"))
+        .select("phoneid", F.explode("times").alias("session_start"))
+    )
+    return spans.unionByName(bookings, allowMissingColumns=True)
+
+
+def _visits_per_block(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits that each block shows by itself. Bookings outside them have no ``searches``."""
+    key = ["phoneid", "block"]
+    blocked = spans.withColumn("block", time_slot(F.col("session_start"), gap * SLOTS_PER_BLOCK))
+    return (
+        label_sessions(blocked, key, gap)
+        .groupBy(*key, F.col("session").alias("session_start"))
+        .agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("searches").alias("searches"),
+            F.collect_set("arrcity").alias("destinations"),
+            F.bool_or(F.isnull("session_end")).alias("booked"),
         )
-        .groupBy("phoneid", "slot")
+        .drop("block")
+    )
+
+
+def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits that ``pieces`` of neighbouring blocks make up, with each destination once."""
+    once_per_piece = F.col("place").isNull() | (F.col("place") == 0)
+    return (
+        label_sessions(pieces, "phoneid", gap)
+        .select("*", F.posexplode_outer("destinations").alias("place", "arrcity"))
+        .groupBy("phoneid", F.col("session").alias("session_start"))
         .agg(
-            F.max(F.when(F.col("slots_later") == 0, F.col("create_time"))).alias("last_within"),
-            F.min(F.when(F.col("slots_later") == 1, F.col("create_time"))).alias("first_after"),
+            F.max("session_end").alias("session_end"),
+            F.sum(F.when(once_per_piece, F.col("searches"))).alias("searches"),
+            F.collect_set("arrcity").alias("destinations"),
+            F.bool_or("booked").alias("booked"),
         )
     )
-    within = F.col("last_within") >= F.col("session_start")
-    soon_after = F.col("first_after") - F.col("session_end") <= F.lit(gap)
-    matched = spans.join(bookings, ["phoneid", "slot"], "left")
-    return matched.select(*spans.columns, (within | soon_after).eqNullSafe(True).alias("booked"))
 
 
 def search_sessions(spark: SparkSession, source: str) -> DataFrame:

@@ -32,6 +32,10 @@ class EventLog:
 
     def busiest_task(self, spark: SparkSession, job: Callable[[], DataFrame]) -> int:
         """The most shuffled rows that any task reads while ``job`` and its result are computed."""
+        return max(self.shuffled_rows(spark, job))
+
+    def shuffled_rows(self, spark: SparkSession, job: Callable[[], DataFrame]) -> list[int]:
+        """The shuffled rows that each task reads while ``job`` and its result are computed."""
         (path,) = self.folder.glob("local-*")
         listeners = spark.sparkContext._jsc.sc().listenerBus()
         listeners.waitUntilEmpty()
@@ -41,4 +45,4 @@ class EventLog:
             listeners.waitUntilEmpty()
             lines = [line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")]
         tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
-        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]

@@ -146,6 +146,42 @@ def test_a_visit_is_booked_up_to_half_an_hour_after_its_last_search(spark, table
     assert rows_of(visits.select("phoneid", "booked")) == [(1, True), (2, False)]
 
 
+def test_visits_and_their_bookings_carry_on_past_midnight(spark, tables):
+    def searches(device: int, *minutes: int, **values) -> list[dict]:
+        return [search(device, search_time=at(hours=12, minutes=n), **values) for n in minutes]
+
+    booked_at = {2: 20, 3: 21, 4: -1, 5: 0}
+    source = tables(
+        searches=searches(1, *range(-30, 1471, 30))
+        + searches(1, -5, 5, arrcity="CCC")
+        + searches(2, -10, 45)
+        + searches(3, -10)
+        + searches(4, 0)
+        + searches(5, 0),
+        orders=[order(device, user_id=device) for device in booked_at],
+        legs=[leg(device, create_time=at(hours=12, minutes=n)) for device, n in booked_at.items()],
+    )
+    assert rows_of(search_sessions(spark, source)) == [
+        (1, at(hours=11.5), at(hours=36.5), 53, 2, False),
+        (2, at(minutes=710), at(minutes=710), 1, 1, True),
+        (2, at(minutes=765), at(minutes=765), 1, 1, False),
+        (3, at(minutes=710), at(minutes=710), 1, 1, False),
+        (4, at(hours=12), at(hours=12), 1, 1, False),
+        (5, at(hours=12), at(hours=12), 1, 1, True),
+    ]
+
+
+@pytest.mark.parametrize("time", [at(hours=0), at(hours=12)])
+def test_visits_leave_out_copies_nulls_and_bookings_without_a_search(spark, tables, time):
+    copied = search(1, arrcity=None, search_time=time)
+    source = tables(
+        searches=[copied, copied, search(None, search_time=time), search(1, search_time=None)],
+        orders=[order(1), order(2, user_id=None), order(3, user_id=3)],
+        legs=[leg(1, create_time=None), leg(2, create_time=time), leg(3, create_time=time)],
+    )
+    assert rows_of(search_sessions(spark, source)) == [(1, time, time, 1, 0, False)]
+
+
 def test_a_burst_counts_neither_copies_nor_a_search_a_full_hour_before(spark, tables):
     def searches(device: int, *minutes: int) -> list[dict]:
         return [search(device, search_time=at(minutes=minute)) for minute in minutes]

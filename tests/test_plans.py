@@ -109,6 +109,11 @@ def test_sessions_store_counts_rather_than_searches(spark, tables, written):
     assert [rows.count() for rows in written] == [1]
 
 
+def test_sessions_shuffle_a_search_three_times_at_most(spark, tables, event_log):
+    source = tables(searches=[search(device) for device in range(1000)])
+    assert sum(event_log.shuffled_rows(spark, lambda: search_sessions(spark, source))) <= 3000
+
+
 def test_a_longer_log_gives_filing_delays_more_tasks_not_larger_ones(spark, event_log, configure):
     configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     ids = spark.range(600_000).toDF("search_id")
