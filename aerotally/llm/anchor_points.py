op10_simhash_near_dedup: shuffle by groups of anchors

Symptom: Finding near duplicates shuffled more than it read, though only 8-byte fingerprints move: each went out about 90 times to count visits to its anchors, and 90 more to make them.
Evidence: On 0.51 GB it wrote and read 573 MB, of which 180 MB counted and 371 MB carried 21,231,485 visits; it took 315 CPU seconds a GB and 84 MB in its largest task.
Fix: Send a fingerprint once to each district of anchors with the same leading bits, and work out its visits there. Districts and tasks grow in number with the corpus, and busy districts keep the tiled shuffle by anchor. The same pairs meet at the same anchors.
Effect: at 0.6 GB of input CPU 522 -> 420 s, shuffle 0.92 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 269 -> 72 MB; at 6 GB of input CPU 2529 -> 1979 s, shuffle 9.20 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.26 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 302 -> 101 MB; with hot keys, at 0.6 GB of input CPU 402 -> 448 s, shuffle 0.74 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 202 -> 72 MB.

@@ -10,8 +10,13 @@ fingerprints differ in at most four bits, they differ in at most two of the firs
 of the next 31. Each such block is covered by the perfect Hamming code of length 31, with radius 1
 and 2**26 anchors. That makes 172 visits, of which half suffice: a pair has to meet only once, and
 does so at the larger of its two homes.
+
+Anchors with the same leading bits form a *district*, and a fingerprint's anchors lie in few of
+those. So it is shuffled on one *trip* to each district, and makes its visits once it is there. Only
+where a district is too busy for one task are its visits shuffled one by one.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -27,27 +32,66 @@ from aerotally.llm.spans import equal_runs
 BLOCK_BITS = 31
 COVERING_RADIUS = 1
 MAX_DISTANCE = 7
+FINGERPRINTS_PER_TASK = 10_000
 FINGERPRINTS_PER_STEP = 2048
 COMPARISONS_PER_STEP = 1 << 19
 
+LINKS = "one long, other long"
+
+# Two equally long arrays of fingerprints that are to be compared place by place.
+Meetings = tuple[np.ndarray, np.ndarray]
+
 
 def close_links(fingerprints: DataFrame, max_distance: int, tile: int) -> DataFrame:
     """Links (``one``, ``other``) that connect what chains of close fingerprints connect.
 
-    ``fingerprints`` has a column ``fingerprint`` of distinct values. Tasks reduce the close pairs
-    that they find to a spanning forest, so a dense cluster does not give all its pairs. An anchor
-    with more than ``tile`` residents or visitors is split into a grid of cells of about that size.
+    ``fingerprints`` has a column ``fingerprint`` of distinct values, and is read several times.
+    Tasks reduce the close pairs that they find to a spanning forest, so a dense cluster does not
+    give all its pairs. A district is busy with more than ``tile`` residents, or more trips than so
+    many fingerprints have anchors. There, an anchor with more than ``tile`` residents or visitors
+    is split into a grid of cells of about that size.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE} bits.")
     # Exceeding both thresholds takes more than ``max_distance`` differing bits.
     thresholds = max_distance // 2, (max_distance - 1) // 2
     flips = [_flips_by_syndrome(COVERING_RADIUS + most) for most in thresholds if most >= 0]
+    count = fingerprints.count()
+    width = _district_width(count, tile)
+    trips = fingerprints.mapInArrow(
+        partial(_trips, flips, width), "district int, fingerprint long, is_resident boolean"
+    )
+    busy = _busy_districts(trips, max_residents=tile, max_trips=tile * flips[0].shape[1])
+
+    # A trip stands for several visits, so the size of the trips is no guide to the task count.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (
+        trips.join(busy, "district", "anti")
+        .repartition(max(partitions, math.ceil(count / FINGERPRINTS_PER_TASK)), "district")
+        .sortWithinPartitions("district")
+        .mapInArrow(partial(_compare_districts, flips, width, max_distance), LINKS)
+    )
+    if busy.isEmpty():
+        return links
+
     visits = fingerprints.mapInArrow(
         partial(_replicate, flips), "anchor int, fingerprint long, is_resident boolean"
-    )
+    ).join(busy, F.shiftright("anchor", width) == F.col("district"), "semi")
     cells = _split_crowds(visits, tile).repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(partial(_compare, max_distance), "one long, other long")
+    return links.union(cells.mapInArrow(partial(_compare, max_distance), LINKS))
+
+
+def _district_width(fingerprints: int, tile: int) -> int:
+    """In how many low bits a district's anchors may differ, for it to house half a tile at most."""
+    leading = (2 * fingerprints // tile).bit_length()
+    # An anchor's 16th and 24th bits are parities of those before them, and divide no district.
+    return max(BLOCK_BITS - leading - (leading > 15) - (leading > 22), 0)
+
+
+def _busy_districts(trips: DataFrame, max_residents: int, max_trips: int) -> DataFrame:
+    is_busy = (F.count_if("is_resident") > max_residents) | (F.count("*") > max_trips)
+    districts = trips.groupBy("district").agg(is_busy.alias("is_busy"))
+    return store(districts.where("is_busy").select("district").hint("rebalance"))
 
 
 def _syndromes(blocks: np.ndarray) -> np.ndarray:
@@ -58,8 +102,11 @@ def _syndromes(blocks: np.ndarray) -> np.ndarray:
     return syndromes
 
 
-def _flips_by_syndrome(reach: int) -> list[np.ndarray]:
-    """By syndrome, the masks of up to ``reach`` bits that lead to an anchor, lightest first."""
+def _flips_by_syndrome(reach: int) -> np.ndarray:
+    """By syndrome, the masks of up to ``reach`` bits that lead to an anchor, lightest first.
+
+    Short rows are filled up with their first mask, which leads home.
+    """
     masks = np.array(
         [
             sum(1 << bit for bit in bits)
@@ -68,30 +115,67 @@ def _flips_by_syndrome(reach: int) -> list[np.ndarray]:
         ]
     )
     syndromes = _syndromes(masks)
-    return [masks[syndromes == syndrome] for syndrome in range(BLOCK_BITS + 1)]
+    rows = [masks[syndromes == syndrome] for syndrome in range(BLOCK_BITS + 1)]
+    longest = max(map(len, rows))
+    filled = [np.pad(row, (0, longest - len(row)), constant_values=row[0]) for row in rows]
+    return np.array(filled, np.int32)
 
 
-def _replicate(
-    flips: list[list[np.ndarray]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _anchors(flips: list[np.ndarray], number: int, prints: np.ndarray) -> np.ndarray:
+    """A row of the anchors near each fingerprint's block ``number``, with its home first.
+
+    The anchors of the second block are negative.
+    """
+    blocks = prints >> (number * BLOCK_BITS) & (1 << BLOCK_BITS) - 1
+    numbered = (blocks | number << BLOCK_BITS).astype(np.int32)
+    return numbered[:, None] ^ flips[number][_syndromes(blocks)]
+
+
+def _visits(
+    anchors: np.ndarray, prints: np.ndarray, among: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor and fingerprint of each visit, which goes to its home or to a larger anchor."""
+    is_visited = anchors > anchors[:, :1]
+    is_visited[:, 0] = True
+    places = np.flatnonzero(is_visited & among)
+    return anchors.ravel()[places], prints[places // anchors.shape[1]]
+
+
+def _steps(prints: np.ndarray) -> list[np.ndarray]:
+    return np.split(prints, range(FINGERPRINTS_PER_STEP, len(prints), FINGERPRINTS_PER_STEP))
+
+
+def _with_anchors(
+    flips: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A bounded number of fingerprints at a time, with their anchors in each block in turn."""
     for batch in batches:
-        for start in range(0, len(batch), FINGERPRINTS_PER_STEP):
-            prints = batch["fingerprint"].slice(start, FINGERPRINTS_PER_STEP).to_numpy()
-            columns = map(np.concatenate, zip(*_visits(flips, prints)))
-            yield pa.record_batch(list(columns), ["anchor", "fingerprint", "is_resident"])
+        for prints in _steps(batch["fingerprint"].to_numpy()):
+            for number in range(len(flips)):
+                yield prints, _anchors(flips, number, prints)
+
+
+def _trips(
+    flips: list[np.ndarray], width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for prints, anchors in _with_anchors(flips, batches):
+        # No visit goes below the home, so the home's district comes first in each row.
+        districts = np.sort(np.maximum(anchors, anchors[:, :1]) >> width)
+        is_new = np.ones(districts.shape, bool)
+        is_new[:, 1:] = districts[:, 1:] != districts[:, :-1]
+        rows, columns = is_new.nonzero()
+        trips = [districts[is_new], prints[rows], columns == 0]
+        yield pa.record_batch(trips, ["district", "fingerprint", "is_resident"])
 
 
-def _visits(flips: list[list[np.ndarray]], prints: np.ndarray) -> Iterator[tuple]:
-    for number, masks_by_syndrome in enumerate(flips):
-        blocks = prints >> (number * BLOCK_BITS) & (1 << BLOCK_BITS) - 1
-        syndromes = _syndromes(blocks)
-        for syndrome, masks in enumerate(masks_by_syndrome):
-            chosen = syndromes == syndrome
-            anchors = (blocks[chosen, None] ^ masks | number << BLOCK_BITS).astype(np.int32)
-            homes = anchors[:, 0]
-            rows, columns = (anchors >= homes[:, None]).nonzero()
-            yield homes, prints[chosen], np.ones(len(homes), bool)
-            yield anchors[rows, columns], prints[chosen][rows], np.zeros(len(rows), bool)
+def _replicate(
+    flips: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    names = ["anchor", "fingerprint", "is_resident"]
+    for prints, anchors in _with_anchors(flips, batches):
+        visited, visitors = _visits(anchors, prints)
+        yield pa.record_batch([anchors[:, 0], prints, np.ones(len(prints), bool)], names)
+        yield pa.record_batch([visited, visitors, np.zeros(len(visitors), bool)], names)
 
 
 def _split_crowds(visits: DataFrame, tile: int) -> DataFrame:
@@ -116,21 +200,48 @@ def _split_crowds(visits: DataFrame, tile: int) -> DataFrame:
     )
 
 
+def _compare_districts(
+    flips: list[np.ndarray], width: int, max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def meetings(district: int, prints: np.ndarray, is_resident: np.ndarray) -> Iterator[Meetings]:
+        anchors_of = partial(_anchors, flips, int(district < 0))
+        homes = anchors_of(prints[is_resident])[:, 0]
+        order = homes.argsort()
+        homes, residents = homes[order], prints[is_resident][order]
+        for visitors in _steps(prints):
+            anchors = anchors_of(visitors)
+            visits = _visits(anchors, visitors, among=(anchors >> width) == district)
+            yield from _meetings(homes, residents, *visits)
+
+    for table in _whole_cells(batches, "district"):
+        districts, prints, is_resident = [column.to_numpy() for column in table.columns]
+        for start, stop in zip(*equal_runs(districts)):
+            met = meetings(districts[start], prints[start:stop], is_resident[start:stop])
+            yield _links(max_distance, met)
+
+
 def _compare(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_cells(batches):
-        links = np.empty((2, 0), np.int64)
-        for one, other in _meetings(*[column.to_numpy() for column in table.columns]):
-            distance = np.bitwise_count((one ^ other).view(np.uint64))
-            close = (distance > 0) & (distance <= max_distance)
-            links = _spanning_forest(np.hstack([links, [one[close], other[close]]]))
-        yield pa.record_batch(list(links), ["one", "other"])
+    for table in _whole_cells(batches, "cell"):
+        cells, prints, is_resident = [column.to_numpy() for column in table.columns]
+        visits = cells[~is_resident], prints[~is_resident]
+        yield _links(max_distance, _meetings(cells[is_resident], prints[is_resident], *visits))
+
 
+def _links(max_distance: int, meetings: Iterator[Meetings]) -> pa.RecordBatch:
+    """A spanning forest of the close pairs among ``meetings``."""
+    links = np.empty((2, 0), np.int64)
+    for one, other in meetings:
+        distance = np.bitwise_count((one ^ other).view(np.uint64))
+        close = (distance > 0) & (distance <= max_distance)
+        links = _spanning_forest(np.hstack([links, [one[close], other[close]]]))
+    return pa.record_batch(list(links), ["one", "other"])
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted batches anew, so that no cell lies in two of them."""
+
+def _whole_cells(batches: Iterator[pa.RecordBatch], cell: str) -> Iterator[pa.Table]:
+    """Cut sorted batches anew, so that no value of the column ``cell`` lies in two of them."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        last_start = equal_runs(batch["cell"].to_numpy())[0][-1]
+        last_start = equal_runs(batch[cell].to_numpy())[0][-1]
         if last_start:
             yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
             held = []
@@ -140,11 +251,9 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _meetings(
-    cells: np.ndarray, prints: np.ndarray, is_resident: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each visitor beside each resident of its cell, a bounded number at a time."""
-    residents, visitors = prints[is_resident], prints[~is_resident]
-    homes, visited = cells[is_resident], cells[~is_resident]
+    homes: np.ndarray, residents: np.ndarray, visited: np.ndarray, visitors: np.ndarray
+) -> Iterator[Meetings]:
+    """Each visitor beside each resident there, a bounded number at a time. ``homes`` are sorted."""
     first = np.searchsorted(homes, visited)
     counts = np.searchsorted(homes, visited, "right") - first
     for start, stop in zip(*equal_runs(counts.cumsum() // COMPARISONS_PER_STEP)):

@@ -78,7 +78,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile: int)
     prints = store(identified(docs).select(*DOCUMENT, of_text("text").alias("fingerprint")))
     # Each fingerprint is about to become many rows, so their size is no guide to the task count.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.select("fingerprint").distinct().repartition(tasks)
+    distinct = store(prints.select("fingerprint").distinct()).repartition(tasks)
     components = connected_components(close_links(distinct, max_distance, tile))
     members = prints.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     return members.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aerotally.llm.anchor_points import close_links
 from aerotally.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -69,6 +70,30 @@ def test_a_dense_cluster_gives_far_fewer_links_than_it_has_pairs(spark):
     assert len(values) - 1 <= links.count() < 50 * len(values)
 
 
+@pytest.mark.parametrize(("distance", "tile"), [(4, 2), (4, 128), (5, 128), (7, 128)])
+def test_pairs_are_found_across_quiet_and_busy_districts(spark, distance, tile):
+    random = Random(tile)
+    centres = [random.getrandbits(64) for _ in range(500)] + [0, 2**63, 2**64 - 1] * 150
+    flipped = [sum(1 << bit for bit in random.sample(range(64), distance)) for _ in centres]
+    values = {signed(centre ^ bits) for centre, far in zip(centres, flipped) for bits in (0, far)}
+    prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    links = rows_of(close_links(prints, distance, tile))
+    assert groups(values, links) == groups(values, close_pairs(values, distance))
+
+
+def test_a_fingerprint_is_shuffled_far_less_often_than_it_visits_anchors(spark, event_log):
+    prints = spark.range(20_000).select(F.xxhash64("id").alias("fingerprint"))
+    assert sum(event_log.shuffled_rows(spark, lambda: close_links(prints, 4, 2048))) < 20 * 20_000
+
+
+@pytest.mark.parametrize("tile", [1, 2048])
+def test_null_empty_and_repeated_rows_keep_their_groups_at_any_tile(spark, tile):
+    rows = [(1, None), (2, ""), (3, "one"), (3, "one"), (3, "two"), (None, "two"), (None, "three")]
+    found = near_duplicate_groups(documents(spark, rows), tile=tile).drop("fingerprint")
+    expected = [(1, 1), (2, 1), (3, 3), (3, 3), (3, 3), (None, 3), (None, None)]
+    assert Counter(rows_of(found)) == Counter(expected)
+
+
 def test_groups_are_named_after_their_smallest_id(spark):
     random = Random(2)
     base = prose(random, 600)
