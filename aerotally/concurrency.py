dashboard_restatement: run fewer metrics at a time

Symptom: Repeated restatements in one session took Spark's driver over a memory limit of 1,500 MB.
Evidence: All 28 metric jobs ran at once. The driver took 1,341 MB on 0.10 GB and was then stopped at 1,526 MB on 0.01 GB, with 4.4 of 6 cores busy on the larger input.
Fix: Let side_by_side limit how many steps run together, and compute two metrics at a time on each side. Other jobs are not limited.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1821 -> 1437 s, shuffle 4.96 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 308 -> 275 MB; at 6 GB of input CPU 6276 -> 4876 s, shuffle 34.76 -> 29.09 GB, spill 0.00 -> 0.00 GB, read 21.14 -> 17.98 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1642 -> 1323 s, shuffle 4.88 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.93 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, steps: Collection[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, steps: Collection[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """The results of ``steps``, in order. Each runs in a thread, in the caller's job group.
 
     If any fail, the error of the first is raised once all have ended, so that none is still
-    writing when the caller tries again.
+    writing when the caller tries again. ``at_once`` limits how many run at the same time.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         results = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [result.result() for result in results]
 

@@ -34,6 +34,9 @@ REPORT_TABLE = "dashboard_restatement"
 # No correction of orders can move these, so they are computed once.
 SEARCH_ONLY = (SEARCHED_DESTINATIONS.key, SEARCHED_ORIGINS.key)
 
+# On each side. Spark's driver holds the plans and broadcasts of all metrics that are under way.
+METRICS_AT_ONCE = 2
+
 
 @dataclass
 class SearchCounts:
@@ -149,7 +152,8 @@ def _results(data: StagedDatasets, keys: list[str]) -> dict[str, DataFrame]:
     def result(key: str) -> DataFrame:
         return checkpoint(METRICS[key].compute(data))
 
-    results = side_by_side(data.sources.spark, [partial(result, key) for key in keys])
+    steps = [partial(result, key) for key in keys]
+    results = side_by_side(data.sources.spark, steps, METRICS_AT_ONCE)
     data.drop_large_tables()
     return dict(zip(keys, results))
 

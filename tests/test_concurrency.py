@@ -2,7 +2,7 @@
 
 import time
 from functools import partial
-from threading import Barrier
+from threading import Barrier, get_ident
 
 import pytest
 
@@ -82,3 +82,14 @@ def test_legs_and_search_demand_are_staged_at_the_same_time(spark, empty, monkey
     monkeypatch.setattr(OutputFolder, "write", write_together)
     keys = [TRIP_TYPE_SPLIT.key, SEARCHED_ORIGINS.key]
     assert dashboard_json_export(spark, empty, keys=keys).count() == 2
+
+
+def test_no_more_steps_run_at_once_than_asked(spark):
+    pair = Barrier(2, timeout=PATIENCE_SECONDS)
+
+    def step() -> int:
+        pair.wait()
+        return get_ident()
+
+    threads = side_by_side(spark, [step] * 8, at_once=2)
+    assert (len(threads), len(set(threads))) == (8, 2)
